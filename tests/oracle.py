@@ -1,0 +1,61 @@
+"""Compare a job's DataFrame with a DuckDB statement over the same tables."""
+
+from __future__ import annotations
+
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, repr(x) if not isinstance(x, float) else round(x, 6)) for x in row)
+
+
+def _close(a, b, rel=1e-6, abs_=1e-9) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if isinstance(a, str) or isinstance(b, str):
+            return a == b
+        if math.isinf(a) or math.isinf(b):
+            return a == b
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+    return a == b
+
+
+def compare(df, con, sql: str, rel: float = 1e-6) -> None:
+    got = [tuple(_norm(x) for x in r) for r in df.collect()]
+    want = [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+    cols = df.columns
+    want_cols = [d[0] for d in con.execute(sql).description]
+    assert [c.lower() for c in cols] == [c.lower() for c in want_cols], (cols, want_cols)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    got.sort(key=_key)
+    want.sort(key=_key)
+    for g, w in zip(got, want):
+        assert _close(g, w, rel), f"{g} != {w}"
