@@ -78,7 +78,7 @@ def assemble_features(df: DataFrame, features: Sequence[str], out: str = "featur
 
 
 def feature_stats(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Scaler fit: ``(pos, feature, n, mean, std)`` per feature.
+    """Scaler fit: ``(pos, feature, n, mean, std, min, max)`` per feature.
 
     ``std`` is the sample standard deviation (divisor n - 1), 0 for a single
     row and null for none. One aggregation pass over all features.
@@ -89,6 +89,8 @@ def feature_stats(df: DataFrame, features: Sequence[str]) -> DataFrame:
             F.count(x).alias(f"n{i}"),
             F.avg(x).alias(f"m{i}"),
             F.stddev_samp(x).alias(f"s{i}"),
+            F.min(x).alias(f"lo{i}"),
+            F.max(x).alias(f"hi{i}"),
         ]
     wide = df.agg(*aggs)
     rows = F.array(
@@ -101,6 +103,8 @@ def feature_stats(df: DataFrame, features: Sequence[str]) -> DataFrame:
                 F.when(F.col(f"n{i}") == 1, F.lit(0.0))
                 .otherwise(F.col(f"s{i}"))
                 .alias("std"),
+                F.col(f"lo{i}").alias("min"),
+                F.col(f"hi{i}").alias("max"),
             )
             for i, f in enumerate(features)
         ]
