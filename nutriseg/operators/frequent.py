@@ -1,0 +1,55 @@
+"""Frequent items in bounded space (Misra-Gries summaries).
+
+Each partition counts its own tokens and keeps only its ``capacity`` most
+frequent ones, lowering every kept count by the first count it dropped. Only
+those summaries are shuffled and summed, so the shuffle carries at most
+``capacity`` rows per partition however many distinct tokens exist. Every
+estimate undercounts by at most ``T / (capacity + 1)`` where ``T`` is the total
+number of tokens (Misra and Gries, 1982; Agarwal et al., "Mergeable
+Summaries", 2012).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summaries(capacity: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: pd.Series | None = None
+        for batch in batches:
+            vc = batch["word"].value_counts(dropna=False)
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+            if len(counts) > 4 * capacity:
+                counts = _prune(counts, capacity)
+        if counts is None or len(counts) == 0:
+            return
+        counts = _prune(counts, capacity)
+        yield pd.DataFrame({"word": counts.index.astype(object), "n": counts.values.astype("int64")})
+
+    return summarize
+
+
+def _prune(counts: pd.Series, capacity: int) -> pd.Series:
+    """Keep the ``capacity`` largest counts, each lowered by the largest dropped one."""
+    if len(counts) <= capacity:
+        return counts
+    ordered = counts.sort_values(ascending=False, kind="stable")
+    cut = ordered.iloc[capacity]
+    kept = ordered.iloc[:capacity] - cut
+    return kept[kept > 0]
+
+
+def frequent_items(tokens: DataFrame, capacity: int, top: int) -> DataFrame:
+    """The ``top`` tokens with the largest estimated counts ``(word, n)``.
+
+    ``tokens`` has one ``word`` column. Estimates never exceed the true count
+    and fall short of it by at most ``T / (capacity + 1)``.
+    """
+    partial = tokens.select("word").mapInPandas(_summaries(capacity), "word string, n bigint")
+    merged = partial.groupBy("word").agg(F.sum("n").alias("n"))
+    return merged.orderBy(F.col("n").desc(), F.col("word")).limit(top)
