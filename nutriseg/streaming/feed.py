@@ -1,0 +1,42 @@
+"""Stream sources: a folder of files read in arrival order."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def deliver_as_files(df: DataFrame, path: str, order: list[str], files: int) -> str:
+    """Write a table as ``files`` Parquet files, split by ``order`` (arrival).
+
+    Replays a table through the file stream source: each file becomes one
+    micro-batch when read with ``maxFilesPerTrigger=1``. Rows are range-split
+    on ``order``, so earlier files hold earlier arrivals.
+    """
+    df.repartitionByRange(files, *order).sortWithinPartitions(*order).write.mode(
+        "overwrite"
+    ).parquet(path)
+    return path
+
+
+def read_feed(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """A streaming DataFrame over the Parquet files in ``path``."""
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(path)
+    )
+
+
+def run_to_end(writer, checkpoint: str):
+    """Start a stream that processes everything available, then wait for it."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
+
+
+def with_hour(df: DataFrame, ts: str, out: str = "window_start") -> DataFrame:
+    """Append the start of the one-hour tumbling window holding ``ts``."""
+    return df.withColumn(out, F.window(ts, "1 hour").start)
