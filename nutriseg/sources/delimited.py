@@ -19,7 +19,7 @@ from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numbers import is_empty_or_number, parse_float, parse_long
+from ..functions.numbers import is_empty_or_number, parse_float, parse_long, trimmed
 from .keyed import one_per_key
 from .tables import Column
 
@@ -34,6 +34,23 @@ def _float_columns(layout: Sequence[Column]) -> list[Column]:
     return [c for c in layout if c.type_name == "float"]
 
 
+def line_pattern(layout: Sequence[Column], sep: str = SEP) -> str:
+    """A regular expression matching a line whose float fields are empty or numbers.
+
+    Fields cannot hold the separator, so each field is a run of non-separator
+    characters; float fields must match the number rule (white space around
+    the number allowed) or be empty.
+    """
+    other = f"[^{sep}]*"
+    ws = r"[ \n\x0B\f\r]"
+    number = (
+        rf"(?:{ws}*[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+        rf"|(?i:nan|inf|infinity)){ws}*)?"
+    )
+    parts = [number if c.type_name == "float" else other for c in layout]
+    return "^" + sep.join(parts) + r"\z"
+
+
 def _field(i: int) -> SparkColumn:
     return F.col("fields")[i]
 
@@ -52,9 +69,14 @@ def classify_lines(lines: DataFrame, layout: Sequence[Column], sep: str = SEP) -
     split = lines.where(F.col("line_no") > 0).withColumn(
         "fields", F.split(F.col("line"), sep, -1)
     )
-    bad_col = F.coalesce(
-        *[F.when(~is_empty_or_number(_field(c.position - 1)), F.lit(c.name)) for c in floats]
-    )
+    # One pattern checks every float field of a line in a single pass; only
+    # lines failing it look for the first bad column, field by field.
+    line_ok = F.col("line").rlike(line_pattern(layout, sep))
+    values = F.array(*[_field(c.position - 1) for c in floats])
+    names = F.array(*[F.lit(c.name) for c in floats])
+    valid = F.transform(values, lambda v: F.coalesce(is_empty_or_number(v), F.lit(False)))
+    first_bad = F.array_position(valid, False)
+    bad_col = F.when(~line_ok, F.element_at(names, first_bad.cast("int")))
     n = F.size("fields")
     return split.select(
         "*",
@@ -72,13 +94,27 @@ def classify_lines(lines: DataFrame, layout: Sequence[Column], sep: str = SEP) -
     )
 
 
-def typed_columns(layout: Sequence[Column]) -> list[SparkColumn]:
-    """Typed values of a split line: empty text is null, floats parsed strictly."""
+def _checked_float(raw) -> SparkColumn:
+    """Float value of a field already known to be empty or a number.
+
+    Spark's cast trims white space and reads ``nan``, ``inf`` and
+    ``infinity`` in any case; only a signed ``nan`` needs help.
+    """
+    signed_nan = F.lower(trimmed(raw)).isin("+nan", "-nan")
+    return F.when(raw != "", F.coalesce(raw.try_cast("float"), F.when(signed_nan, F.lit(float("nan")).cast("float"))))
+
+
+def typed_columns(layout: Sequence[Column], checked: bool = False) -> list[SparkColumn]:
+    """Typed values of a split line: empty text is null, floats parsed strictly.
+
+    With ``checked`` the line already passed the load rule, so float fields
+    skip the number pattern.
+    """
     out = []
     for c in layout:
         raw = _field(c.position - 1)
         if c.type_name == "float":
-            value = F.when(raw != "", parse_float(raw, "float"))
+            value = _checked_float(raw) if checked else F.when(raw != "", parse_float(raw, "float"))
         elif c.type_name == "string":
             value = F.when(raw != "", raw)
         else:
@@ -91,7 +127,7 @@ def accepted_rows(lines: DataFrame, layout: Sequence[Column], sep: str = SEP) ->
     """Typed rows of the lines that pass the load rule, with their position."""
     checked = classify_lines(lines, layout, sep)
     return checked.where(F.col("reason").isNull()).select(
-        "chunk_id", "line_no", *typed_columns(layout)
+        "chunk_id", "line_no", *typed_columns(layout, checked=True)
     )
 
 
