@@ -21,8 +21,13 @@ def _revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_revisions(df: DataFrame) -> DataFrame:
-    """One row per ``rev_id`` (copies are identical, so any copy will do)."""
-    return df.dropDuplicates(["rev_id"])
+    """One row per ``rev_id``.
+
+    Redelivered copies are identical in every column, so a plain ``distinct``
+    over the selected columns removes them; it plans as a hash aggregate
+    (partial before the shuffle) rather than a sort-based first-value one.
+    """
+    return df.distinct()
 
 
 def late_revisions(
