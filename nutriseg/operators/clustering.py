@@ -60,13 +60,22 @@ def kmeans_fit(
     max_iter: int = 20,
     seed: int = 0,
     tol: float = 1e-4,
+    init: Sequence[Sequence[float]] | None = None,
 ) -> Fit:
     """Euclidean k-means with MLlib (``k-means||`` start, Lloyd iterations).
 
     The seed is always an integer so a refit on the same rows in the same
     order gives the same centres. Fewer than ``k`` distinct rows give fewer
     centres. Vectors holding NaN or infinity are rejected by MLlib.
+
+    With explicit ``init`` centres, runs ``max_iter`` Lloyd steps from them
+    instead (MLlib takes no starting centres); an empty cluster keeps its centre.
     """
+    if init is not None:
+        d = len(init[0])
+        vals = [F.col(features_col)[i] for i in range(d)]
+        step = lloyd(df, vals, init, max_iter)
+        return Fit(step.centres, float(sum(step.costs)), max_iter, None)
     if k < 2:
         raise ValueError("k must be at least 2")
     data = df.select(array_to_vector(F.col(features_col)).alias("_v"))

@@ -9,6 +9,7 @@ upsert the labels into the keyed product table.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from ..operators.clustering import (
     value_columns,
 )
 from ..operators.features import Scaler, assemble_features, feature_mart, fit_scaler, preview, scale_features, training_order
-from ..schema import FEATURES, FOOD_ROLES
+from ..schema import FEATURES, FOOD_ROLES, Roles
 from ..session import run_dir
 from ..sources.keyed import VersionedTable, upsert_predictions
 from ..sources.models import model_tables, save_model
@@ -140,6 +141,51 @@ def product_store(spark: SparkSession, folder: str, job: str) -> VersionedTable:
     return table
 
 
+@dataclass(frozen=True)
+class TrainingResult:
+    """Labels of the training rows, the fitted centres, and the silhouette."""
+
+    labels: DataFrame
+    centres: tuple[tuple[float, ...], ...]
+    silhouette: float | None
+    stored: DataFrame
+
+
+def cluster_table(
+    spark: SparkSession,
+    table: DataFrame,
+    store: VersionedTable,
+    save_to: str,
+    roles: Roles = FOOD_ROLES,
+    size: int | None = SIZE,
+    k: int = K,
+    max_iter: int = MAX_ITER,
+    seed: int = SEED,
+) -> TrainingResult:
+    """The training job over any wide table given its column roles.
+
+    Builds the feature mart (capped at ``size``), fits k-means, labels each
+    mart row with its nearest fitted centre, logs the silhouette and a
+    20-row preview, saves centres with the scaler state under ``save_to``
+    (replacing an earlier model), and upserts ``(key, prediction)`` into the
+    keyed ``store``.
+    """
+    key = roles.key
+    mart, scaler = feature_mart(table, roles, size=size, order_by=training_order(key))
+    mart = mart.persist(StorageLevel.MEMORY_AND_DISK)
+    fit = fit_kmeans(mart, "scaled_features", k=k, max_iter=max_iter, seed=seed)
+    d = len(roles.features)
+    labelled = kmeans_assign(mart, value_columns(mart, "scaled_features", d), fit.centres)
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    sil = silhouette(labelled, value_columns(labelled, "scaled_features", d), F.col("prediction"))
+    log.info("Silhouette score: %s", sil.score)
+    for r in preview(labelled.select(*roles.ids, "prediction"), [key]).collect():
+        log.info("%s", r)
+    _save(spark, save_to, scaler, fit)
+    stored = upsert_predictions(store, labelled.select(key, "prediction"), key, "prediction")
+    return TrainingResult(labelled, fit.centres, sil.score, stored)
+
+
 def train_food_clusters(
     spark: SparkSession, folder: str, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED,
     size: int = SIZE,
@@ -149,21 +195,15 @@ def train_food_clusters(
     Returns ``(code, product_name, prediction)`` for the mart rows, with the
     label read back from the updated product table.
     """
-    mart, scaler = _mart(spark, folder, size)
-    fit = fit_kmeans(mart, "scaled_features", k=k, max_iter=max_iter, seed=seed)
-    labelled = _label(mart, fit).persist(StorageLevel.MEMORY_AND_DISK)
-    d = len(FEATURES)
-    sil = silhouette(labelled, value_columns(labelled, "scaled_features", d), F.col("prediction"))
-    log.info("Silhouette score: %s", sil.score)
-    for r in preview(labelled.select("code", "product_name", "prediction"), ["code"]).collect():
-        log.info("%s", r)
-    _save(spark, f"{run_dir(spark, 'train_food_clusters')}/model", scaler, fit)
     store = product_store(spark, folder, "train_food_clusters")
-    stored = upsert_predictions(store, labelled.select("code", "prediction"), "code", "prediction")
-    result = labelled.select("code", "product_name").join(
-        stored.select("code", "prediction"), "code"
+    run = store.root.rsplit("/", 1)[0]
+    result = cluster_table(
+        spark, complete_food(spark, folder), store, f"{run}/model",
+        size=size, k=k, max_iter=max_iter, seed=seed,
+    )
+    return result.labels.select("code", "product_name").join(
+        result.stored.select("code", "prediction"), "code"
     )
-    return result
 
 
 def score_food_with_saved_model(spark: SparkSession, folder: str, model_id: int = 1) -> DataFrame:

@@ -196,3 +196,14 @@ def test_table_layout_positions(spark):
     df = spark.createDataFrame([], "code string, v float, prediction int")
     assert [(c.position, c.name, c.type_name) for c in table_layout(df.schema)] == [
         (1, "code", "string"), (2, "v", "float"), (3, "prediction", "int")]
+
+
+def test_kmeans_from_explicit_centres(spark):
+    fit = clustering.kmeans_fit(_points(spark, [0, 1, 10, 11, 12]), init=[[0.0], [5.0]], max_iter=3)
+    assert fit.centres == ((0.5,), (11.0,))
+    assert fit.cost == pytest.approx(0.5 + 2.0)
+
+
+def test_empty_cluster_keeps_its_centre(spark):
+    step = clustering.lloyd(_points(spark, [0, 1]), [F.col("scaled_features")[0]], [[0.0], [100.0]], 2)
+    assert step.centres == ((0.5,), (100.0,)) and step.sizes == (2, 0)
