@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..schema import Roles
+from .sqltext import ident, num
 
 
 def is_complete(roles: Roles) -> Column:
@@ -30,23 +31,24 @@ def as_double(features: Sequence[str]) -> list[Column]:
     return [F.col(c).cast("double") for c in features]
 
 
+def as_double_sql(features: Sequence[str]) -> list[str]:
+    """SQL for the feature columns widened exactly to double."""
+    return [f"CAST({ident(c)} AS DOUBLE)" for c in features]
+
+
 def feature_array(features: Sequence[str]) -> Column:
     """The features as one ``array<double>`` in role order."""
     return F.array(*as_double(features))
 
 
-def scaled(values: Sequence[Column], stds: Sequence[float]) -> list[Column]:
-    """``x / std`` per feature, not centred; 0 where ``std`` is 0."""
-    out = []
-    for x, s in zip(values, stds, strict=True):
-        out.append(F.lit(0.0) if s == 0 else x / F.lit(float(s)))
-    return out
+def scaled(values: Sequence[str], stds: Sequence[float]) -> list[str]:
+    """SQL for ``x / std`` per feature, not centred; 0 where ``std`` is 0."""
+    return [
+        "(0.0D)" if s == 0 else f"(({x}) / {num(s)})" for x, s in zip(values, stds, strict=True)
+    ]
 
 
-def all_finite(values: Sequence[Column]) -> Column:
+def all_finite(values: Sequence[str]) -> Column:
     """True when no value is NaN or infinite."""
-    cond = None
-    for v in values:
-        term = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-        cond = term if cond is None else cond & term
-    return cond
+    inf = num(float("inf"))
+    return F.expr(" AND ".join(f"(NOT isnan({v}) AND abs({v}) != {inf})" for v in values))

@@ -16,17 +16,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.distance import nearest, squared_distance
+from ..functions.distance import nearest, squared_distance, with_nearest
+from ..functions.sqltext import ident, num
 
 
-def value_columns(df: DataFrame, array_col: str, d: int) -> list[Column]:
-    """The elements of an ``array<double>`` column as ``d`` separate columns."""
-    return [F.col(array_col)[i] for i in range(d)]
+def value_columns(df: DataFrame, array_col: str, d: int) -> list[str]:
+    """SQL for the elements of an ``array<double>`` column, one per dimension."""
+    return [f"{ident(array_col)}[{i}]" for i in range(d)]
 
 
 def kmeans_assign(
     df: DataFrame,
-    values: Sequence[Column],
+    values: Sequence[str],
     centres: Sequence[Sequence[float]],
     prediction: str = "prediction",
     distance: str = "distance",
@@ -35,8 +36,7 @@ def kmeans_assign(
 
     Ties go to the lowest index. A map-only projection: no shuffle.
     """
-    best = nearest(values, centres)
-    return df.withColumn("_nearest", best).select(
+    return with_nearest(df, values, centres, out="_nearest").select(
         *df.columns,
         F.col("_nearest.cluster").cast("int").alias(prediction),
         F.col("_nearest.distance").alias(distance),
@@ -73,7 +73,7 @@ def kmeans_fit(
     """
     if init is not None:
         d = len(init[0])
-        vals = [F.col(features_col)[i] for i in range(d)]
+        vals = [f"{ident(features_col)}[{i}]" for i in range(d)]
         step = lloyd(df, vals, init, max_iter)
         return Fit(step.centres, float(sum(step.costs)), max_iter, None)
     if k < 2:
@@ -96,7 +96,7 @@ class LloydStep:
 
 
 def lloyd_step(
-    df: DataFrame, values: Sequence[Column], centres: Sequence[Sequence[float]]
+    df: DataFrame, values: Sequence[str], centres: Sequence[Sequence[float]]
 ) -> LloydStep:
     """Assign rows to their nearest centre, then move each centre to its mean.
 
@@ -104,8 +104,8 @@ def lloyd_step(
     its centre.
     """
     d = len(values)
-    best = nearest(values, centres)
-    assigned = df.select(best.alias("_b"), *[v.alias(f"_x{i}") for i, v in enumerate(values)])
+    xs = df.select(*[F.expr(v).alias(f"_x{i}") for i, v in enumerate(values)])
+    assigned = with_nearest(xs, [f"_x{i}" for i in range(d)], centres, out="_b")
     stats = (
         assigned.groupBy(F.col("_b.cluster").alias("cluster"))
         .agg(
@@ -132,7 +132,7 @@ def lloyd_step(
 
 def lloyd(
     df: DataFrame,
-    values: Sequence[Column],
+    values: Sequence[str],
     centres: Sequence[Sequence[float]],
     iterations: int,
 ) -> LloydStep:
@@ -151,7 +151,7 @@ def lloyd(
     return step
 
 
-def clustering_cost(df: DataFrame, values: Sequence[Column], centres) -> float:
+def clustering_cost(df: DataFrame, values: Sequence[str], centres) -> float:
     """Sum of squared distances of rows to their nearest centre."""
     best = nearest(values, centres)
     row = df.select(F.sum(best["distance"]).alias("c")).collect()[0]
@@ -167,7 +167,7 @@ class Silhouette:
     clusters: dict[int, tuple[int, float | None]]
 
 
-def silhouette_rows(df: DataFrame, values: Sequence[Column], cluster: Column) -> DataFrame:
+def silhouette_rows(df: DataFrame, values: Sequence[str], cluster: str) -> DataFrame:
     """Per-row silhouette with squared Euclidean distance.
 
     For a cluster C with N members and mean m, the mean squared distance of
@@ -175,12 +175,15 @@ def silhouette_rows(df: DataFrame, values: Sequence[Column], cluster: Column) ->
     squared distance to m. So two passes of per-cluster sums give every
     point its ``a`` (own cluster, rescaled by N / (N - 1)) and ``b`` (nearest
     other cluster) without pairing rows. ``s = (b - a) / max(a, b)``, 0 for
-    a singleton cluster or ``a == b``. Returns ``(cluster, s)``; ``s`` is null
-    when fewer than two clusters are non-empty. Persist ``df`` first.
+    a singleton cluster or ``a == b``. ``values`` and ``cluster`` are SQL
+    expressions. Returns ``(cluster, s)``; ``s`` is null when fewer than two
+    clusters are non-empty. Persist ``df`` first.
     """
     d = len(values)
-    base = df.select(cluster.cast("int").alias("_c"), *[v.alias(f"_x{i}") for i, v in enumerate(values)])
-    xs = [F.col(f"_x{i}") for i in range(d)]
+    base = df.select(
+        F.expr(cluster).cast("int").alias("_c"), *[F.expr(v).alias(f"_x{i}") for i, v in enumerate(values)]
+    )
+    xs = [f"_x{i}" for i in range(d)]
     first = (
         base.groupBy("_c")
         .agg(F.count(F.lit(1)).alias("n"), *[F.avg(f"_x{i}").alias(f"m{i}") for i in range(d)])
@@ -190,32 +193,27 @@ def silhouette_rows(df: DataFrame, values: Sequence[Column], cluster: Column) ->
     ids = sorted(stats)
     if len(ids) < 2:
         return base.select(F.col("_c").alias("cluster"), F.lit(None).cast("double").alias("s"))
-    own_dist = None
-    for j in ids:
-        dj = squared_distance(xs, stats[j][1])
-        own_dist = F.when(F.col("_c") == j, dj) if own_dist is None else own_dist.when(F.col("_c") == j, dj)
-    second = base.groupBy("_c").agg(F.avg(own_dist).alias("v")).collect()
+    own = "CASE _c " + " ".join(f"WHEN {j} THEN {squared_distance(xs, stats[j][1])}" for j in ids) + " END"
+    second = base.groupBy("_c").agg(F.avg(F.expr(own)).alias("v")).collect()
     spread = {int(r["_c"]): float(r.v) for r in second}
 
-    mean_dist = {j: squared_distance(xs, stats[j][1]) + F.lit(spread[j]) for j in ids}
-    a = None
+    mean_dist = {j: f"({squared_distance(xs, stats[j][1])} + {num(spread[j])})" for j in ids}
+    a_cases = []
     for j in ids:
         n = stats[j][0]
-        aj = mean_dist[j] * F.lit(n / (n - 1)) if n > 1 else F.lit(None).cast("double")
-        a = F.when(F.col("_c") == j, aj) if a is None else a.when(F.col("_c") == j, aj)
-    b = F.least(*[F.when(F.col("_c") != j, mean_dist[j]) for j in ids])
+        a_cases.append(f"WHEN {j} THEN {mean_dist[j]} * {num(n / (n - 1))}" if n > 1 else f"WHEN {j} THEN NULL")
+    a = "CASE _c " + " ".join(a_cases) + " END"
+    b = "least(" + ", ".join(f"CASE WHEN _c != {j} THEN {mean_dist[j]} END" for j in ids) + ")"
     s = (
-        F.when(F.col("_a").isNull(), F.lit(0.0))
-        .when(F.col("_a") == F.col("_bb"), F.lit(0.0))
-        .otherwise((F.col("_bb") - F.col("_a")) / F.greatest(F.col("_a"), F.col("_bb")))
+        "CASE WHEN _a IS NULL THEN 0.0D WHEN _a = _b THEN 0.0D "
+        "ELSE (_b - _a) / greatest(_a, _b) END"
     )
-    return (
-        base.select("_c", a.alias("_a"), b.alias("_bb"))
-        .select(F.col("_c").alias("cluster"), s.alias("s"))
+    return base.select("_c", F.expr(a).alias("_a"), F.expr(b).alias("_b")).select(
+        F.col("_c").alias("cluster"), F.expr(s).alias("s")
     )
 
 
-def silhouette(df: DataFrame, values: Sequence[Column], cluster: Column) -> Silhouette:
+def silhouette(df: DataFrame, values: Sequence[str], cluster: str) -> Silhouette:
     """Mean silhouette overall and per cluster (see :func:`silhouette_rows`)."""
     per = (
         silhouette_rows(df, values, cluster)

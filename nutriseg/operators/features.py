@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.features import as_double, feature_array, is_complete, scaled
+from ..functions.features import as_double, as_double_sql, feature_array, is_complete, scaled
 from ..functions.numbers import to_float
 from ..schema import Roles
 
@@ -121,9 +121,9 @@ class Scaler:
     means: tuple[float, ...]
     stds: tuple[float, ...]
 
-    def columns(self, values: Sequence[Column] | None = None) -> list[Column]:
-        """Scaled feature values, ``x / std`` (0 where ``std`` is 0)."""
-        vals = values if values is not None else as_double(self.features)
+    def columns(self, values: Sequence[str] | None = None) -> list[str]:
+        """SQL for the scaled feature values, ``x / std`` (0 where ``std`` is 0)."""
+        vals = values if values is not None else as_double_sql(self.features)
         return scaled(vals, self.stds)
 
 
@@ -149,7 +149,7 @@ def fit_scaler(df: DataFrame, features: Sequence[str]) -> Scaler:
 
 def scale_features(df: DataFrame, scaler: Scaler, out: str = "scaled_features") -> DataFrame:
     """Append ``x / std`` per feature as ``array<double>``; no centring."""
-    return df.withColumn(out, F.array(*scaler.columns()))
+    return df.withColumn(out, F.expr(f"array({', '.join(scaler.columns())})"))
 
 
 def feature_mart(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.features import is_complete
 from ..functions.numbers import is_number, parse_float
+from ..functions.sqltext import ident
 from ..schema import FEATURES, FOOD_ROLES
 from ..sources.tables import table_layout
 from .inputs import complete_food, food
@@ -122,38 +123,43 @@ def _type_label(t: str) -> str:
     return {"string": "string", "float": "float", "int": "int"}.get(t, t)
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def food_column_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    """Filled, NaN and empty counts and the filled share of every column, one pass."""
+    """Filled, NaN and empty counts and the filled share of every column.
+
+    One aggregation over the table (written as SQL text, so a 204-column
+    report is one expression list rather than thousands of column objects),
+    then one ``stack`` turns the wide row into a row per column.
+    """
     df = food(spark, folder)
     layout = table_layout(df.schema)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = ["count(1) AS _rows"]
+    cells = []
     for c in layout:
-        col = F.col(f"`{c.name}`")
-        aggs.append(F.count(col).alias(f"f{c.position}"))
+        col = ident(c.name)
+        aggs.append(f"count({col}) AS f{c.position}")
+        nan, empty = "0L", "0L"
         if c.type_name in ("float", "double"):
-            aggs.append(F.count(F.when(F.isnan(col), F.lit(1))).alias(f"n{c.position}"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"n{c.position}"))
+            aggs.append(f"count(CASE WHEN isnan({col}) THEN 1 END) AS n{c.position}")
+            nan = f"n{c.position}"
         if c.type_name == "string":
-            aggs.append(F.count(F.when(col == "", F.lit(1))).alias(f"e{c.position}"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"e{c.position}"))
-    wide = df.agg(*aggs)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(c.position).alias("position"),
-                F.lit(c.name).alias("name"),
-                F.lit(_type_label(c.type_name)).alias("type"),
-                F.col(f"f{c.position}").alias("filled"),
-                F.col(f"n{c.position}").alias("nan"),
-                F.col(f"e{c.position}").alias("empty"),
-                (F.col(f"f{c.position}") / F.col("_rows")).cast("double").alias("share"),
-            )
-            for c in layout
-        ]
+            aggs.append(f"count(CASE WHEN {col} = '' THEN 1 END) AS e{c.position}")
+            empty = f"e{c.position}"
+        cells.append(
+            f"{c.position}, {_sql_string(c.name)}, {_sql_string(_type_label(c.type_name))}, "
+            f"f{c.position}, {nan}, {empty}"
+        )
+    wide = df.selectExpr(*aggs)
+    stacked = wide.selectExpr(
+        "_rows",
+        f"stack({len(cells)}, {', '.join(cells)}) AS (position, name, type, filled, nan, empty)",
+    )
+    return stacked.selectExpr(
+        "position", "name", "type", "filled", "nan", "empty", "CAST(filled / _rows AS DOUBLE) AS share"
     )
-    return wide.select(F.inline(cells))
 
 
 def feature_cast_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.distance import nearest
+from ..functions.distance import with_nearest
+from ..functions.sqltext import ident
 from ..functions.features import all_finite
 from ..operators.clustering import lloyd, silhouette_rows
 from ..schema import FEATURES
@@ -31,20 +32,24 @@ def _model(spark: SparkSession, folder: str, model_id: int = MODEL) -> SavedMode
 
 def _all_models_long(rows: DataFrame, models: dict[int, SavedModel], keep: list[str]) -> DataFrame:
     """One row per (row, model) with the model's label, from a single scan."""
+    df = rows
     parts = []
     for m in models.values():
+        tag = str(m.model_id)
         vals = model_values(m)
-        best = nearest(vals, m.centres)
+        names = [f"_s{tag}_{i}" for i in range(len(vals))]
+        df = df.selectExpr("*", *[f"{v} AS {n}" for v, n in zip(vals, names, strict=True)])
+        df = df.withColumn(f"_ok{tag}", all_finite(names))
+        df = with_nearest(df, names, m.centres, out=f"_n{tag}", tag=tag).drop(*names)
         parts.append(
-            F.struct(
-                F.lit(m.model_id).cast("bigint").alias("model_id"),
-                F.lit(m.k).cast("int").alias("k"),
-                all_finite(vals).alias("ok"),
-                best["cluster"].cast("int").alias("prediction"),
-                best["distance"].alias("distance"),
-            )
+            f"named_struct('model_id', CAST({m.model_id} AS BIGINT), 'k', {m.k}, 'ok', _ok{tag}, "
+            f"'prediction', CAST(_n{tag}.cluster AS INT), 'distance', _n{tag}.distance)"
         )
-    return rows.select(*keep, F.inline(F.array(*parts))).where(F.col("ok")).drop("ok")
+    return (
+        df.selectExpr(*[ident(c) for c in keep], f"inline(array({', '.join(parts)}))")
+        .where(F.col("ok"))
+        .drop("ok")
+    )
 
 
 def assign_all_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +73,7 @@ def kmeans_cost_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 def _silhouette_of_model(rows: DataFrame, m: SavedModel) -> DataFrame:
     sc, cols = scored(rows, m)
     sc = sc.select("code", "prediction", *cols).persist(StorageLevel.MEMORY_AND_DISK)
-    return silhouette_rows(sc, [F.col(f"s{i}") for i in range(len(cols))], F.col("prediction"))
+    return silhouette_rows(sc, cols, "prediction")
 
 
 def silhouette_saved_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +113,7 @@ def silhouette_stored_labels(spark: SparkSession, folder: str, model_id: int = M
     rows = rows.withColumnRenamed("prediction", "stored")
     sc, cols = scored(rows, m)
     sc = sc.select("stored", *cols).persist(StorageLevel.MEMORY_AND_DISK)
-    per = silhouette_rows(sc, cols, F.col("stored"))
+    per = silhouette_rows(sc, cols, "stored")
     return per.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("cluster").cast("int").alias("clusters"),
@@ -123,7 +128,7 @@ def lloyd_from_saved_centres(
     m = _model(spark, folder, model_id)
     sc, cols = scored(complete_food(spark, folder), m)
     data = sc.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-    step = lloyd(data, [F.col(f"s{i}") for i in range(len(cols))], m.centres, iterations)
+    step = lloyd(data, cols, m.centres, iterations)
     data.unpersist()
     return spark.createDataFrame(
         [

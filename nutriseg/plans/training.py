@@ -124,7 +124,7 @@ def kmeans_k_sweep(
     for k in ks:
         fit = fit_kmeans(mart, "scaled_features", k=k, max_iter=max_iter, seed=seed)
         labelled = _label(mart, fit).persist(StorageLevel.MEMORY_AND_DISK)
-        sil = silhouette(labelled, value_columns(labelled, "scaled_features", d), F.col("prediction"))
+        sil = silhouette(labelled, value_columns(labelled, "scaled_features", d), "prediction")
         cost = clustering_cost(mart, vals, fit.centres)
         out.append((k, len(fit.centres), fit.iterations, cost, sil.score))
         labelled.unpersist()
@@ -177,7 +177,7 @@ def cluster_table(
     d = len(roles.features)
     labelled = kmeans_assign(mart, value_columns(mart, "scaled_features", d), fit.centres)
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
-    sil = silhouette(labelled, value_columns(labelled, "scaled_features", d), F.col("prediction"))
+    sil = silhouette(labelled, value_columns(labelled, "scaled_features", d), "prediction")
     log.info("Silhouette score: %s", sil.score)
     for r in preview(labelled.select(*roles.ids, "prediction"), [key]).collect():
         log.info("%s", r)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.distance import nearest
-from ..functions.features import all_finite, scaled
+from ..functions.features import all_finite, as_double_sql, scaled
 from ..functions.text import split_spaces
 from ..sources.keyed import VersionedTable
 from ..sources.models import SavedModel
@@ -85,7 +85,7 @@ def score_revisions(stream: DataFrame, model: SavedModel) -> DataFrame:
     complete = F.col("product_name").isNotNull() & F.col("categories_en").isNotNull()
     for f in model.features:
         complete = complete & F.col(f).isNotNull() & ~F.isnan(F.col(f))
-    vals = scaled([F.col(f).cast("double") for f in model.features], model.stds)
+    vals = scaled(as_double_sql(model.features), model.stds)
     best = nearest(vals, model.centres)
     ok = all_finite(vals)
     return (

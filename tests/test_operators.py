@@ -85,7 +85,7 @@ def test_kmeans_small_fits(spark):
 
 def test_assign_tie_goes_to_lowest(spark):
     df = _points(spark, [5.5])
-    out = clustering.kmeans_assign(df, [F.col("scaled_features")[0]], [[0.5], [10.5]]).collect()
+    out = clustering.kmeans_assign(df, ["scaled_features[0]"], [[0.5], [10.5]]).collect()
     assert out[0].prediction == 0 and out[0].distance == 25.0
 
 
@@ -99,13 +99,13 @@ def test_assign_tie_goes_to_lowest(spark):
 )
 def test_silhouette_closed_form(spark, xs, labels, want):
     df = spark.createDataFrame([(float(x), c) for x, c in zip(xs, labels)], "x double, c int")
-    got = clustering.silhouette(df, [F.col("x")], F.col("c"))
+    got = clustering.silhouette(df, ["x"], "c")
     assert got.score == pytest.approx(want, rel=1e-12)
 
 
 def test_silhouette_one_cluster_is_undefined(spark):
     df = spark.createDataFrame([(0.0, 0), (1.0, 0)], "x double, c int")
-    assert clustering.silhouette(df, [F.col("x")], F.col("c")).score is None
+    assert clustering.silhouette(df, ["x"], "c").score is None
 
 
 def test_silhouette_matches_mllib(spark):
@@ -114,7 +114,7 @@ def test_silhouette_matches_mllib(spark):
 
     rows = [([float(i % 7), float(i * i % 11), float(i % 3)], i % 4) for i in range(60)]
     df = spark.createDataFrame(rows, "v array<double>, c int")
-    ours = clustering.silhouette(df, [F.col("v")[i] for i in range(3)], F.col("c")).score
+    ours = clustering.silhouette(df, [f"v[{i}]" for i in range(3)], "c").score
     ev = ClusteringEvaluator(featuresCol="f", predictionCol="c", distanceMeasure="squaredEuclidean")
     theirs = ev.evaluate(df.select(array_to_vector("v").alias("f"), F.col("c").cast("double").alias("c")))
     assert ours == pytest.approx(theirs, rel=1e-9)
@@ -205,5 +205,5 @@ def test_kmeans_from_explicit_centres(spark):
 
 
 def test_empty_cluster_keeps_its_centre(spark):
-    step = clustering.lloyd(_points(spark, [0, 1]), [F.col("scaled_features")[0]], [[0.0], [100.0]], 2)
+    step = clustering.lloyd(_points(spark, [0, 1]), ["scaled_features[0]"], [[0.0], [100.0]], 2)
     assert step.centres == ((0.5,), (100.0,)) and step.sizes == (2, 0)
