@@ -22,6 +22,7 @@ from ..sources.delimited import (
     rejected_lines,
 )
 from ..sources.keyed import VersionedTable, load_keyed_table
+from ..functions.sqltext import ident
 from ..sources.tables import food_export_layout, read_table, scan_table, table_path
 from .inputs import scored
 from .saved_models import _model
@@ -156,27 +157,35 @@ def keyed_store_load_and_scan(
     return complete_rows(scanned, FOOD_ROLES)
 
 
-def export_vs_food_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Classify each code as new, changed, same or absent between table and export."""
+def export_vs_food_diff(spark: SparkSession, folder: str, chunk: int = 40) -> DataFrame:
+    """Classify each code as new, changed, same or absent between table and export.
+
+    One full outer join on the code; columns compare null-safely (NaN equals
+    NaN). The per-column comparisons are summed in chunks so each generated
+    expression stays small.
+    """
     layout = _layout(spark, folder)
     export = ingest_export(_lines(spark, folder), layout)
-    food = read_table(spark, folder, "food").select(*[c.name for c in layout])
+    food = read_table(spark, folder, "food")
     names = [c.name for c in layout if c.name != "code"]
-    e = export.select("code", F.lit(True).alias("_in_e"), *[F.col(n).alias(f"e_{n}") for n in names])
-    f = food.select("code", F.lit(True).alias("_in_f"), *[F.col(n).alias(f"f_{n}") for n in names])
+    e = export.selectExpr("code", "true AS _in_e", *[f"{ident(n)} AS {ident('e_' + n)}" for n in names])
+    f = food.selectExpr("code", "true AS _in_f", *[f"{ident(n)} AS {ident('f_' + n)}" for n in names])
     j = e.join(f, "code", "full")
-    diffs = None
-    for n in names:
-        term = F.when(F.col(f"e_{n}").eqNullSafe(F.col(f"f_{n}")), F.lit(0)).otherwise(F.lit(1))
-        diffs = term if diffs is None else diffs + term
-    both = F.col("_in_e").isNotNull() & F.col("_in_f").isNotNull()
-    status = (
-        F.when(F.col("_in_f").isNull(), F.lit("new"))
-        .when(F.col("_in_e").isNull(), F.lit("absent"))
-        .when(diffs > 0, F.lit("changed"))
-        .otherwise(F.lit("same"))
+    sums = []
+    for start in range(0, len(names), chunk):
+        part = names[start : start + chunk]
+        terms = " + ".join(
+            f"CASE WHEN {ident('e_' + n)} <=> {ident('f_' + n)} THEN 0 ELSE 1 END" for n in part
+        )
+        sums.append(f"({terms}) AS _d{start}")
+    diffs = j.selectExpr("code", "_in_e", "_in_f", *sums)
+    total = " + ".join(f"_d{start}" for start in range(0, len(names), chunk))
+    return diffs.selectExpr(
+        "code",
+        "CASE WHEN _in_f IS NULL THEN 'new' WHEN _in_e IS NULL THEN 'absent' "
+        f"WHEN ({total}) > 0 THEN 'changed' ELSE 'same' END AS status",
+        f"CAST(CASE WHEN _in_e AND _in_f THEN {total} END AS INT) AS changed_columns",
     )
-    return j.select("code", status.alias("status"), F.when(both, diffs).cast("int").alias("changed_columns"))
 
 
 def score_export_with_saved_model(spark: SparkSession, folder: str, model_id: int = 1) -> DataFrame:

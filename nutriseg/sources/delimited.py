@@ -19,7 +19,8 @@ from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numbers import is_empty_or_number, parse_float, parse_long, trimmed
+from ..functions.numbers import NUMBER_PATTERN, TRIM_PATTERN, parse_long
+from ..functions.sqltext import ident
 from .keyed import one_per_key
 from .tables import Column
 
@@ -55,6 +56,10 @@ def _field(i: int) -> SparkColumn:
     return F.col("fields")[i]
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def classify_lines(lines: DataFrame, layout: Sequence[Column], sep: str = SEP) -> DataFrame:
     """Check every data line against the load rule.
 
@@ -63,70 +68,56 @@ def classify_lines(lines: DataFrame, layout: Sequence[Column], sep: str = SEP) -
     ``field_count``, ``empty_code`` or ``bad_number``, the first that applies)
     and ``column`` (the first float column by position holding a bad number).
     Header lines (``line_no`` 0) are left out.
+
+    One pattern checks all float fields of a line in a single pass; only
+    lines failing it look for the first bad column, field by field.
     """
     width = len(layout)
     floats = _float_columns(layout)
-    split = lines.where(F.col("line_no") > 0).withColumn(
-        "fields", F.split(F.col("line"), sep, -1)
+    split = lines.where(F.col("line_no") > 0).withColumn("fields", F.split(F.col("line"), sep, -1))
+    values = ", ".join(f"fields[{c.position - 1}]" for c in floats)
+    names = ", ".join(_sql_string(c.name) for c in floats)
+    first_bad = (
+        f"array_position(transform(array({values}), "
+        f"v -> coalesce(v = '' OR v RLIKE {_sql_string(NUMBER_PATTERN)}, false)), false)"
     )
-    # One pattern checks every float field of a line in a single pass; only
-    # lines failing it look for the first bad column, field by field.
-    line_ok = F.col("line").rlike(line_pattern(layout, sep))
-    values = F.array(*[_field(c.position - 1) for c in floats])
-    names = F.array(*[F.lit(c.name) for c in floats])
-    valid = F.transform(values, lambda v: F.coalesce(is_empty_or_number(v), F.lit(False)))
-    first_bad = F.array_position(valid, False)
-    bad_col = F.when(~line_ok, F.element_at(names, first_bad.cast("int")))
-    n = F.size("fields")
-    return split.select(
+    ok = f"line RLIKE {_sql_string(line_pattern(layout, sep))}"
+    bad_col = f"CASE WHEN NOT ({ok}) THEN element_at(array({names}), CAST({first_bad} AS INT)) END"
+    return split.selectExpr("*", "size(fields) AS n_fields", "fields[0] AS code").selectExpr(
         "*",
-        n.alias("n_fields"),
-        _field(0).alias("code"),
-    ).select(
-        "*",
-        F.when(F.col("n_fields") != width, F.lit(FIELD_COUNT))
-        .when(F.col("code") == "", F.lit(EMPTY_CODE))
-        .when(bad_col.isNotNull(), F.lit(BAD_NUMBER))
-        .alias("reason"),
-        F.when(
-            (F.col("n_fields") == width) & (F.col("code") != ""), bad_col
-        ).alias("column"),
+        f"CASE WHEN n_fields != {width} THEN '{FIELD_COUNT}' WHEN code = '' THEN '{EMPTY_CODE}' "
+        f"WHEN ({bad_col}) IS NOT NULL THEN '{BAD_NUMBER}' END AS reason",
+        f"CASE WHEN n_fields = {width} AND code != '' THEN {bad_col} END AS `column`",
     )
 
 
-def _checked_float(raw) -> SparkColumn:
-    """Float value of a field already known to be empty or a number.
-
-    Spark's cast trims white space and reads ``nan``, ``inf`` and
-    ``infinity`` in any case; only a signed ``nan`` needs help.
-    """
-    signed_nan = F.lower(trimmed(raw)).isin("+nan", "-nan")
-    return F.when(raw != "", F.coalesce(raw.try_cast("float"), F.when(signed_nan, F.lit(float("nan")).cast("float"))))
+def _typed_sql(c: Column, checked: bool) -> str:
+    raw = f"fields[{c.position - 1}]"
+    if c.type_name == "string":
+        return f"CASE WHEN {raw} != '' THEN {raw} END AS {ident(c.name)}"
+    trimmed = f"regexp_replace({raw}, {_sql_string(TRIM_PATTERN)}, '')"
+    signed_nan = f"lower({trimmed}) IN ('+nan', '-nan')"
+    value = f"coalesce(try_cast({raw} AS FLOAT), CASE WHEN {signed_nan} THEN CAST('NaN' AS FLOAT) END)"
+    if not checked:
+        value = f"CASE WHEN {raw} RLIKE {_sql_string(NUMBER_PATTERN)} THEN {value} END"
+    return f"CAST(CASE WHEN {raw} != '' THEN {value} END AS {c.type_name}) AS {ident(c.name)}"
 
 
-def typed_columns(layout: Sequence[Column], checked: bool = False) -> list[SparkColumn]:
-    """Typed values of a split line: empty text is null, floats parsed strictly.
+def typed_columns(layout: Sequence[Column], checked: bool = False) -> list[str]:
+    """SQL for the typed values of a split line: empty text is null.
 
-    With ``checked`` the line already passed the load rule, so float fields
-    skip the number pattern.
+    Float fields must be numbers by the strict rule; with ``checked`` the
+    line already passed the load rule, so the pattern is not tested again.
+    Spark's cast trims white space and reads ``nan``, ``inf`` and
+    ``infinity`` in any case; only a signed ``nan`` needs help.
     """
-    out = []
-    for c in layout:
-        raw = _field(c.position - 1)
-        if c.type_name == "float":
-            value = _checked_float(raw) if checked else F.when(raw != "", parse_float(raw, "float"))
-        elif c.type_name == "string":
-            value = F.when(raw != "", raw)
-        else:
-            value = F.when(raw != "", parse_float(raw, "double")).cast(c.type_name)
-        out.append(value.alias(c.name))
-    return out
+    return [_typed_sql(c, checked) for c in layout]
 
 
 def accepted_rows(lines: DataFrame, layout: Sequence[Column], sep: str = SEP) -> DataFrame:
     """Typed rows of the lines that pass the load rule, with their position."""
     checked = classify_lines(lines, layout, sep)
-    return checked.where(F.col("reason").isNull()).select(
+    return checked.where(F.col("reason").isNull()).selectExpr(
         "chunk_id", "line_no", *typed_columns(layout, checked=True)
     )
 

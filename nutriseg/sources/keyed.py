@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.sqltext import ident
+
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
@@ -82,9 +84,9 @@ class VersionedTable:
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns in order; columns the input lacks become typed nulls."""
     have = set(df.columns)
-    return df.select(
+    return df.selectExpr(
         *[
-            (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+            f"CAST({ident(f.name) if f.name in have else 'NULL'} AS {f.dataType.simpleString()}) AS {ident(f.name)}"
             for f in schema.fields
         ]
     )
@@ -98,18 +100,13 @@ def one_per_key(df: DataFrame, key: str, order_by: Sequence[Column]) -> DataFram
     one task.
     """
     cols = df.columns
-    best = F.max(
-        F.struct(
-            *[o.alias(f"_o{i}") for i, o in enumerate(order_by)],
-            F.struct(*[F.col(c) for c in cols]).alias("_row"),
-        )
-    )
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(best.alias("_best"))
-        .select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
+    ordered = df.where(F.col(key).isNotNull()).select(
+        "*", *[o.alias(f"_o{i}") for i, o in enumerate(order_by)]
     )
+    keys = ", ".join(f"'_o{i}', _o{i}" for i in range(len(order_by)))
+    row = ", ".join(ident(c) for c in cols)
+    best = F.expr(f"max(named_struct({keys}, '_row', struct({row})))").alias("_best")
+    return ordered.groupBy(key).agg(best).selectExpr("_best._row.*")
 
 
 def load_keyed_table(
