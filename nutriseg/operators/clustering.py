@@ -167,7 +167,9 @@ class Silhouette:
     clusters: dict[int, tuple[int, float | None]]
 
 
-def silhouette_rows(df: DataFrame, values: Sequence[str], cluster: str) -> DataFrame:
+def silhouette_rows(
+    df: DataFrame, values: Sequence[str], cluster: str, group: str | None = None
+) -> DataFrame:
     """Per-row silhouette with squared Euclidean distance.
 
     For a cluster C with N members and mean m, the mean squared distance of
@@ -176,40 +178,68 @@ def silhouette_rows(df: DataFrame, values: Sequence[str], cluster: str) -> DataF
     point its ``a`` (own cluster, rescaled by N / (N - 1)) and ``b`` (nearest
     other cluster) without pairing rows. ``s = (b - a) / max(a, b)``, 0 for
     a singleton cluster or ``a == b``. ``values`` and ``cluster`` are SQL
-    expressions. Returns ``(cluster, s)``; ``s`` is null when fewer than two
-    clusters are non-empty. Persist ``df`` first.
+    expressions; with ``group`` (an integer SQL expression) each group is
+    clustered separately and all groups share the same three passes.
+    Returns ``(group, cluster, s)``; ``s`` is null in a group with fewer than
+    two non-empty clusters. Persist ``df`` first.
     """
     d = len(values)
     base = df.select(
-        F.expr(cluster).cast("int").alias("_c"), *[F.expr(v).alias(f"_x{i}") for i, v in enumerate(values)]
+        (F.expr(group) if group is not None else F.lit(0)).cast("bigint").alias("_g"),
+        F.expr(cluster).cast("int").alias("_c"),
+        *[F.expr(v).alias(f"_x{i}") for i, v in enumerate(values)],
     )
     xs = [f"_x{i}" for i in range(d)]
     first = (
-        base.groupBy("_c")
+        base.groupBy("_g", "_c")
         .agg(F.count(F.lit(1)).alias("n"), *[F.avg(f"_x{i}").alias(f"m{i}") for i in range(d)])
         .collect()
     )
-    stats = {int(r["_c"]): (int(r.n), [float(r[f"m{i}"]) for i in range(d)]) for r in first}
-    ids = sorted(stats)
-    if len(ids) < 2:
-        return base.select(F.col("_c").alias("cluster"), F.lit(None).cast("double").alias("s"))
-    own = "CASE _c " + " ".join(f"WHEN {j} THEN {squared_distance(xs, stats[j][1])}" for j in ids) + " END"
-    second = base.groupBy("_c").agg(F.avg(F.expr(own)).alias("v")).collect()
-    spread = {int(r["_c"]): float(r.v) for r in second}
-
-    mean_dist = {j: f"({squared_distance(xs, stats[j][1])} + {num(spread[j])})" for j in ids}
+    stats: dict[int, dict[int, tuple[int, list[float]]]] = {}
+    for r in first:
+        stats.setdefault(int(r["_g"]), {})[int(r["_c"])] = (int(r.n), [float(r[f"m{i}"]) for i in range(d)])
+    scored = {g: cl for g, cl in stats.items() if len(cl) >= 2}
+    if not scored:
+        return base.select("_g", F.col("_c").alias("cluster"), F.lit(None).cast("double").alias("s"))
+
+    pairs = [(g, j) for g, cl in scored.items() for j in sorted(cl)]
+    # Each (group, cluster) distance is its own column, so generated code is
+    # split per column rather than one expression over every cluster.
+    own = base.selectExpr(
+        "_g",
+        "_c",
+        *[
+            f"CASE WHEN _g = {g} AND _c = {j} THEN {squared_distance(xs, scored[g][j][1])} END AS _o{g}_{j}"
+            for g, j in pairs
+        ],
+    )
+    second = own.selectExpr("_g", "_c", f"coalesce({', '.join(f'_o{g}_{j}' for g, j in pairs)}) AS _own").groupBy(
+        "_g", "_c"
+    ).agg(F.avg("_own").alias("v")).collect()
+    spread = {(int(r["_g"]), int(r["_c"])): float(r.v) for r in second if r.v is not None}
+
+    dists = base.selectExpr(
+        "_g",
+        "_c",
+        *[
+            f"CASE WHEN _g = {g} THEN {squared_distance(xs, scored[g][j][1])} + {num(spread[(g, j)])} END AS _m{g}_{j}"
+            for g, j in pairs
+        ],
+    )
     a_cases = []
-    for j in ids:
-        n = stats[j][0]
-        a_cases.append(f"WHEN {j} THEN {mean_dist[j]} * {num(n / (n - 1))}" if n > 1 else f"WHEN {j} THEN NULL")
-    a = "CASE _c " + " ".join(a_cases) + " END"
-    b = "least(" + ", ".join(f"CASE WHEN _c != {j} THEN {mean_dist[j]} END" for j in ids) + ")"
+    for g, j in pairs:
+        n = scored[g][j][0]
+        value = f"_m{g}_{j} * {num(n / (n - 1))}" if n > 1 else "NULL"
+        a_cases.append(f"WHEN _g = {g} AND _c = {j} THEN {value}")
+    a = "CASE " + " ".join(a_cases) + " END"
+    b = "least(" + ", ".join(f"CASE WHEN _c != {j} THEN _m{g}_{j} END" for g, j in pairs) + ")"
     s = (
         "CASE WHEN _a IS NULL THEN 0.0D WHEN _a = _b THEN 0.0D "
         "ELSE (_b - _a) / greatest(_a, _b) END"
     )
-    return base.select("_c", F.expr(a).alias("_a"), F.expr(b).alias("_b")).select(
-        F.col("_c").alias("cluster"), F.expr(s).alias("s")
+    groups = ", ".join(str(g) for g in scored)
+    return dists.selectExpr("_g", "_c", f"{a} AS _a", f"{b} AS _b").selectExpr(
+        "_g", "_c AS cluster", f"CASE WHEN _g IN ({groups}) THEN {s} END AS s"
     )
 
 

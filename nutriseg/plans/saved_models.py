@@ -30,8 +30,13 @@ def _model(spark: SparkSession, folder: str, model_id: int = MODEL) -> SavedMode
     return models[model_id]
 
 
-def _all_models_long(rows: DataFrame, models: dict[int, SavedModel], keep: list[str]) -> DataFrame:
-    """One row per (row, model) with the model's label, from a single scan."""
+def _all_models_long(
+    rows: DataFrame, models: dict[int, SavedModel], keep: list[str], with_values: bool = False
+) -> DataFrame:
+    """One row per (row, model) with the model's label, from a single scan.
+
+    With ``with_values`` each row also carries its scaled values as ``_v``.
+    """
     df = rows
     parts = []
     for m in models.values():
@@ -40,10 +45,14 @@ def _all_models_long(rows: DataFrame, models: dict[int, SavedModel], keep: list[
         names = [f"_s{tag}_{i}" for i in range(len(vals))]
         df = df.selectExpr("*", *[f"{v} AS {n}" for v, n in zip(vals, names, strict=True)])
         df = df.withColumn(f"_ok{tag}", all_finite(names))
-        df = with_nearest(df, names, m.centres, out=f"_n{tag}", tag=tag).drop(*names)
+        df = with_nearest(df, names, m.centres, out=f"_n{tag}", tag=tag)
+        if with_values:
+            df = df.selectExpr("*", f"array({', '.join(names)}) AS _v{tag}")
+        df = df.drop(*names)
+        value = f", '_v', _v{tag}" if with_values else ""
         parts.append(
             f"named_struct('model_id', CAST({m.model_id} AS BIGINT), 'k', {m.k}, 'ok', _ok{tag}, "
-            f"'prediction', CAST(_n{tag}.cluster AS INT), 'distance', _n{tag}.distance)"
+            f"'prediction', CAST(_n{tag}.cluster AS INT), 'distance', _n{tag}.distance{value})"
         )
     return (
         df.selectExpr(*[ident(c) for c in keep], f"inline(array({', '.join(parts)}))")
@@ -77,17 +86,17 @@ def _silhouette_of_model(rows: DataFrame, m: SavedModel) -> DataFrame:
 
 
 def silhouette_saved_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean silhouette (squared Euclidean) of each saved model's labelling."""
+    """Mean silhouette (squared Euclidean) of each saved model's labelling.
+
+    Every model's scaled rows sit in one long table, so the three silhouette
+    passes run once for all models rather than once per model.
+    """
     models = saved_models(spark, folder)
-    rows = complete_food(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = [
-        _silhouette_of_model(rows, m).select(F.lit(mid).cast("bigint").alias("model_id"), "*")
-        for mid, m in models.items()
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("model_id").agg(
+    d = len(next(iter(models.values())).features)
+    long = _all_models_long(complete_food(spark, folder), models, [], with_values=True)
+    long = long.persist(StorageLevel.MEMORY_AND_DISK)
+    per = silhouette_rows(long, [f"_v[{i}]" for i in range(d)], "prediction", group="model_id")
+    return per.groupBy(F.col("_g").alias("model_id")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("cluster").cast("int").alias("clusters"),
         F.avg("s").alias("silhouette"),
