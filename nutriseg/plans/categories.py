@@ -64,6 +64,7 @@ def per_category_kmeans(
     every category model are saved under the run's folder.
     """
     d = len(FEATURES)
+    out = run_dir(spark, "per_category_kmeans")  # also sets the checkpoint folder
     rows = complete_food(spark, folder)
     sizes = rows.groupBy("categories_en").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -111,7 +112,6 @@ def per_category_kmeans(
         kept = centres.join(moved.select("categories_en", "cluster"), ["categories_en", "cluster"], "left_anti")
         centres = moved.unionByName(kept).checkpoint()
 
-    out = run_dir(spark, "per_category_kmeans")
     centres.write.mode("overwrite").parquet(f"{out}/centres")
     final = assign(spark.read.parquet(f"{out}/centres")).select(
         "code",
