@@ -11,7 +11,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The SQL text of ``<name>.sql`` in this package."""
     return (_HERE / f"{name}.sql").read_text()
 

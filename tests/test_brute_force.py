@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python computations."""
+"""Jobs without expected SQL, checked against plain-Python computations."""
 
 import math
 import re

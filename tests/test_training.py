@@ -1,4 +1,4 @@
-"""Training jobs are judged by laws: their centres depend on the random start."""
+"""Training jobs are checked by laws: their centres depend on the random start."""
 
 import glob
 
