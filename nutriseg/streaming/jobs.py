@@ -51,19 +51,40 @@ def _keep_greatest(old: DataFrame | None, batch: DataFrame, key: str, order: Seq
     return rows.groupBy(key).agg(best.alias("_b")).select(*[F.col(f"_b._r.{c}").alias(c) for c in cols])
 
 
+# A micro-batch with at most this many distinct keys is broadcast to split the
+# stored table into touched and untouched keys without shuffling the table.
+BROADCAST_KEYS = 1_000_000
+
+
+def _split_by_keys(old: DataFrame, keys: DataFrame, key: Sequence[str], n_keys: int):
+    """Rows of ``old`` whose key is / is not among ``keys``."""
+    side = F.broadcast(keys) if n_keys <= BROADCAST_KEYS else keys
+    return old.join(side, list(key), "left_semi"), old.join(side, list(key), "left_anti")
+
+
 def keyed_latest_writer(table: VersionedTable, key: str, order: Sequence[str]):
     """A ``foreachBatch`` function upserting a batch into ``table`` by ``key``.
 
     The row with the greatest ``order`` wins, whichever batch it arrives in;
     exact repeats change nothing. Snapshot ``batch_id`` is built from the
     newest snapshot before it, so a replayed batch rewrites the same result.
+    Only the keys present in the batch are compared; the rest of the table is
+    copied through an anti join with the batch's keys.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        order_cols = [F.col(c) for c in order]
+        best = _keep_greatest(None, batch, key, order_cols).persist()
+        n_keys = best.count()
         before = table.latest_version(before=batch_id)
-        old = table.read(before) if before is not None else None
-        merged = _keep_greatest(old, batch, key, [F.col(c) for c in order])
+        if before is None:
+            merged = best
+        else:
+            old = table.read(before)
+            touched, untouched = _split_by_keys(old, best.select(key), [key], n_keys)
+            merged = untouched.unionByName(_keep_greatest(touched, best, key, order_cols))
         table.write(merged, batch_id)
+        best.unpersist()
 
     return write
 
@@ -125,9 +146,12 @@ def replace_keys_writer(table: VersionedTable, key: Sequence[str]):
         if before is None:
             merged = batch
         else:
-            old = table.read(before)
-            merged = old.join(batch.select(*key), list(key), "left_anti").unionByName(batch)
+            batch = batch.persist()
+            n_keys = batch.count()
+            _, untouched = _split_by_keys(table.read(before), batch.select(*key), key, n_keys)
+            merged = untouched.unionByName(batch)
         table.write(merged, batch_id)
+        batch.unpersist()
 
     return write
 
