@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.clustering import (
     Fit,
@@ -20,6 +21,7 @@ from ..operators.clustering import (
     kmeans_assign,
     kmeans_fit as fit_kmeans,
     silhouette,
+    silhouette_rows,
     value_columns,
 )
 from ..operators.features import Scaler, assemble_features, feature_mart, fit_scaler, preview, scale_features, training_order
@@ -112,24 +114,33 @@ def kmeans_k_sweep(
 ) -> DataFrame:
     """Fit k-means for each k on the training rows; report cost and silhouette.
 
-    One persisted mart serves every fit. ``cost`` is the within-cluster sum
-    of squares of the exact nearest-centre labelling and ``silhouette`` its
-    squared-Euclidean silhouette.
+    One persisted mart serves every fit. The labellings of all k then sit in
+    one long table, so the cost (within-cluster sum of squares of the exact
+    nearest-centre labelling) and the squared-Euclidean silhouette of every k
+    come from one shared set of passes.
     """
     mart, _ = _mart(spark, folder, size)
     d = len(FEATURES)
     vals = value_columns(mart, "scaled_features", d)
-    out = []
-    for k in ks:
-        fit = fit_kmeans(mart, "scaled_features", k=k, max_iter=max_iter, seed=seed)
-        labelled = _label(mart, fit).persist(StorageLevel.MEMORY_AND_DISK)
-        sil = silhouette(labelled, value_columns(labelled, "scaled_features", d), "prediction")
-        cost = clustering_cost(mart, vals, fit.centres)
-        out.append((k, len(fit.centres), fit.iterations, cost, sil.score))
-        labelled.unpersist()
+    fits = {k: fit_kmeans(mart, "scaled_features", k=k, max_iter=max_iter, seed=seed) for k in ks}
+    parts = [
+        kmeans_assign(mart.select("scaled_features"), vals, fit.centres).selectExpr(
+            f"{k} AS k", "prediction", "distance", "scaled_features"
+        )
+        for k, fit in fits.items()
+    ]
+    long = parts[0]
+    for p in parts[1:]:
+        long = long.unionByName(p)
+    long = long.persist(StorageLevel.MEMORY_AND_DISK)
+    sil = silhouette_rows(long, vals, "prediction", group="k")
+    scores = {int(r["_g"]): r.s for r in sil.groupBy("_g").agg(F.avg("s").alias("s")).collect()}
+    costs = {int(r.k): float(r.c) for r in long.groupBy("k").agg(F.sum("distance").alias("c")).collect()}
+    long.unpersist()
     mart.unpersist()
     return spark.createDataFrame(
-        out, "k int, centres int, iterations int, cost double, silhouette double"
+        [(k, len(f.centres), f.iterations, costs[k], scores.get(k)) for k, f in fits.items()],
+        "k int, centres int, iterations int, cost double, silhouette double",
     )
 
 

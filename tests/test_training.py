@@ -3,6 +3,7 @@
 import glob
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from nutriseg.plans import mart, training
@@ -56,11 +57,20 @@ def test_train_food_clusters_writes_nearest_labels(spark, sf001):
 
 
 def test_k_sweep_reports_each_k(spark, sf001):
+    from nutriseg.operators import clustering
+    from nutriseg.schema import FEATURES
+
     rows = training.kmeans_k_sweep(spark, sf001, ks=range(2, 5)).orderBy("k").collect()
     assert [r.k for r in rows] == [2, 3, 4]
+    mart_rows = mart.build_feature_mart(spark, sf001)
+    vals = clustering.value_columns(mart_rows, "scaled_features", len(FEATURES))
     for r in rows:
-        assert r.cost >= 0
-        assert r.silhouette is None or -1 <= r.silhouette <= 1
+        fit = clustering.kmeans_fit(mart_rows, k=r.k, seed=training.SEED)
+        labelled = clustering.kmeans_assign(mart_rows, vals, fit.centres)
+        alone = clustering.silhouette(labelled, vals, "prediction").score
+        assert r.silhouette == pytest.approx(alone, rel=1e-9)
+        assert r.cost == pytest.approx(clustering.clustering_cost(mart_rows, vals, fit.centres), rel=1e-9)
+        assert -1 <= r.silhouette <= 1
 
 
 def test_full_table_fit_labels_every_complete_row(spark, sf001):
