@@ -47,12 +47,26 @@ def _list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return out
 
 
+def _remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a snapshot folder this library wrote."""
+    if "://" not in path or path.startswith("file:"):
+        import shutil
+
+        shutil.rmtree(path[5:] if path.startswith("file:") else path, ignore_errors=True)
+        return
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 class VersionedTable:
     """A table stored as numbered, immutable snapshot folders under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = 2):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep = keep
+        self._written: list[int] = []
 
     def versions(self) -> list[int]:
         out = []
@@ -76,10 +90,27 @@ class VersionedTable:
         return self.spark.read.parquet(self.path(v))
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
-        """Write snapshot ``version`` (replacing a partial one) and read it back."""
+        """Write snapshot ``version`` (replacing a partial one) and read it back.
+
+        Snapshots this object wrote earlier in the run, beyond the newest
+        ``keep``, are then removed; the one before the newest stays so a
+        replayed stream batch can rebuild from it. Snapshots from other runs
+        are never touched.
+        """
         df.write.mode("overwrite").parquet(self.path(version))
+        if version not in self._written:
+            self._written.append(version)
+        self._prune()
         return self.spark.read.parquet(self.path(version))
 
+    def _prune(self) -> None:
+        if self.keep is None or len(self._written) <= self.keep:
+            return
+        ordered = sorted(self._written)
+        for v in ordered[: -self.keep]:
+            _remove_dir(self.spark, self.path(v))
+            self._written.remove(v)
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns in order; columns the input lacks become typed nulls."""

@@ -207,3 +207,17 @@ def test_kmeans_from_explicit_centres(spark):
 def test_empty_cluster_keeps_its_centre(spark):
     step = clustering.lloyd(_points(spark, [0, 1]), ["scaled_features[0]"], [[0.0], [100.0]], 2)
     assert step.centres == ((0.5,), (100.0,)) and step.sizes == (2, 0)
+
+
+def test_snapshots_written_in_a_run_are_pruned(spark, tmp_path):
+    import os
+
+    table = keyed.VersionedTable(spark, str(tmp_path / "t"), keep=2)
+    df = spark.createDataFrame([("a", 1)], "code string, v int")
+    for v in range(5):
+        table.write(df, v)
+    assert table.versions() == [3, 4]
+    other = keyed.VersionedTable(spark, str(tmp_path / "t"), keep=1)
+    other.write(df, 5)
+    assert table.versions() == [3, 4, 5]
+    assert sorted(os.listdir(tmp_path / "t")) == ["v=000000000003", "v=000000000004", "v=000000000005"]
