@@ -61,8 +61,10 @@ class SavedModel:
 
 def load_models(scaler_stats: DataFrame, cluster_centres: DataFrame) -> dict[int, SavedModel]:
     """Read every model in the two tables (a few hundred numbers) to the driver."""
-    stats = scaler_stats.select("model_id", "pos", "feature", "n", "mean", "std").distinct().collect()
-    centres = cluster_centres.select("model_id", "cluster", "center").distinct().collect()
+    # Repeated rows are copies; they are dropped here, on a few hundred rows,
+    # rather than with a shuffle.
+    stats = scaler_stats.select("model_id", "pos", "feature", "n", "mean", "std").collect()
+    centres = cluster_centres.select("model_id", "cluster", "center").collect()
     by_model: dict[int, dict] = {}
     for r in stats:
         by_model.setdefault(int(r.model_id), {"stats": {}, "centres": {}})["stats"][int(r.pos)] = r
