@@ -1,6 +1,6 @@
 """Run a job over a folder of product tables and store its result.
 
-    spark-submit -m nutriseg train_food_clusters /data/tables /data/out/labels
+    python -m nutriseg train_food_clusters /data/tables /data/out/labels
     python -m nutriseg --list
 """
 
