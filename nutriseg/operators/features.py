@@ -162,14 +162,21 @@ def feature_mart(
 
     Role columns of the complete rows, capped at ``size`` by ``order_by``
     (default: MD5 of the key, then the key), with ``features`` and
-    ``scaled_features`` arrays appended. The capped rows are persisted once so
-    the scaler fit and later passes see the same rows without rescanning.
+    ``scaled_features`` arrays appended. The capped rows are read once: they
+    are cached for the scaler fit, the returned mart is cached from them,
+    and the intermediate cache is released. The caller owns the returned
+    mart's cache (``mart.unpersist()`` when done).
     """
     order = list(order_by) if order_by is not None else training_order(roles.key)
     rows = limit_rows(complete_rows(df, roles), size, order)
     rows = assemble_features(rows, roles.features).persist(StorageLevel.MEMORY_AND_DISK)
-    scaler = fit_scaler(rows, roles.features)
-    return scale_features(rows, scaler), scaler
+    try:
+        scaler = fit_scaler(rows, roles.features)
+        mart = scale_features(rows, scaler).persist(StorageLevel.MEMORY_AND_DISK)
+        mart.count()
+    finally:
+        rows.unpersist()
+    return mart, scaler
 
 
 def preview(df: DataFrame, order_by: Sequence[str | Column], n: int = 20) -> DataFrame:

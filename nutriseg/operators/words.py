@@ -103,6 +103,11 @@ class WordCountReport:
     most: tuple[int, str] | None
     total: int
     prefixed: DataFrame
+    cached: DataFrame
+
+    def release(self) -> None:
+        """Drop the cached counts."""
+        self.cached.unpersist()
 
 
 def word_count_report(
@@ -129,4 +134,5 @@ def word_count_report(
         most=most,
         total=int(ext.total),
         prefixed=filter_prefix(tokens, prefix),
+        cached=counts,
     )

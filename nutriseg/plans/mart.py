@@ -15,7 +15,7 @@ from ..operators.features import (
     training_order,
 )
 from ..schema import FEATURES, FOOD_ROLES
-from ..session import run_dir
+from ..session import materialize, run_dir
 from ..sources.models import SCALER_SCHEMA
 from .inputs import complete_food
 
@@ -89,4 +89,6 @@ def build_feature_mart(spark: SparkSession, folder: str, size: int = SIZE) -> Da
         "pos int, feature string, n bigint, mean double, std double, min double, max double",
     )
     _store_stats(spark, stats, "build_feature_mart")
-    return mart.select(*FOOD_ROLES.columns, "features", "scaled_features")
+    result = materialize(spark, mart.select(*FOOD_ROLES.columns, "features", "scaled_features"), "build_feature_mart")
+    mart.unpersist()
+    return result

@@ -17,6 +17,7 @@ from ..functions.sqltext import ident
 from ..functions.features import all_finite
 from ..operators.clustering import lloyd, silhouette_rows
 from ..schema import FEATURES
+from ..session import materialize
 from ..sources.models import SavedModel
 from .inputs import complete_food, model_values, ranked_centres, saved_models, scored
 
@@ -79,10 +80,10 @@ def kmeans_cost_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     ).select("model_id", "k", "rows", "cost", "empty_clusters")
 
 
-def _silhouette_of_model(rows: DataFrame, m: SavedModel) -> DataFrame:
+def _silhouette_of_model(rows: DataFrame, m: SavedModel) -> tuple[DataFrame, DataFrame]:
     sc, cols = scored(rows, m)
     sc = sc.select("code", "prediction", *cols).persist(StorageLevel.MEMORY_AND_DISK)
-    return silhouette_rows(sc, cols, "prediction")
+    return silhouette_rows(sc, cols, "prediction"), sc
 
 
 def silhouette_saved_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,23 +97,28 @@ def silhouette_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     long = _all_models_long(complete_food(spark, folder), models, [], with_values=True)
     long = long.persist(StorageLevel.MEMORY_AND_DISK)
     per = silhouette_rows(long, [f"_v[{i}]" for i in range(d)], "prediction", group="model_id")
-    return per.groupBy(F.col("_g").alias("model_id")).agg(
+    result = per.groupBy(F.col("_g").alias("model_id")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("cluster").cast("int").alias("clusters"),
         F.avg("s").alias("silhouette"),
     )
+    result = materialize(spark, result, "silhouette_saved_model")
+    long.unpersist()
+    return result
 
 
 def silhouette_per_cluster(spark: SparkSession, folder: str, model_id: int = MODEL) -> DataFrame:
     """Size and mean silhouette of each non-empty cluster of one saved model."""
     m = _model(spark, folder, model_id)
-    rows = complete_food(spark, folder)
-    return (
-        _silhouette_of_model(rows, m)
-        .groupBy("cluster")
+    per, cached = _silhouette_of_model(complete_food(spark, folder), m)
+    result = (
+        per.groupBy("cluster")
         .agg(F.count(F.lit(1)).alias("size"), F.avg("s").alias("silhouette"))
         .select(F.col("cluster").cast("int"), "size", "silhouette")
     )
+    result = materialize(spark, result, "silhouette_per_cluster")
+    cached.unpersist()
+    return result
 
 
 def silhouette_stored_labels(spark: SparkSession, folder: str, model_id: int = MODEL) -> DataFrame:
@@ -123,11 +129,14 @@ def silhouette_stored_labels(spark: SparkSession, folder: str, model_id: int = M
     sc, cols = scored(rows, m)
     sc = sc.select("stored", *cols).persist(StorageLevel.MEMORY_AND_DISK)
     per = silhouette_rows(sc, cols, "stored")
-    return per.agg(
+    result = per.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("cluster").cast("int").alias("clusters"),
         F.avg("s").alias("silhouette"),
     )
+    result = materialize(spark, result, "silhouette_stored_labels")
+    sc.unpersist()
+    return result
 
 
 def lloyd_from_saved_centres(

@@ -26,7 +26,7 @@ from ..operators.clustering import (
 )
 from ..operators.features import Scaler, assemble_features, feature_mart, fit_scaler, preview, scale_features, training_order
 from ..schema import FEATURES, FOOD_ROLES, Roles
-from ..session import run_dir
+from ..session import materialize, run_dir
 from ..sources.keyed import VersionedTable, upsert_predictions
 from ..sources.models import model_tables, save_model
 from .inputs import complete_food, food, scored
@@ -41,10 +41,9 @@ SIZE = 10000
 
 
 def _mart(spark: SparkSession, folder: str, size: int | None) -> tuple[DataFrame, Scaler]:
-    mart, scaler = feature_mart(
+    return feature_mart(
         complete_food(spark, folder), FOOD_ROLES, size=size, order_by=training_order("code")
     )
-    return mart.persist(StorageLevel.MEMORY_AND_DISK), scaler
 
 
 def _save(spark: SparkSession, path: str, scaler: Scaler, fit: Fit, model_id: int = 1) -> None:
@@ -182,7 +181,6 @@ def cluster_table(
     """
     key = roles.key
     mart, scaler = feature_mart(table, roles, size=size, order_by=training_order(key))
-    mart = mart.persist(StorageLevel.MEMORY_AND_DISK)
     fit = fit_kmeans(mart, "scaled_features", k=k, max_iter=max_iter, seed=seed)
     d = len(roles.features)
     labelled = kmeans_assign(mart, value_columns(mart, "scaled_features", d), fit.centres)
@@ -193,7 +191,10 @@ def cluster_table(
         log.info("%s", r)
     _save(spark, save_to, scaler, fit)
     stored = upsert_predictions(store, labelled.select(key, "prediction"), key, "prediction")
-    return TrainingResult(labelled, fit.centres, sil.score, stored)
+    labels = materialize(spark, labelled.select(*roles.ids, "prediction"), "cluster_table")
+    labelled.unpersist()
+    mart.unpersist()
+    return TrainingResult(labels, fit.centres, sil.score, stored)
 
 
 def train_food_clusters(

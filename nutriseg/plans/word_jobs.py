@@ -87,4 +87,6 @@ def word_count_report(spark: SparkSession, folder: str, prefix: str = "a") -> Da
     log.info("most frequent: %s", report.most)
     log.info("total tokens: %d", report.total)
     log.info("tokens starting with %r: %d", prefix, spark.read.parquet(f"{out}/prefixed").count())
-    return report.counts
+    counts = spark.read.schema("word string, n bigint").json(f"{out}/counts").orderBy("n", "word")
+    report.release()
+    return counts

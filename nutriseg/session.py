@@ -44,3 +44,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/nutriseg/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(spark: SparkSession, df, job: str):
+    """Write ``df`` under a new run folder and return it read back.
+
+    Cuts the lineage (a lost executor does not recompute the job) and lets
+    the caller release any cached inputs the result was computed from.
+    """
+    path = f"{run_dir(spark, job)}/result"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
