@@ -18,8 +18,9 @@ from ..functions.features import all_finite
 from ..operators.clustering import lloyd, silhouette_rows
 from ..schema import FEATURES
 from ..session import materialize
-from ..sources.models import SavedModel
-from .inputs import complete_food, model_values, ranked_centres, saved_models, scored
+from ..sources.models import SavedModel, load_scaler
+from ..sources.tables import read_table
+from .inputs import complete_food, model_values, ranked_centres, saved_models, scored, with_scaled
 
 MODEL = 1
 
@@ -122,12 +123,15 @@ def silhouette_per_cluster(spark: SparkSession, folder: str, model_id: int = MOD
 
 
 def silhouette_stored_labels(spark: SparkSession, folder: str, model_id: int = MODEL) -> DataFrame:
-    """Silhouette of the labels stored in the product table, in a model's scaled space."""
-    m = _model(spark, folder, model_id)
+    """Silhouette of the labels stored in the product table, in a model's scaled space.
+
+    Only the model's scaler is needed: the stored labels are the clusters.
+    """
+    m = load_scaler(read_table(spark, folder, "scaler_stats"), model_id)
     rows = complete_food(spark, folder, extra=["prediction"]).where(F.col("prediction").isNotNull())
     rows = rows.withColumnRenamed("prediction", "stored")
-    sc, cols = scored(rows, m)
-    sc = sc.select("stored", *cols).persist(StorageLevel.MEMORY_AND_DISK)
+    sc, cols = with_scaled(rows, m)
+    sc = sc.where(F.col("finite")).select("stored", *cols).persist(StorageLevel.MEMORY_AND_DISK)
     per = silhouette_rows(sc, cols, "stored")
     result = per.agg(
         F.count(F.lit(1)).alias("rows"),

@@ -89,6 +89,23 @@ def load_models(scaler_stats: DataFrame, cluster_centres: DataFrame) -> dict[int
     return models
 
 
+def load_scaler(scaler_stats: DataFrame, model_id: int) -> SavedModel:
+    """Feature order and std of one model, without its centres."""
+    rows = scaler_stats.where(F.col("model_id") == model_id).select("pos", "feature", "n", "mean", "std").collect()
+    by_pos = {int(r.pos): r for r in rows}
+    if not by_pos or sorted(by_pos) != list(range(len(by_pos))):
+        raise KeyError(f"no complete scaler statistics for model {model_id}")
+    order = range(len(by_pos))
+    return SavedModel(
+        model_id=model_id,
+        features=tuple(by_pos[p].feature for p in order),
+        stds=tuple(float(by_pos[p].std) for p in order),
+        centres=(),
+        means=tuple(float(by_pos[p].mean) for p in order),
+        counts=tuple(int(by_pos[p].n) for p in order),
+    )
+
+
 def load_model(scaler_stats: DataFrame, cluster_centres: DataFrame, model_id: int) -> SavedModel:
     sub = load_models(
         scaler_stats.where(F.col("model_id") == model_id),
