@@ -221,3 +221,14 @@ def test_snapshots_written_in_a_run_are_pruned(spark, tmp_path):
     other.write(df, 5)
     assert table.versions() == [3, 4, 5]
     assert sorted(os.listdir(tmp_path / "t")) == ["v=000000000003", "v=000000000004", "v=000000000005"]
+
+
+def test_large_cap_is_spread_reproducibly(spark, monkeypatch):
+    monkeypatch.setattr(features, "SPREAD_ABOVE", 2)
+    rows = [(f"{i:03d}", "n", str(i % 5), str(i % 3), "c") for i in range(40)]
+    df = spark.createDataFrame(rows, "code string, name string, `x-a` string, y string, category string")
+    a, _ = features.feature_mart(df, ROLES, size=10)
+    b, _ = features.feature_mart(df, ROLES, size=10)
+    assert a.rdd.getNumPartitions() > 1
+    assert [r.code for r in a.collect()] == [r.code for r in b.collect()]
+    assert a.count() == 10
