@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ..operators.clustering import (
     Fit,
-    clustering_cost,
     kmeans_assign,
     kmeans_fit as fit_kmeans,
     silhouette,
