@@ -94,6 +94,18 @@ def export_code_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def export_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chunk, data lines that load and lines rejected for each reason.
+
+    ``outcome`` is ``loaded`` or the reject reason; one aggregation over the
+    checked lines.
+    """
+    checked = classify_lines(_lines(spark, folder), _layout(spark, folder))
+    return checked.groupBy("chunk_id", F.coalesce("reason", F.lit("loaded")).alias("outcome")).agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+
+
 def export_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Data lines occurring more than once, with copy count and first position."""
     lines = _lines(spark, folder).where(F.col("line_no") > 0)
