@@ -148,22 +148,50 @@ def save_model(
     scaler: DataFrame,
     centres: DataFrame,
     mllib_model=None,
-) -> None:
-    """Persist a model under ``path``, replacing any earlier one.
-
-    Writes ``scaler_stats`` and ``cluster_centres`` as Parquet (so the model
-    can scale and label raw rows later) and, when given, the fitted MLlib
-    model under ``mllib``.
+) -> str:
+    """Persist a model under ``path``, replacing any earlier one for readers.
+
+    Each save is a new numbered version ``path/v=<n>`` holding
+    ``scaler_stats`` and ``cluster_centres`` as Parquet (so the model can
+    scale and label raw rows later) and, when given, the fitted MLlib model
+    under ``mllib``; :func:`read_saved_model` reads the newest complete one.
+    Earlier versions are left in place. Returns the version's folder.
     """
-    base = path.rstrip("/")
-    scaler.coalesce(1).write.mode("overwrite").parquet(f"{base}/scaler_stats")
-    centres.coalesce(1).write.mode("overwrite").parquet(f"{base}/cluster_centres")
+    from .keyed import VersionedTable
+
+    spark = scaler.sparkSession
+    versions = VersionedTable(spark, path, keep=None)
+    latest = max(_model_versions(spark, path), default=-1)
+    target = versions.path(latest + 1)
+    centres.coalesce(1).write.mode("errorifexists").parquet(f"{target}/cluster_centres")
     if mllib_model is not None:
-        mllib_model.write().overwrite().save(f"{base}/mllib")
+        mllib_model.write().save(f"{target}/mllib")
+    # Written last: a version counts as saved once its scaler statistics exist.
+    scaler.coalesce(1).write.mode("errorifexists").parquet(f"{target}/scaler_stats")
+    return target
+
+
+def _model_versions(spark: SparkSession, path: str) -> list[int]:
+    from .keyed import _VERSION, _list_dir
+
+    out = []
+    for name, _ in _list_dir(spark, path.rstrip("/")):
+        m = _VERSION.match(name)
+        if m:
+            out.append(int(m.group(1)))
+    return out
 
 
 def read_saved_model(spark: SparkSession, path: str) -> dict[int, SavedModel]:
-    base = path.rstrip("/")
-    return load_models(
-        spark.read.parquet(f"{base}/scaler_stats"), spark.read.parquet(f"{base}/cluster_centres")
-    )
+    """Models of the newest complete version saved under ``path``."""
+    from .keyed import VersionedTable
+
+    versions = VersionedTable(spark, path, keep=None)
+    for v in sorted(_model_versions(spark, path), reverse=True):
+        base = versions.path(v)
+        try:
+            scaler = spark.read.parquet(f"{base}/scaler_stats")
+        except Exception:
+            continue
+        return load_models(scaler, spark.read.parquet(f"{base}/cluster_centres"))
+    raise FileNotFoundError(f"no saved model under {path}")

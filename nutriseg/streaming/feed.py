@@ -14,7 +14,7 @@ def deliver_as_files(df: DataFrame, path: str, order: list[str], files: int) ->
     on ``order``, so earlier files hold earlier arrivals.
     """
     df.repartitionByRange(files, *order).sortWithinPartitions(*order).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(path)
     return path
 

@@ -30,6 +30,7 @@ def test_number_rule(spark):
 
 
 def _dirty(spark):
+    # Made-up rows with deliberately bad feature text.
     rows = [
         ("001", "a", "2", "7", "c"),
         ("002", "b", "4", "7", "c"),
@@ -120,6 +121,7 @@ def test_silhouette_matches_mllib(spark):
     assert ours == pytest.approx(theirs, rel=1e-9)
 
 
+# Made-up text lines.
 LINES = ["red fox’s den", "an ant and an owl", "Ant red", "red  owl owl", ""]
 
 
