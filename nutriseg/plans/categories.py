@@ -112,13 +112,13 @@ def per_category_kmeans(
         kept = centres.join(moved.select("categories_en", "cluster"), ["categories_en", "cluster"], "left_anti")
         centres = moved.unionByName(kept).checkpoint()
 
-    centres.write.mode("overwrite").parquet(f"{out}/centres")
+    centres.write.mode("errorifexists").parquet(f"{out}/centres")
     final = assign(spark.read.parquet(f"{out}/centres")).select(
         "code",
         "categories_en",
         F.col("_best.cluster").cast("int").alias("prediction"),
         F.col("_best.d").alias("distance"),
     )
-    final.write.mode("overwrite").parquet(f"{out}/labels")
+    final.write.mode("errorifexists").parquet(f"{out}/labels")
     scaled.unpersist()
     return spark.read.parquet(f"{out}/labels")

@@ -44,7 +44,7 @@ def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """
     rejects = rejected_lines(_lines(spark, folder), _layout(spark, folder))
     path = f"{run_dir(spark, 'export_rejects')}/quarantine"
-    rejects.write.mode("overwrite").parquet(path)
+    rejects.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -38,7 +38,7 @@ def _store_stats(spark: SparkSession, stats: DataFrame, job: str, model_id: int
     out = stats.select(
         F.lit(model_id).cast("bigint").alias("model_id"), "pos", "feature", "n", "mean", "std"
     )
-    out.coalesce(1).write.mode("overwrite").parquet(path)
+    out.coalesce(1).write.mode("errorifexists").parquet(path)
     return spark.read.schema(SCALER_SCHEMA).parquet(path)
 
 

@@ -101,7 +101,7 @@ def kmeans_fit_full_table(
     _save(spark, path, scaler, fit)
     labels = _label(data, fit).select("code", "prediction")
     out = f"{path}/labels"
-    labels.write.mode("overwrite").parquet(out)
+    labels.write.mode("errorifexists").parquet(out)
     data.unpersist()
     return spark.read.parquet(out)
 
@@ -228,7 +228,7 @@ def score_food_with_saved_model(spark: SparkSession, folder: str, model_id: int
     labels = sc.select("code", "prediction", "distance")
     store = product_store(spark, folder, "score_food_with_saved_model")
     run = store.root.rsplit("/", 1)[0]
-    labels.write.mode("overwrite").parquet(f"{run}/scores")
+    labels.write.mode("errorifexists").parquet(f"{run}/scores")
     scores = spark.read.parquet(f"{run}/scores")
     stored = upsert_predictions(store, scores.select("code", "prediction"), "code", "prediction")
     return scores.select("code", "distance").join(stored.select("code", "prediction"), "code").select(

@@ -82,7 +82,7 @@ def word_count_report(spark: SparkSession, folder: str, prefix: str = "a") -> Da
     """
     out = run_dir(spark, "word_count_report")
     report = run_report(ingredient_lines(spark, folder), prefix=prefix, out=f"{out}/counts")
-    report.prefixed.write.mode("overwrite").parquet(f"{out}/prefixed")
+    report.prefixed.write.mode("errorifexists").parquet(f"{out}/prefixed")
     log.info("least frequent: %s", report.least)
     log.info("most frequent: %s", report.most)
     log.info("total tokens: %d", report.total)

@@ -53,5 +53,5 @@ def materialize(spark: SparkSession, df, job: str):
     the caller release any cached inputs the result was computed from.
     """
     path = f"{run_dir(spark, job)}/result"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
