@@ -135,10 +135,15 @@ def rejected_lines(lines: DataFrame, layout: Sequence[Column], sep: str = SEP) -
     )
 
 
-def revision_order(version_col: str = "last_modified_t") -> list[SparkColumn]:
+def revision_order(
+    version_col: str | None = "last_modified_t", position: Sequence[str] = ("chunk_id", "line_no")
+) -> list[SparkColumn]:
     """Sort key of a revision: integer version (nulls lowest), then file position."""
+    pos = [F.col(c) for c in position]
+    if version_col is None:
+        return pos
     t = parse_long(F.col(version_col))
-    return [t.isNotNull(), F.coalesce(t, F.lit(0)), F.col("chunk_id"), F.col("line_no")]
+    return [t.isNotNull(), F.coalesce(t, F.lit(0)), *pos]
 
 
 def ingest_export(lines: DataFrame, layout: Sequence[Column], key: str = "code") -> DataFrame:
@@ -157,12 +162,17 @@ def header_line(layout: Sequence[Column], sep: str = SEP) -> str:
     return sep.join(c.name for c in layout)
 
 
+FILE_POSITION = ("file", "block_start", "row_id")
+
+
 def read_export_files(spark: SparkSession, path: str, layout: Sequence[Column]) -> DataFrame:
-    """Read raw export files as ``(chunk_id, line_no, line)``.
+    """Read raw export files as ``(chunk_id, line_no, line)`` plus file position.
 
-    Each file is one chunk. Lines equal to the expected header become line 0;
-    data lines get a line number of 1 (files are not indexed line by line, so
-    ordering between revisions of one code then rests on ``last_modified_t``).
+    Each file is one chunk. Lines equal to the expected header get line
+    number 0, data lines 1. The text source gives no line numbers, but
+    ``(file, block_start, row_id)`` orders lines exactly as in their file:
+    a file split is read in order within one partition, and the
+    monotonically increasing id grows along a partition.
     """
     header = header_line(layout)
     text = spark.read.text(path)
@@ -170,6 +180,9 @@ def read_export_files(spark: SparkSession, path: str, layout: Sequence[Column])
         F.xxhash64(F.input_file_name()).alias("chunk_id"),
         F.when(F.col("value") == header, F.lit(0)).otherwise(F.lit(1)).alias("line_no"),
         F.col("value").alias("line"),
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("block_start"),
+        F.monotonically_increasing_id().alias("row_id"),
     )
 
 
@@ -180,7 +193,24 @@ def read_delimited(
 
     Quoting is off: a double quote is ordinary text. Empty fields become null;
     lines with the wrong field count, an empty key or a bad number are left
-    out (see :func:`rejected_lines` for the quarantine view).
+    out (see :func:`rejected_lines` for the quarantine view). The file
+    position columns ``file``, ``block_start`` and ``row_id`` come along.
     """
     lines = read_export_files(spark, path, layout)
-    return accepted_rows(lines, layout, sep).select(*[c.name for c in layout])
+    checked = classify_lines(lines, layout, sep).where(F.col("reason").isNull())
+    rows = checked.selectExpr(*FILE_POSITION, *typed_columns(layout, checked=True))
+    return rows.select(*[c.name for c in layout], *FILE_POSITION)
+
+
+def load_export_files(
+    spark: SparkSession, path: str, layout: Sequence[Column], key: str = "code", sep: str = SEP
+) -> DataFrame:
+    """Rows a load of raw export files leaves: one per key, latest revision.
+
+    The greatest integer ``last_modified_t`` wins, then the line latest in
+    its file (files compare by name).
+    """
+    rows = read_delimited(spark, path, layout, sep)
+    version = "last_modified_t" if any(c.name == "last_modified_t" for c in layout) else None
+    best = one_per_key(rows, key, revision_order(version, position=FILE_POSITION))
+    return best.select(*[c.name for c in layout])

@@ -174,6 +174,23 @@ def test_read_delimited_file(spark, tmp_path):
     assert [(r.code, r.name, r.v) for r in got] == [("001", '"open quote', 1.5)]
 
 
+def test_load_export_files_keeps_the_latest_line(spark, tmp_path):
+    # Made-up export: code 001 appears three times; the last line in file order wins.
+    lines = ["code\tname\tv"] + [f"{i % 7:03d}\tn{i}\t{i}" for i in range(2000)] + ["001\tlast\t9"]
+    (tmp_path / "a.tsv").write_text("\n".join(lines) + "\n")
+    # Small splits, so one file is read as several blocks in several partitions.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = delimited.load_export_files(spark, str(tmp_path / "a.tsv"), LAYOUT)
+        got = {r.code: (r.name, r.v) for r in df.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got["001"] == ("last", 9.0)
+    assert got["006"] == ("n1994", 1994.0)
+    assert got["004"] == ("n1999", 1999.0)
+    assert len(got) == 7
+
+
 def test_keyed_load_and_upsert(spark, tmp_path):
     table = keyed.VersionedTable(spark, str(tmp_path / "t"))
     rows = spark.createDataFrame([("001", "old", 1), ("001", "new", 2), ("002", "b", 3), (None, "x", 4)],
