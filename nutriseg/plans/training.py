@@ -27,7 +27,8 @@ from ..operators.features import Scaler, assemble_features, feature_mart, fit_sc
 from ..schema import FEATURES, FOOD_ROLES, Roles
 from ..session import materialize, run_dir
 from ..sources.keyed import VersionedTable, upsert_predictions
-from ..sources.models import model_tables, save_model
+from ..operators.features import cast_features, drop_incomplete
+from ..sources.models import SavedModel, model_tables, save_model
 from .inputs import complete_food, food, scored
 from .saved_models import _model
 
@@ -203,7 +204,9 @@ def train_food_clusters(
     """The training run: mart, fit, label, silhouette, save, write labels back.
 
     Returns ``(code, product_name, prediction)`` for the mart rows, with the
-    label read back from the updated product table.
+    label read back from the updated product table. The folder's product
+    table is first loaded into a keyed store under the run's folder; with an
+    existing store, call :func:`cluster_table` directly.
     """
     store = product_store(spark, folder, "train_food_clusters")
     run = store.root.rsplit("/", 1)[0]
@@ -216,21 +219,31 @@ def train_food_clusters(
     )
 
 
-def score_food_with_saved_model(spark: SparkSession, folder: str, model_id: int = 1) -> DataFrame:
-    """Label every complete product with a saved model and store the labels.
+def score_into_store(
+    spark: SparkSession, products: DataFrame, store: VersionedTable, model: SavedModel, job: str
+) -> DataFrame:
+    """Label the complete rows of ``products`` with ``model`` and upsert the labels.
 
     Rows with an infinite scaled value get a null label (clearing any stored
-    one). The labels are upserted into the keyed product table; the result is
-    read back from it.
+    one). Returns ``(code, prediction, distance)`` with the label read back
+    from the new snapshot of ``store``.
     """
-    m = _model(spark, folder, model_id)
-    sc, _ = scored(complete_food(spark, folder), m, keep_infinite=True)
-    labels = sc.select("code", "prediction", "distance")
-    store = product_store(spark, folder, "score_food_with_saved_model")
-    run = store.root.rsplit("/", 1)[0]
-    labels.write.mode("errorifexists").parquet(f"{run}/scores")
-    scores = spark.read.parquet(f"{run}/scores")
+    rows = drop_incomplete(cast_features(products.select(*FOOD_ROLES.columns), FOOD_ROLES.features), FOOD_ROLES)
+    sc, _ = scored(rows, model, keep_infinite=True)
+    scores = materialize(spark, sc.select("code", "prediction", "distance"), job)
     stored = upsert_predictions(store, scores.select("code", "prediction"), "code", "prediction")
     return scores.select("code", "distance").join(stored.select("code", "prediction"), "code").select(
         "code", "prediction", "distance"
     )
+
+
+def score_food_with_saved_model(spark: SparkSession, folder: str, model_id: int = 1) -> DataFrame:
+    """Label every complete product with a saved model and store the labels.
+
+    The folder's product table is first loaded into a keyed store under the
+    run's folder (the input folder stays read-only); with an existing store,
+    call :func:`score_into_store` directly.
+    """
+    m = _model(spark, folder, model_id)
+    store = product_store(spark, folder, "score_food_with_saved_model")
+    return score_into_store(spark, food(spark, folder), store, m, "score_food_with_saved_model")

@@ -82,3 +82,19 @@ def test_word_count_report_writes_json_counts(spark, sf001):
                 obj = json.loads(line)
                 written[obj["word"]] = obj["n"]
     assert written == counts
+
+
+def test_score_into_store_updates_only_scored_codes(spark, sf001, tmp_path):
+    from nutriseg.plans import inputs, training
+    from nutriseg.sources.keyed import VersionedTable
+
+    food = spark.read.parquet(f"{sf001}/food.parquet")
+    store = VersionedTable(spark, str(tmp_path / "food"))
+    store.write(food, 0)
+    model = inputs.saved_models(spark, sf001)[1]
+    out = {r.code: r.prediction for r in training.score_into_store(spark, food, store, model, "t").collect()}
+    stored = {r.code: r.prediction for r in store.read().select("code", "prediction").collect()}
+    before = {r.code: r.prediction for r in food.select("code", "prediction").collect()}
+    assert set(stored) == set(before)
+    for code, label in stored.items():
+        assert label == (out[code] if code in out else before[code])
