@@ -107,10 +107,10 @@ def stream_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_revision_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Revisions, edited products and editors per hour of edit time, late edits included."""
     run = run_dir(spark, "stream_hourly_revision_counts")
-    counts = VersionedTable(spark, f"{run}/counts")
     stream = _revision_feed(spark, folder, run)
-    _await(jobs.start_hourly_counts(stream, f"{run}/log", counts, f"{run}/checkpoint", ONCE))
-    return counts.read().select("window_start", "revisions", "codes", "editors")
+    for query in jobs.start_hourly_counts(stream, f"{run}/counts", f"{run}/checkpoint", ONCE):
+        _await(query)
+    return jobs.hourly_counts(spark, f"{run}/counts")
 
 
 def stream_watermarked_revision_counts(

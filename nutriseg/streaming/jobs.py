@@ -221,54 +221,77 @@ def start_feature_stats(
     )
 
 
-def hourly_counts_writer(log_root: str, counts: VersionedTable):
-    """``foreachBatch`` function maintaining per-hour revision, code and editor counts.
+def add_counts_writer(table: VersionedTable, key: str, name: str):
+    """A ``foreachBatch`` function adding a batch's row counts per ``key`` to ``table``.
 
-    Distinct counts cannot be updated by adding, so each batch appends its
-    (de-duplicated) revisions to a log partitioned by day, then recounts only
-    the hours it touched from the log and replaces those hours' rows. The log
-    is partitioned by month so the recount reads only the touched months.
+    The batch holds items seen for the first time (the upstream
+    de-duplication keeps the seen items in the state store), so counts only
+    grow by addition. Untouched keys are copied through an anti join; a
+    replayed batch rebuilds the same snapshot from the one before it.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select("rev_id", "code", "editor", "window_start").withColumn(
-            "month", F.date_format("window_start", "yyyy-MM")
-        )
-        rows.repartition("month").write.mode("overwrite").partitionBy("month").parquet(
-            f"{log_root}/batch={batch_id}"
-        )
-        hours = rows.select("window_start", "month").distinct()
-        months = [r.month for r in hours.select("month").distinct().collect()]
-        log = spark.read.parquet(log_root).where(F.col("month").isin(months))
-        # Hours touched by one batch: bounded by the batch's time span.
-        touched = log.join(F.broadcast(hours.select("window_start")), "window_start")
-        fresh = touched.groupBy("window_start").agg(
-            F.count_distinct("rev_id").alias("revisions"),
-            F.count_distinct("code").alias("codes"),
-            F.count_distinct("editor").alias("editors"),
-        )
-        before = counts.latest_version(before=batch_id)
+        inc = batch.groupBy(key).agg(F.count(F.lit(1)).alias(name)).persist()
+        n_keys = inc.count()
+        before = table.latest_version(before=batch_id)
         if before is None:
-            merged = fresh
+            merged = inc
         else:
-            old = counts.read(before)
-            merged = old.join(fresh.select("window_start"), "window_start", "left_anti").unionByName(fresh)
-        counts.write(merged, batch_id)
+            touched, untouched = _split_by_keys(table.read(before), inc.select(key), [key], n_keys)
+            added = touched.join(inc.withColumnRenamed(name, "_inc"), key, "full").select(
+                key, (F.coalesce(F.col(name), F.lit(0)) + F.coalesce(F.col("_inc"), F.lit(0))).alias(name)
+            )
+            merged = untouched.unionByName(added)
+        table.write(merged, batch_id)
+        inc.unpersist()
 
     return write
 
 
-def start_hourly_counts(
-    stream: DataFrame, log_root: str, counts: VersionedTable, checkpoint: str, trigger: dict
-):
-    rows = dedup_revisions(stream).withColumn("window_start", F.window("edited_at", "1 hour").start)
-    return (
-        rows.writeStream.foreachBatch(hourly_counts_writer(log_root, counts))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+HOURLY_PARTS = {
+    "revisions": (["rev_id"], None),
+    "codes": (["window_start", "code"], "code"),
+    "editors": (["window_start", "editor"], "editor"),
+}
+
+
+def start_hourly_counts(stream: DataFrame, root: str, checkpoint_root: str, trigger: dict) -> list:
+    """Per-hour revision, code and editor counts of a revision stream.
+
+    Distinct counts do not add up across batches, so each is kept by its own
+    de-duplication (revision id; hour and code; hour and non-null editor)
+    whose seen items live in the checkpointed state store; each micro-batch
+    then only adds its new items to per-hour counters. Every revision counts,
+    however late. Returns the three started queries; read the result with
+    :func:`hourly_counts`.
+    """
+    rows = stream.withColumn("window_start", F.window("edited_at", "1 hour").start)
+    queries = []
+    for name, (keys, required) in HOURLY_PARTS.items():
+        src = rows if required is None else rows.where(F.col(required).isNotNull())
+        items = src.dropDuplicates(keys).select("window_start")
+        table = VersionedTable(stream.sparkSession, f"{root}/{name}")
+        queries.append(
+            items.writeStream.foreachBatch(add_counts_writer(table, "window_start", name))
+            .option("checkpointLocation", f"{checkpoint_root}/{name}")
+            .trigger(**trigger)
+            .start()
+        )
+    return queries
+
+
+def hourly_counts(spark, root: str) -> DataFrame:
+    """The per-hour counts kept by :func:`start_hourly_counts`."""
+    parts = {name: VersionedTable(spark, f"{root}/{name}").read() for name in HOURLY_PARTS}
+    out = parts["revisions"]
+    for name in ("codes", "editors"):
+        if parts[name] is None:
+            out = out.withColumn(name, F.lit(0).cast("bigint"))
+        else:
+            out = out.join(parts[name], "window_start", "left").withColumn(
+                name, F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+            )
+    return out.select("window_start", "revisions", "codes", "editors")
 
 
 def watermarked_hourly_counts(stream: DataFrame, delay: str = "2 hours") -> DataFrame:

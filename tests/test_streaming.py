@@ -75,12 +75,11 @@ def test_label_upserts_any_order(spark, sf001, tmp_path):
 
 def test_hourly_counts_and_word_counts_survive_restart(spark, sf001, tmp_path):
     schema, staged, files, live = _split_feed(spark, sf001, tmp_path, "product_revisions", ["arrived_at", "rev_id"])
-    counts = VersionedTable(spark, str(tmp_path / "counts"))
     words = VersionedTable(spark, str(tmp_path / "words"))
 
     def start_both(s):
-        a = jobs.start_hourly_counts(s, str(tmp_path / "log"), counts, str(tmp_path / "cp1"), ONCE)
-        a.awaitTermination()
+        for q in jobs.start_hourly_counts(s, str(tmp_path / "counts"), str(tmp_path / "cp1"), ONCE):
+            q.awaitTermination()
         return jobs.start_word_counts(s, words, str(tmp_path / "cp2"), ONCE)
 
     _run_in_two_starts(spark, schema, staged, files, live, start_both)
@@ -88,7 +87,8 @@ def test_hourly_counts_and_word_counts_survive_restart(spark, sf001, tmp_path):
     want = revs.groupBy(F.window("edited_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("revisions"), F.count_distinct("code").alias("codes"), F.count_distinct("editor").alias("editors")
     )
-    assert sorted(map(tuple, counts.read().select("window_start", "revisions", "codes", "editors").collect())) == sorted(map(tuple, want.collect()))
+    got = jobs.hourly_counts(spark, str(tmp_path / "counts"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     tokens = revs.where(F.col("ingredients_text").isNotNull()).select(F.explode(F.split("ingredients_text", " ", -1)).alias("word"))
     want_words = {r.word: r["count"] for r in tokens.groupBy("word").count().collect()}
     assert {r.word: r.n for r in words.read().collect()} == want_words
