@@ -160,41 +160,76 @@ def load_keyed_table(
     return table.write(rows, 0 if current is None else current + 1)
 
 
-def merge_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+# Update sets with at most this many keys are broadcast: the target table is
+# then joined map-side, and only its key column is shuffled to find inserts.
+BROADCAST_UPDATES = 2_000_000
+
+
+def merge_by_key(
+    target: DataFrame, updates: DataFrame, key: str, n_updates: int | None = None
+) -> DataFrame:
     """Upsert ``updates`` into ``target`` by ``key``.
 
     Columns present in ``updates`` take the update's value where the key
     matched -- null included, so an update can clear a label; all other
     columns and unmatched target rows are unchanged. Keys only in
-    ``updates`` are inserted with nulls elsewhere. Both sides are shuffled on
-    the key once (a sort-merge full outer join).
+    ``updates`` are inserted with nulls elsewhere.
+
+    With a small update set (``n_updates`` at most ``BROADCAST_UPDATES``) the
+    updates are broadcast and the wide target rows never shuffle; otherwise
+    both sides are shuffled on the key once (a sort-merge full outer join).
     """
     upd_cols = [c for c in updates.columns if c != key]
     u = updates.select(
         F.col(key), *[F.col(c).alias(f"_u_{c}") for c in upd_cols], F.lit(True).alias("_matched")
     )
-    t = target.withColumn("_present", F.lit(True))
-    joined = t.join(u, key, "full")
-    out = []
-    for f in target.schema.fields:
-        if f.name == key:
-            out.append(F.col(key))
-        elif f.name in upd_cols:
-            out.append(
-                F.when(F.col("_matched"), F.col(f"_u_{f.name}").cast(f.dataType))
-                .otherwise(F.col(f.name))
+
+    def pick(joined: DataFrame) -> DataFrame:
+        out = []
+        for f in target.schema.fields:
+            if f.name == key:
+                out.append(F.col(key))
+            elif f.name in upd_cols:
+                out.append(
+                    F.when(F.col("_matched"), F.col(f"_u_{f.name}").cast(f.dataType))
+                    .otherwise(F.col(f.name))
+                    .alias(f.name)
+                )
+            else:
+                out.append(F.col(f.name))
+        return joined.select(*out)
+
+    if n_updates is not None and n_updates <= BROADCAST_UPDATES:
+        kept = pick(target.join(F.broadcast(u), key, "left"))
+        new = u.join(target.select(key), key, "left_anti")
+        inserted = new.select(
+            *[
+                F.col(key)
+                if f.name == key
+                else (F.col(f"_u_{f.name}") if f.name in upd_cols else F.lit(None))
+                .cast(f.dataType)
                 .alias(f.name)
-            )
-        else:
-            out.append(F.col(f.name))
-    return joined.select(*out)
+                for f in target.schema.fields
+            ]
+        )
+        return kept.unionByName(inserted)
+    return pick(target.join(u, key, "full"))
+
+
+def update_stats(updates: DataFrame, key: str) -> tuple[int, int]:
+    """Number of distinct keys and the largest count of one key, in one job."""
+    row = updates.groupBy(key).count().agg(
+        F.count(F.lit(1)).alias("keys"), F.max("count").alias("most")
+    ).collect()[0]
+    return int(row["keys"]), int(row["most"] or 0)
 
 
-def assert_unique_keys(updates: DataFrame, key: str) -> None:
-    """Raise if a key occurs twice in ``updates`` (one aggregation job)."""
-    dup = updates.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ValueError(f"update key {dup[0][0]!r} occurs more than once")
+def assert_unique_keys(updates: DataFrame, key: str) -> int:
+    """Raise if a key occurs twice in ``updates``; return the number of keys."""
+    keys, most = update_stats(updates, key)
+    if most > 1:
+        raise ValueError(f"an update key occurs {most} times")
+    return keys
 
 
 def upsert_predictions(
@@ -207,11 +242,11 @@ def upsert_predictions(
     twice changes nothing further. Returns the stored table.
     """
     updates = updates.select(key, label)
-    assert_unique_keys(updates, key)
+    n = assert_unique_keys(updates, key)
     current = table.latest_version()
     if current is None:
         raise ValueError(f"no keyed table at {table.root}")
-    merged = merge_by_key(table.read(current), updates, key)
+    merged = merge_by_key(table.read(current), updates, key, n_updates=n)
     return table.write(merged, current + 1)
 
 

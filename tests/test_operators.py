@@ -191,7 +191,9 @@ def test_load_export_files_keeps_the_latest_line(spark, tmp_path):
     assert len(got) == 7
 
 
-def test_keyed_load_and_upsert(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [2_000_000, 0])
+def test_keyed_load_and_upsert(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(keyed, "BROADCAST_UPDATES", broadcast_limit)
     table = keyed.VersionedTable(spark, str(tmp_path / "t"))
     rows = spark.createDataFrame([("001", "old", 1), ("001", "new", 2), ("002", "b", 3), (None, "x", 4)],
                                  "code string, name string, seq int")

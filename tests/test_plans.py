@@ -46,3 +46,14 @@ def test_no_python_rows_or_row_pairs(spark, sf001):
 def test_latest_label_uses_aggregation_not_window(spark, sf001):
     p = plan(label_jobs.latest_label_per_code(spark, sf001))
     assert "Window" not in p
+
+
+def test_small_label_upsert_does_not_shuffle_the_table(spark, sf001):
+    from nutriseg.sources.keyed import merge_by_key
+
+    target = spark.read.parquet(f"{sf001}/food.parquet")
+    updates = spark.createDataFrame([("0001", 1), ("x-new", 2)], "code string, prediction int")
+    p = plan(merge_by_key(target, updates, "code", n_updates=2))
+    assert "BroadcastHashJoin" in p
+    wide_shuffles = [line for line in p.splitlines() if line.startswith("Arguments: hashpartitioning") and "url" in line]
+    assert not wide_shuffles
