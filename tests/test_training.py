@@ -74,7 +74,15 @@ def test_k_sweep_reports_each_k(spark, sf001):
 
 
 def test_full_table_fit_labels_every_complete_row(spark, sf001):
-    labels = training.kmeans_fit_full_table(spark, sf001)
-    scaled = mart.scaled_feature_rows(spark, sf001)
-    assert labels.count() == scaled.count() == labels.select("code").distinct().count()
-    assert labels.select(F.max("prediction")).collect()[0][0] < 5
+    labels = {r.code: r.prediction for r in training.kmeans_fit_full_table(spark, sf001).collect()}
+    scaled = mart.scaled_feature_rows(spark, sf001).collect()
+    assert set(labels) == {r.code for r in scaled}
+    cp = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    model = read_saved_model(spark, _latest(f"{cp}/nutriseg/kmeans_fit_full_table-*/model"))[1]
+    centres = np.array(model.centres)
+    x = np.array([r.scaled_features for r in scaled])
+    assert len(centres) <= 5
+    assert np.all(centres >= x.min(axis=0) - 1e-9) and np.all(centres <= x.max(axis=0) + 1e-9)
+    d = ((x[:, None, :] - centres[None]) ** 2).sum(axis=2)
+    for r, row in zip(scaled, d):
+        assert labels[r.code] == int(np.argmin(row))
