@@ -4,7 +4,6 @@ import glob
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from nutriseg.plans import mart, training
 from nutriseg.sources.models import read_saved_model
