@@ -29,6 +29,7 @@ from ..session import materialize, run_dir
 from ..sources.keyed import VersionedTable, upsert_predictions
 from ..operators.features import cast_features, drop_incomplete
 from ..sources.models import SavedModel, model_tables, save_model
+from ..sources.tables import table_path
 from .inputs import complete_food, food, scored
 from .saved_models import _model
 
@@ -144,10 +145,11 @@ def kmeans_k_sweep(
 
 
 def product_store(spark: SparkSession, folder: str, job: str) -> VersionedTable:
-    """A keyed product table for this run, loaded from the folder's ``food`` table."""
-    table = VersionedTable(spark, f"{run_dir(spark, job)}/food")
-    table.write(food(spark, folder), 0)
-    return table
+    """A keyed product table for this run, starting from the folder's ``food`` table.
+
+    The folder's table is only read; the first upsert writes the first snapshot.
+    """
+    return VersionedTable(spark, f"{run_dir(spark, job)}/food", base=table_path(folder, "food"))
 
 
 @dataclass(frozen=True)

@@ -62,10 +62,15 @@ def _remove_dir(spark: SparkSession, path: str) -> None:
 class VersionedTable:
     """A table stored as numbered, immutable snapshot folders under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, keep: int | None = 2):
+    def __init__(
+        self, spark: SparkSession, root: str, keep: int | None = 2, base: str | None = None
+    ):
+        """``base`` names an existing Parquet table that serves as the state
+        before the first snapshot; it is only ever read."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.keep = keep
+        self.base = base
         self._written: list[int] = []
 
     def versions(self) -> list[int]:
@@ -86,7 +91,7 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.latest_version() if version is None else version
         if v is None:
-            return None
+            return self.spark.read.parquet(self.base) if self.base is not None else None
         return self.spark.read.parquet(self.path(v))
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
@@ -244,10 +249,11 @@ def upsert_predictions(
     updates = updates.select(key, label)
     n = assert_unique_keys(updates, key)
     current = table.latest_version()
-    if current is None:
+    target = table.read(current)
+    if target is None:
         raise ValueError(f"no keyed table at {table.root}")
-    merged = merge_by_key(table.read(current), updates, key, n_updates=n)
-    return table.write(merged, current + 1)
+    merged = merge_by_key(target, updates, key, n_updates=n)
+    return table.write(merged, 0 if current is None else current + 1)
 
 
 def project_predictions(df: DataFrame, key: str = "code", label: str = "prediction") -> DataFrame:
