@@ -52,10 +52,6 @@ def line_pattern(layout: Sequence[Column], sep: str = SEP) -> str:
     return "^" + sep.join(parts) + r"\z"
 
 
-def _field(i: int) -> SparkColumn:
-    return F.col("fields")[i]
-
-
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -75,7 +71,7 @@ def classify_lines(lines: DataFrame, layout: Sequence[Column], sep: str = SEP) -
     width = len(layout)
     floats = _float_columns(layout)
     split = lines.where(F.col("line_no") > 0).withColumn("fields", F.split(F.col("line"), sep, -1))
-    values = ", ".join(f"fields[{c.position - 1}]" for c in floats)
+    values = ", ".join(f"try_element_at(fields, {c.position})" for c in floats)
     names = ", ".join(_sql_string(c.name) for c in floats)
     first_bad = (
         f"array_position(transform(array({values}), "
