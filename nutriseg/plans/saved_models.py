@@ -253,12 +253,17 @@ def nearest_centre_margin(spark: SparkSession, folder: str, model_id: int = MODE
     m = _model(spark, folder, model_id)
     sc, cols = scored(complete_food(spark, folder), m)
     r = ranked_centres(cols, m)
-    out = sc.select("code", r.alias("r"))
+    out = sc.select("code", r.alias("r")).select(
+        "code",
+        F.col("r")[0].alias("n1"),
+        # A one-centre model has no second centre: null rather than an error.
+        F.try_element_at("r", F.lit(2)).alias("n2"),
+    )
     return out.select(
         "code",
-        F.col("r")[0]["cluster"].cast("int").alias("prediction"),
-        F.col("r")[1]["cluster"].cast("int").alias("second"),
-        F.col("r")[0]["distance"].alias("d1"),
-        F.col("r")[1]["distance"].alias("d2"),
-        (F.col("r")[1]["distance"] - F.col("r")[0]["distance"]).alias("margin"),
+        F.col("n1.cluster").cast("int").alias("prediction"),
+        F.col("n2.cluster").cast("int").alias("second"),
+        F.col("n1.distance").alias("d1"),
+        F.col("n2.distance").alias("d2"),
+        (F.col("n2.distance") - F.col("n1.distance")).alias("margin"),
     )
