@@ -71,21 +71,21 @@ def approx_feature_quantiles(
     """
     accuracy = int(round(10 / rank_error))
     rows = complete_food(spark, folder)
-    ps = list(QUANTILES)
-    wide = rows.agg(
+    ps = ", ".join(repr(float(p)) + "D" for p in QUANTILES)
+    wide = rows.selectExpr(
         *[
-            F.percentile_approx(F.col(f).cast("double"), ps, accuracy).alias(f"q{i}")
+            f"percentile_approx(CAST({ident(f)} AS DOUBLE), array({ps}), {accuracy}) AS q{i}"
             for i, f in enumerate(FEATURES)
         ]
     )
-    cells = F.array(
-        *[
-            F.struct(F.lit(f).alias("feature"), F.lit(p).alias("p"), F.col(f"q{i}")[j].alias("value"))
-            for i, f in enumerate(FEATURES)
-            for j, p in enumerate(ps)
-        ]
+    cells = [
+        f"'{f}', {p!r}D, q{i}[{j}]"
+        for i, f in enumerate(FEATURES)
+        for j, p in enumerate(float(p) for p in QUANTILES)
+    ]
+    return wide.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (feature, p, value)").where(
+        F.col("value").isNotNull()
     )
-    return wide.select(F.inline(cells)).where(F.col("value").isNotNull())
 
 
 def food_creator_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,42 +165,27 @@ def food_column_completeness(spark: SparkSession, folder: str) -> DataFrame:
 def feature_cast_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, NaN, infinite, negative and over-100 counts per feature, one pass."""
     df = food(spark, folder)
-    aggs = [
-        F.count(F.lit(1)).alias("_rows"),
-        F.count(F.when(is_complete(FOOD_ROLES), F.lit(1))).alias("_complete"),
-    ]
+    complete = df.select(is_complete(FOOD_ROLES).alias("_complete"), *FEATURES)
+    inf = "CAST('Infinity' AS DOUBLE)"
+    aggs = ["count(1) AS _rows", "count(CASE WHEN _complete THEN 1 END) AS _complete"]
+    cells = []
     for i, f in enumerate(FEATURES):
-        x = F.col(f).cast("double")
-        finite = ~F.isnan(x) & (F.abs(x) != F.lit(INF))
+        x = f"CAST({ident(f)} AS DOUBLE)"
+        finite = f"(NOT isnan({x}) AND abs({x}) != {inf})"
         aggs += [
-            F.count(F.when(x.isNull(), F.lit(1))).alias(f"null{i}"),
-            F.count(F.when(F.isnan(x), F.lit(1))).alias(f"nan{i}"),
-            F.count(F.when(F.abs(x) == F.lit(INF), F.lit(1))).alias(f"inf{i}"),
-            F.count(F.when(finite & (x < 0), F.lit(1))).alias(f"neg{i}"),
-            F.count(F.when(finite & (x > 100), F.lit(1))).alias(f"big{i}"),
-            F.min(F.when(finite, x)).alias(f"lo{i}"),
-            F.max(F.when(finite, x)).alias(f"hi{i}"),
-        ]
-    wide = df.agg(*aggs)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("pos"),
-                F.lit(f).alias("feature"),
-                F.col("_rows").alias("rows"),
-                F.col(f"null{i}").alias("nulls"),
-                F.col(f"nan{i}").alias("nans"),
-                F.col(f"inf{i}").alias("infinite"),
-                F.col(f"neg{i}").alias("negative"),
-                F.col(f"big{i}").alias("over_100"),
-                F.col(f"lo{i}").alias("min"),
-                F.col(f"hi{i}").alias("max"),
-                F.col("_complete").alias("complete_rows"),
-            )
-            for i, f in enumerate(FEATURES)
+            f"count(CASE WHEN {x} IS NULL THEN 1 END) AS null{i}",
+            f"count(CASE WHEN isnan({x}) THEN 1 END) AS nan{i}",
+            f"count(CASE WHEN abs({x}) = {inf} THEN 1 END) AS inf{i}",
+            f"count(CASE WHEN {finite} AND {x} < 0 THEN 1 END) AS neg{i}",
+            f"count(CASE WHEN {finite} AND {x} > 100 THEN 1 END) AS big{i}",
+            f"min(CASE WHEN {finite} THEN {x} END) AS lo{i}",
+            f"max(CASE WHEN {finite} THEN {x} END) AS hi{i}",
         ]
+        cells.append(f"{i}, '{f}', _rows, null{i}, nan{i}, inf{i}, neg{i}, big{i}, lo{i}, hi{i}, _complete")
+    return complete.selectExpr(*aggs).selectExpr(
+        f"stack({len(cells)}, {', '.join(cells)}) AS "
+        "(pos, feature, rows, nulls, nans, infinite, negative, over_100, min, max, complete_rows)"
     )
-    return wide.select(F.inline(cells))
 
 
 def cast_energy_kj(spark: SparkSession, folder: str) -> DataFrame:
