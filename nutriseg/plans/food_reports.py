@@ -19,7 +19,6 @@ from ..sources.tables import table_layout
 from .inputs import complete_food, food
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
-INF = float("inf")
 
 
 def _row_count(df: DataFrame) -> int:
@@ -28,19 +27,16 @@ def _row_count(df: DataFrame) -> int:
 
 def invalid_feature_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature value that is NaN, infinite or negative, with its kind."""
-    df = food(spark, folder)
-    cells = F.array(
-        *[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in FEATURES]
-    )
-    v = F.col("value")
+    df = food(spark, folder).select("code", *FEATURES)
+    cells = ", ".join(f"'{f}', CAST({ident(f)} AS DOUBLE)" for f in FEATURES)
+    inf = "CAST('Infinity' AS DOUBLE)"
     kind = (
-        F.when(F.isnan(v), F.lit("nan"))
-        .when(F.abs(v) == F.lit(INF), F.lit("infinite"))
-        .when(v < 0, F.lit("negative"))
+        f"CASE WHEN isnan(value) THEN 'nan' WHEN abs(value) = {inf} THEN 'infinite' "
+        "WHEN value < 0 THEN 'negative' END"
     )
     return (
-        df.select("code", F.inline(cells))
-        .select("code", "feature", kind.alias("kind"), "value")
+        df.selectExpr("code", f"stack({len(FEATURES)}, {cells}) AS (feature, value)")
+        .selectExpr("code", "feature", f"{kind} AS kind", "value")
         .where(F.col("kind").isNotNull())
     )
 
@@ -50,14 +46,12 @@ def category_feature_means(spark: SparkSession, folder: str) -> DataFrame:
     rows = complete_food(spark, folder)
     wide = rows.groupBy("categories_en").agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.avg(F.col(f).cast("double")).alias(f"m{i}") for i, f in enumerate(FEATURES)],
-    )
-    cells = F.array(
-        *[F.struct(F.lit(f).alias("feature"), F.col(f"m{i}").alias("mean")) for i, f in enumerate(FEATURES)]
-    )
-    return wide.select("categories_en", "n", F.inline(cells)).select(
-        "categories_en", "feature", "n", "mean"
+        *[F.expr(f"avg(CAST({ident(f)} AS DOUBLE))").alias(f"m{i}") for i, f in enumerate(FEATURES)],
     )
+    cells = ", ".join(f"'{f}', m{i}" for i, f in enumerate(FEATURES))
+    return wide.selectExpr(
+        "categories_en", "n", f"stack({len(FEATURES)}, {cells}) AS (feature, mean)"
+    ).select("categories_en", "feature", "n", "mean")
 
 
 def approx_feature_quantiles(

@@ -165,25 +165,15 @@ def cluster_profiles(spark: SparkSession, folder: str, model_id: int = MODEL) ->
     """Size and mean, min and max raw nutrient values of each saved-model cluster."""
     m = _model(spark, folder, model_id)
     sc, _ = scored(complete_food(spark, folder), m)
-    aggs = [F.count(F.lit(1)).alias("size")]
+    aggs = ["count(1) AS size"]
     for i, f in enumerate(FEATURES):
-        x = F.col(f).cast("double")
-        aggs += [F.avg(x).alias(f"a{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-    wide = sc.groupBy("prediction").agg(*aggs)
-    per_feature = F.array(
-        *[
-            F.struct(
-                F.lit(f).alias("feature"),
-                F.col(f"a{i}").alias("mean"),
-                F.col(f"lo{i}").alias("min"),
-                F.col(f"hi{i}").alias("max"),
-            )
-            for i, f in enumerate(FEATURES)
-        ]
-    )
-    return wide.select(F.col("prediction").alias("cluster"), "size", F.inline(per_feature)).select(
-        "cluster", "feature", "size", "mean", "min", "max"
-    )
+        x = f"CAST({ident(f)} AS DOUBLE)"
+        aggs += [f"avg({x}) AS a{i}", f"min({x}) AS lo{i}", f"max({x}) AS hi{i}"]
+    wide = sc.groupBy("prediction").agg(*[F.expr(a) for a in aggs])
+    cells = ", ".join(f"'{f}', a{i}, lo{i}, hi{i}" for i, f in enumerate(FEATURES))
+    return wide.selectExpr(
+        "prediction AS cluster", "size", f"stack({len(FEATURES)}, {cells}) AS (feature, mean, min, max)"
+    ).select("cluster", "feature", "size", "mean", "min", "max")
 
 
 def cluster_category_mix(spark: SparkSession, folder: str, model_id: int = MODEL) -> DataFrame:
