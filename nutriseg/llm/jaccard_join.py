@@ -354,3 +354,9 @@ def link_documents(docs: DataFrame, width: int = 5, share: int = 80) -> DataFram
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose 4-word n-grams are at least 85 % the same."""
     return link_documents(read_table(spark, folder, "documents"), width=4, share=85)
+
+
+def drop_similar(spark: SparkSession, docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Keep one document, that with the least id, of each component of near copies."""
+    copies = link_documents(docs).where("component_id <> doc_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")

@@ -23,6 +23,10 @@ CHUNK_BYTES = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+_NOT_IN_TERM = np.ones(256, bool)
+_NOT_IN_TERM[0x80:] = False
+_NOT_IN_TERM[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = False
+
 # Odd, and 3 mod 8, so that its powers do not repeat within any text.
 _BASE = 0x9E3779B97F4A7C1B
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -111,9 +115,9 @@ def is_space(texts: Texts) -> np.ndarray:
     return _SPACE[texts.data]
 
 
-def find_words(texts: Texts) -> Words:
-    """Spans of all words, in text order."""
-    inside = ~_SPACE[texts.data]
+def find_words(texts: Texts, *, terms: bool = False) -> Words:
+    """Spans of all words, in text order; with ``terms`` ASCII punctuation ends a word, too."""
+    inside = ~(_NOT_IN_TERM if terms else _SPACE)[texts.data]
     n = len(inside)
     edges = texts.bounds[(texts.bounds > 0) & (texts.bounds < n)]
     begins, stops = inside.copy(), inside.copy()
