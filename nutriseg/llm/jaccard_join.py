@@ -10,10 +10,10 @@ How the work is spread, with nothing dropped, capped or sampled:
 
 1. Equal sets count once, with the number of documents that have them.
 2. *Groups.* The space of n-gram hashes is cut into so many parts that two
-   sets above the threshold must agree in at least one whole, non-empty part.
-   Sets that share a part meet; the least key met is the group's home. A part
-   holds several n-grams, so a passage that many unrelated documents quote
-   does not bring them together as a single common n-gram would.
+   sets above the threshold must agree in several whole parts. Sets that share
+   a part meet; those that meet too rarely are out, and the least key met is a
+   set's home. A part holds several n-grams, so a passage that many unrelated
+   documents quote does not bring them together as a common n-gram would.
 3. *Matrix.* Each home is dealt into blocks of bounded size. For a block, the
    matrix holds which n-grams occur in which member. A visitor whose overlap
    with the block's union is below the threshold is turned away at once;
@@ -27,10 +27,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriseg.llm import text_arrays as ta
@@ -79,21 +80,32 @@ def _set_keys(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return ta.mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
 
 
+class SizeClass(NamedTuple):
+    """Sets of ``low`` to ``high`` n-grams; two linked ones meet in the class of the larger."""
+
+    low: int
+    high: int
+    differ: int  # n-grams in which two linked sets of the class differ, at most
+    parts: int  # parts that the hashes are cut into
+    spare: int  # of them, those that may be empty
+
+
 @lru_cache
-def _size_classes(share: int) -> list[tuple[int, int, int, int]]:
-    """Classes of set sizes: least size, most differing n-grams, parts, parts that may be empty.
+def size_classes(share: int) -> list[SizeClass]:
+    """The classes for a share.
 
-    Two linked sets meet in the class of the larger. They differ in at most
-    ``(a + b) * (100 - share) / (100 + share)`` n-grams, each of which spoils
-    one part, so with more parts than that at least one is the same in both.
-    The spare parts make up for empty ones, which say nothing.
+    Linked sets of ``a`` and ``b`` n-grams differ in at most ``(a + b) * (100 - share)
+    / (100 + share)`` of them. Each spoils one part, so with a quarter more
+    parts than that, linked sets agree in many. The spare parts make up for
+    empty ones, which say nothing.
     """
     out, low = [], 1
     while low < 1 << 31:
         high = max(low, low * 3 // 2)
         differ = 2 * high * (100 - share) // (100 + share)
-        spare = 2 + math.ceil(2 * (differ + 1) * math.exp(-low / (differ + 1)))
-        out.append((low, differ, differ + 1 + spare, spare))
+        parts = differ + differ // 4 + 1
+        spare = 2 + math.ceil(2 * parts * math.exp(-low / parts))
+        out.append(SizeClass(low, high, differ, parts + spare, spare))
         low = high + 1
     return out
 
@@ -101,46 +113,54 @@ def _size_classes(share: int) -> list[tuple[int, int, int, int]]:
 def part_keys(grams: np.ndarray, bounds: np.ndarray, share: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys under which linked sets are sure to meet, and the set each belongs to.
 
-    A set with more empty parts than the class allows for also gives its
-    first n-grams in hash order, enough of them that two such sets share one.
+    The last six bits of a key are its size class. A set with more empty parts
+    than the class allows for also gives its first n-grams in hash order,
+    enough of them that two such sets share one; their last bits are ``_SINGLE``.
     """
-    classes = _size_classes(share)
-    lows = np.array([c[0] for c in classes])
+    low, _, differ, parts, spare = (np.array(c) for c in zip(*size_classes(share)))
     sizes = np.diff(bounds)
-    own = np.searchsorted(lows, sizes, "right") - 1
-    keys, owners = [], []
+    own = np.searchsorted(low, sizes, "right") - 1
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for step in (0, 1):
         level = own + step
-        meets = (sizes > 0) & ((step == 0) | (sizes * 100 // share >= lows[level]))
-        level = np.where(meets, level, 0)
-        differ, parts, spare = (np.array([c[k] for c in classes])[level] for k in (1, 2, 3))
-        chosen = np.flatnonzero(meets & (differ > 0))
-        if not len(chosen):
+        meets = (sizes > 0) & (differ[level] > 0)
+        if step:
+            meets &= sizes * 100 // share >= low[level]
+        in_use = meets[text]
+        owner, own_grams = text[in_use], grams[in_use]
+        if not len(owner):
             continue
-        lengths = sizes[chosen]
-        owner = np.repeat(chosen, lengths)
-        if len(chosen) == len(sizes):
-            own_grams = grams
-        else:
-            own_grams = grams[np.repeat(np.isin(np.arange(len(sizes)), chosen), sizes)]
-        part = ((own_grams >> np.uint64(32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)
+        part = ((own_grams >> np.uint64(32)) * parts[level[owner]].astype(np.uint64)) >> np.uint64(32)
         heads = np.ones(len(owner), bool)
         heads[1:] = (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])
         heads = np.flatnonzero(heads)
-        content = np.add.reduceat(ta.mix(own_grams), heads)
-        where = part[heads] * np.uint64(1024) + level[owner[heads]].astype(np.uint64)
-        keys.append(ta.mix(content + ta.mix(where)))
+        code = level[owner[heads]].astype(np.uint64)
+        content = ta.mix(np.add.reduceat(ta.mix(own_grams), heads) + ta.mix(part[heads] * np.uint64(64) + code))
+        keys.append(content & ~np.uint64(63) | code)
         owners.append(owner[heads])
         filled = np.bincount(owner[heads], minlength=len(sizes))
-        for i in chosen[(parts - filled)[chosen] > spare[chosen]]:
+        for i in np.flatnonzero(meets & (parts[level] - filled > spare[level])):
             few = sizes[i] - -(-sizes[i] * share // 100) + 1
-            keys.append(ta.mix(grams[bounds[i] : bounds[i] + few] + np.uint64(level[i] + 1)))
+            keys.append(ta.mix(grams[bounds[i] : bounds[i] + few] + np.uint64(level[i] + 1)) | _SINGLE)
             owners.append(np.full(few, i))
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return np.concatenate(keys), np.concatenate(owners)
 
 
+_SINGLE = np.uint64(63)
+
+
+def _parts_in_common(size: Column, part: Column, share: int) -> Column:
+    """Keys of the part's size class that a set has in common with each set it links with, at least."""
+    classes = size_classes(share)
+    level = part.bitwiseAND(63).cast("int")
+    of_class = F.get(F.array(*(F.lit(c.parts - c.spare) for c in classes)), level)
+    high = F.get(F.array(*(F.lit(c.high).cast("long") for c in classes)), level)
+    larger = F.least(high, F.floor(size * 100 / share))
+    differ = F.floor((size + larger) * (100 - share) / (100 + share))
+    return F.when(level == int(_SINGLE), F.lit(1)).otherwise(of_class - differ)
+
+
 def _batch(**columns: np.ndarray) -> pa.RecordBatch:
     arrays = [pa.array(c.view(np.int64) if isinstance(c, np.ndarray) and c.dtype == np.uint64 else c) for c in columns.values()]
     return pa.RecordBatch.from_arrays(arrays, list(columns))
@@ -291,16 +311,26 @@ def link_documents(docs: DataFrame, width: int = 5, share: int = 80) -> DataFram
         .groupBy("set_key")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"))
     )
+    # A set that meets others in fewer parts than it has in common with a linked one has no links.
+    shared = shared.join(distinct_sets.select("set_key", "n_shingles"), "set_key").select(
+        "part", "set_key", "leader", F.col("part").bitwiseAND(63).alias("level"),
+        _parts_in_common(F.col("n_shingles"), F.col("part"), share).alias("needed"),
+    )
+    enough = shared.groupBy("set_key", "level").agg(F.count("*").alias("n"), F.first("needed").alias("least")).where("n >= least")
+    shared = materialize(spark, shared.join(enough.select("set_key", "level"), ["set_key", "level"]), "met-parts")
     homes = shared.groupBy("set_key").agg(F.min("leader").alias("home"))
     placed = materialize(spark, distinct_sets.join(homes, "set_key"), "similar-sets")
 
-    # A set visits the homes of the sets it meets, if they come before its own.
-    met = shared.join(placed.select("set_key", "home"), "set_key").select("part", "set_key", "home")
+    # A set visits the homes of the sets it meets often enough, if they come before its own.
+    met = shared.join(placed.select("set_key", "home"), "set_key").select("part", "set_key", "level", "needed", "home")
     open_parts = met.groupBy("part").agg(F.min("home").alias("least"), F.max("home").alias("most")).where("least < most")
     met = met.join(open_parts.select("part"), "part", "left_semi")
     visits = (
         met.join(met.select("part", F.col("home").alias("to")).distinct(), "part")
         .where("to < home")
+        .groupBy("set_key", "to", "level")
+        .agg(F.count("*").alias("n"), F.first("needed").alias("least"))
+        .where("n >= least")
         .select("set_key", "to")
         .distinct()
         .join(placed, "set_key")
