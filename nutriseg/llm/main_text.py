@@ -64,10 +64,13 @@ _MARKS = re.compile(r"""[.,;:!?…。，！？]""")
 def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """Tag path and text of each block of a page, in page order, without furniture.
 
+    A step of the path is a tag and its class, id and role, so that two columns
+    of a page part where they should.
     Character references are decoded and white space is one space. Tags that
     were never closed, or closed twice, are taken as browsers take them.
     """
     path: list[str] = []
+    steps: list[str] = []
     hidden: list[bool] = [False]
     pieces: list[str] = []
 
@@ -75,7 +78,7 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text and not hidden[-1]:
-            yield tuple(path), text
+            yield tuple(steps), text
 
     at = 0
     for tag in _MARKUP.finditer(page):
@@ -90,15 +93,14 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         yield from block()
         if tag[2]:
             if name in path:
-                while path.pop() != name:
-                    hidden.pop()
-                hidden.pop()
+                depth = len(path) - 1 - path[::-1].index(name)
+                del path[depth:], steps[depth:], hidden[depth + 1 :]
             continue
         while path and name in _ENDED_BY.get(path[-1], ()):
-            path.pop()
-            hidden.pop()
+            del path[-1], steps[-1], hidden[-1]
         named = {w for m in _NAMES.findall(tag[4]) for w in re.split(r"[^a-z]+", m.lower())} if tag[4] else set()
         path.append(name)
+        steps.append(" ".join([name, *sorted(named)]))
         hidden.append(hidden[-1] or name in _FURNITURE or (name not in ("html", "body") and not _FURNITURE_NAMES.isdisjoint(named)))
     pieces.append(page[at:])
     yield from block()
