@@ -14,12 +14,15 @@ How the work is spread, with nothing dropped, capped or sampled:
    a part meet; those that meet too rarely are out, and the least key met is a
    set's home. A part holds several n-grams, so a passage that many unrelated
    documents quote does not bring them together as a common n-gram would.
-3. *Matrix.* Each home is dealt into blocks of bounded size. For a block, the
-   matrix holds which n-grams occur in which member. A visitor whose overlap
+3. *Sketches.* Each home is dealt into blocks of bounded size. Before any
+   n-grams are sent there, the sets are compared by one bit for each n-gram or
+   so, from which the number of n-grams they differ in is at least known. Sets
+   that differ too much from all others of the block go no further.
+4. *Matrix.* For a block, the matrix holds which n-grams occur in which member. A visitor whose overlap
    with the block's union is below the threshold is turned away at once;
    otherwise the block is opened and the overlaps with all its members are
    counted exactly.
-4. Links become connected components by repeated joins.
+5. Links become connected components by repeated joins.
 """
 
 from __future__ import annotations
@@ -41,7 +44,7 @@ from nutriseg.session import materialize
 from nutriseg.sources.tables import read_table
 
 #: N-grams that a block of the matrix holds, about; two blocks are in memory at once.
-BLOCK_TOKENS = 1 << 18
+BLOCK_TOKENS = 1 << 21
 
 
 def shingle_sets(texts: ta.Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -214,18 +217,66 @@ def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield _batch(part=parts[counts > 1], set_key=sets[counts > 1], leader=least[counts > 1])
 
 
-def _grams_of(batches: Iterator[pa.RecordBatch], width: int, wanted) -> Iterator[pa.RecordBatch]:
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Runs of 64-bit values as binary values."""
+    offsets = pa.py_buffer((bounds * 8).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _sketches(grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set a bit map of the parity of the n-grams that fall on each bit.
+
+    A map has the next power of two of bits above the set's size, 64 at least.
+    Two sets differ in at least as many n-grams as their maps differ in bits.
+    """
+    sizes = np.diff(bounds)
+    words = np.maximum(1, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64) >> 6)
+    starts = np.concatenate([[0], np.cumsum(words)])
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    bit = grams & (words[text].astype(np.uint64) * np.uint64(64) - np.uint64(1))
+    maps = np.zeros(starts[-1], np.uint64)
+    np.bitwise_xor.at(maps, starts[text] + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return maps, starts
+
+
+def _sets_of(batches: Iterator[pa.RecordBatch], width: int, wanted, sketch: bool) -> Iterator[pa.RecordBatch]:
+    """The n-grams, or the sketch, of each document that may be wanted."""
     for batch in batches:
         ids = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
         batch = batch.filter(pa.array(may_hold(wanted.value, ids.view(np.uint64))))
         for row, texts in ta.text_chunks(batch.column("text")):
-            grams, bounds = shingle_sets(texts, width)
-            data = pa.py_buffer(np.ascontiguousarray(grams))
-            offsets = pa.py_buffer((bounds * 8).astype(np.int32))
-            packed = pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets, data])
+            sets = shingle_sets(texts, width)
+            packed = _packed(*(_sketches(*sets) if sketch else sets))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(texts)), packed], ["node", "grams"])
 
 
+def _fold(maps: np.ndarray, words: int) -> np.ndarray:
+    """Bit maps made as short as ``words``, as if they had been built so."""
+    while maps.shape[-1] > words:
+        half = maps.shape[-1] // 2
+        maps = maps[..., :half] ^ maps[..., half:]
+    return maps
+
+
+def _alike_in_block(table: pa.Table, share: int) -> pa.Table:
+    """Rows of those sets that may link with another of the same block or pair of blocks."""
+    size = table["n_shingles"].to_numpy()
+    maps = [np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()]
+    length = np.array([len(m) for m in maps])
+    alike = np.zeros(len(size), bool)
+    for words in np.unique(length):
+        short = np.flatnonzero(length == words)
+        # Sizes of linked sets are within a factor of two, and so are the lengths of their maps.
+        near = np.flatnonzero((length == words) | (length == 2 * words))
+        stack = np.stack([_fold(maps[i], words) for i in near])
+        for q in short:
+            differ = np.bitwise_count(stack ^ maps[q]).sum(axis=1, dtype=np.int64)
+            found = near[(100 + share) * differ <= (100 - share) * (size[near] + size[q])]
+            if len(found) > 1:
+                alike[found] = True
+    return table.select(["node", "copies", "member", "home", "i", "j", "second"]).filter(pa.array(alike))
+
+
 def _links_in_block(table: pa.Table, share: int, *, same_block: bool) -> pa.Table:
     """Compare the sets of two blocks of one home (or of one block with itself)."""
     node, copies = table["node"].to_numpy(), table["copies"].to_numpy()
@@ -348,19 +399,33 @@ def link_documents(docs: DataFrame, width: int = 5, share: int = 80) -> DataFram
         .withColumn("own", own)
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            "node", "copies", "member", "home",
+            "node", "copies", "member", "n_shingles", "home",
             F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"), (F.col("own") > F.col("with")).alias("second"),
         )
     )
-    wanted = spark.sparkContext.broadcast(key_filter(placed.select("node")))
-    grams = docs.mapInArrow(partial(_grams_of, width=width, wanted=wanted), "node long, grams binary")
+
+    def of_documents(nodes: DataFrame, *, sketch: bool) -> DataFrame:
+        wanted = spark.sparkContext.broadcast(key_filter(nodes.select("node")))
+        return docs.mapInArrow(partial(_sets_of, width=width, wanted=wanted, sketch=sketch), "node long, grams binary")
+
+    def alike_in_block(table: pa.Table) -> pa.Table:
+        return _alike_in_block(table, share)
 
     def links_in_block(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return _links_in_block(table, share, same_block=key[1] == key[2])
 
+    alike = materialize(
+        spark,
+        pairs.join(of_documents(placed, sketch=True), "node")
+        .groupBy("home", "i", "j")
+        .applyInArrow(
+            alike_in_block, "node long, copies long, member boolean, home long, i int, j int, second boolean"
+        ),
+        "alike-sets",
+    )
     compared = materialize(
         spark,
-        pairs.join(grams, "node").groupBy("home", "i", "j").applyInArrow(links_in_block, "node long, other long, links long"),
+        alike.join(of_documents(alike, sketch=False), "node").groupBy("home", "i", "j").applyInArrow(links_in_block, "node long, other long, links long"),
         "links",
     )
     components = connected_components(compared.select(F.col("node").alias("a"), F.col("other").alias("b")))
