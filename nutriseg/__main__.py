@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.folder or not args.out:
         parser.error("give a known job, the tables folder and an output path")
+    logging.basicConfig(level=logging.INFO, format="%(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     spark = SparkSession.builder.appName(f"nutriseg-{args.job}").getOrCreate()
     jobs[args.job](spark, args.folder).write.mode("errorifexists").parquet(args.out)
     return 0

@@ -14,12 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WS = r"[ \t\n\x0B\f\r]"
-TRIM_PATTERN = rf"^{_WS}+|{_WS}+$"
+TRIM_PATTERN = rf"^{_WS}+|{_WS}+\z"
 NUMBER_PATTERN = (
     rf"^{_WS}*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    rf"|(?i:nan|inf|infinity)){_WS}*$"
+    rf"|(?i:nan|inf|infinity)){_WS}*\z"
 )
-INTEGER_PATTERN = rf"^{_WS}*[+-]?[0-9]+{_WS}*$"
+INTEGER_PATTERN = rf"^{_WS}*[+-]?[0-9]+{_WS}*\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -36,12 +36,6 @@ def is_number(c: str | Column) -> Column:
     return _col(c).rlike(NUMBER_PATTERN)
 
 
-def is_empty_or_number(c: str | Column) -> Column:
-    """True for an empty field or a number; the load rule for float fields."""
-    x = _col(c)
-    return (x == "") | x.rlike(NUMBER_PATTERN)
-
-
 def parse_float(c: str | Column, type_name: str = "float") -> Column:
     """Parse numeric text to ``float`` (default) or ``double``; null otherwise.
 

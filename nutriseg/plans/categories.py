@@ -65,7 +65,9 @@ def per_category_kmeans(
     """
     d = len(FEATURES)
     out = run_dir(spark, "per_category_kmeans")  # also sets the checkpoint folder
-    rows = complete_food(spark, folder)
+    # An infinite value costs its own row only, not the spread of the whole category.
+    finite = " AND ".join(f"abs({f}) < CAST('Infinity' AS DOUBLE)" for f in FEATURES)
+    rows = complete_food(spark, folder).where(finite)
     sizes = rows.groupBy("categories_en").agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.stddev_samp(F.col(f).cast("double")).alias(f"_sd{i}") for i, f in enumerate(FEATURES)],

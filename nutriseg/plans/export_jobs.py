@@ -33,7 +33,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _layout(spark: SparkSession, folder: str):
-    return food_export_layout(spark, table_path(folder, "food"))
+    return food_export_layout(spark, table_path(spark, folder, "food"))
 
 
 def export_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -152,7 +152,7 @@ def food_column_completeness(spark: SparkSession, folder: str) -> DataFrame:
         f"stack({len(cells)}, {', '.join(cells)}) AS (position, name, type, filled, nan, empty)",
     )
     return stacked.selectExpr(
-        "position", "name", "type", "filled", "nan", "empty", "CAST(filled / _rows AS DOUBLE) AS share"
+        "position", "name", "type", "filled", "nan", "empty", "CAST(try_divide(filled, _rows) AS DOUBLE) AS share"
     )
 
 

@@ -1,8 +1,8 @@
 """Jobs over label write-backs (``label_updates``: run, code, label, time).
 
-Repeated rows are exact copies, so every job first collapses them with a
-``distinct`` (planned as a partial plus final aggregate, so copies are dropped
-before the shuffle where they share a partition).
+Repeated rows are exact copies. The aggregates here (greatest, least and
+distinct counts) give the same with and without copies; only the job that lists
+rows drops them first.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_label_per_code(spark: SparkSession, folder: str) -> DataFrame:
     """Each code's label from the latest run that labelled it, and its run count."""
-    rows = _labels(spark, folder).distinct()
+    rows = _labels(spark, folder)
     return rows.groupBy("code").agg(
         F.max(F.struct("run_id", "prediction", "scored_at")).alias("w"),
         F.count_distinct("run_id").alias("runs"),
@@ -30,7 +30,7 @@ def label_changes_between_runs(
     spark: SparkSession, folder: str, before: int = 5, after: int = 6
 ) -> DataFrame:
     """Codes labelled in both runs whose labels differ (null differs from a value)."""
-    rows = _labels(spark, folder).where(F.col("run_id").isin(before, after)).distinct()
+    rows = _labels(spark, folder).where(F.col("run_id").isin(before, after))
     per = rows.groupBy("code").agg(
         F.max(F.when(F.col("run_id") == before, F.struct("prediction"))).alias("b"),
         F.max(F.when(F.col("run_id") == after, F.struct("prediction"))).alias("a"),
@@ -55,7 +55,7 @@ def unknown_label_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_label_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Codes per label in each run, with share of the run and time range."""
-    rows = _labels(spark, folder).distinct()
+    rows = _labels(spark, folder)
     per = rows.groupBy("run_id", "prediction").agg(
         F.count_distinct("code").alias("codes"),
         F.min("scored_at").alias("first_scored"),

@@ -62,10 +62,12 @@ def approx_distinct_codes_per_editor(
     of products it touched.
     """
     df = _revisions(spark, folder)
-    return df.groupBy("editor").agg(
-        F.count_distinct("rev_id").alias("revisions"),
-        F.approx_count_distinct("code", rsd).cast("double").alias("codes"),
+    # Apart, since beside an exact distinct count there would be a sketch for each revision.
+    exact = df.groupBy("editor").agg(F.count_distinct("rev_id").alias("revisions"))
+    sketch = df.groupBy(F.col("editor").alias("_editor")).agg(
+        F.approx_count_distinct("code", rsd).cast("double").alias("codes")
     )
+    return exact.join(sketch, F.col("editor").eqNullSafe(F.col("_editor"))).select("editor", "revisions", "codes")
 
 
 def revision_feature_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,8 @@
-"""Streaming jobs run over a table replayed as a feed of files.
+"""Streaming jobs over the files of a table.
 
-Each job delivers its table as a few files in arrival order, streams them
-through the job with a checkpoint (one file per micro-batch), and returns
-the sink's final content. The same ``start_*`` functions run unchanged on a
-live feed folder.
+Each job streams its table's own files, one a micro-batch, through a
+checkpointed query until all are read, and returns the sink's final content.
+The same ``start_*`` functions run unchanged on a live feed folder.
 """
 
 from __future__ import annotations
@@ -14,12 +13,10 @@ from pyspark.sql import functions as F
 from ..schema import FEATURES
 from ..session import run_dir
 from ..sources.keyed import VersionedTable
-from ..sources.tables import read_table
+from ..sources.tables import stream_table
 from ..streaming import jobs
-from ..streaming.feed import deliver_as_files, read_feed
 from .saved_models import _model
 
-BATCHES = 4
 ONCE = {"availableNow": True}
 
 REVISION_COLUMNS = [
@@ -34,20 +31,10 @@ def _await(query) -> None:
         raise query.exception()
 
 
-def _feed(spark: SparkSession, folder: str, table: str, order: list[str], run: str):
-    df = read_table(spark, folder, table)
-    path = deliver_as_files(df, f"{run}/feed", order, BATCHES)
-    return read_feed(spark, path, df.schema)
-
-
-def _revision_feed(spark: SparkSession, folder: str, run: str):
-    return _feed(spark, folder, "product_revisions", ["arrived_at", "rev_id"], run)
-
-
 def stream_dedup_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Pass each revision on exactly once from the feed into an append-only sink."""
     run = run_dir(spark, "stream_dedup_revisions")
-    _await(jobs.start_dedup_revisions(_revision_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint", ONCE))
+    _await(jobs.start_dedup_revisions(stream_table(spark, folder, "product_revisions"), f"{run}/out", f"{run}/checkpoint", ONCE))
     return spark.read.parquet(f"{run}/out").select(*REVISION_COLUMNS)
 
 
@@ -55,7 +42,7 @@ def stream_revisions_to_food(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the latest edit per code (edit time, then id) in a keyed current-state table."""
     run = run_dir(spark, "stream_revisions_to_food")
     table = VersionedTable(spark, f"{run}/current")
-    stream = _revision_feed(spark, folder, run)
+    stream = stream_table(spark, folder, "product_revisions")
     _await(jobs.start_keyed_latest(stream, table, "code", ["edited_at", "rev_id"], f"{run}/checkpoint", ONCE))
     cols = ["code", "rev_id", *[c for c in REVISION_COLUMNS if c not in ("code", "rev_id")]]
     return table.read().select(*cols)
@@ -65,7 +52,7 @@ def stream_score_revisions(spark: SparkSession, folder: str, model_id: int = 1)
     """Label each complete incoming revision with a saved model as it arrives."""
     model = _model(spark, folder, model_id)
     run = run_dir(spark, "stream_score_revisions")
-    stream = _revision_feed(spark, folder, run)
+    stream = stream_table(spark, folder, "product_revisions")
     _await(jobs.start_score_revisions(stream, model, f"{run}/out", f"{run}/checkpoint", ONCE))
     return spark.read.parquet(f"{run}/out").select("rev_id", "code", "edited_at", "prediction", "distance")
 
@@ -74,7 +61,7 @@ def stream_label_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert label write-backs into a keyed label table, latest run per code winning."""
     run = run_dir(spark, "stream_label_upserts")
     table = VersionedTable(spark, f"{run}/labels")
-    stream = _feed(spark, folder, "label_updates", ["code", "run_id"], run).select(
+    stream = stream_table(spark, folder, "label_updates").select(
         "code", "run_id", "prediction", "scored_at"
     )
     _await(jobs.start_keyed_latest(stream, table, "code", ["run_id"], f"{run}/checkpoint", ONCE))
@@ -85,7 +72,7 @@ def stream_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running token counts of the ingredient texts of distinct revisions."""
     run = run_dir(spark, "stream_word_counts")
     table = VersionedTable(spark, f"{run}/counts")
-    _await(jobs.start_word_counts(_revision_feed(spark, folder, run), table, f"{run}/checkpoint", ONCE))
+    _await(jobs.start_word_counts(stream_table(spark, folder, "product_revisions"), table, f"{run}/checkpoint", ONCE))
     return table.read().select("word", "n")
 
 
@@ -95,7 +82,7 @@ def stream_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
     table = VersionedTable(spark, f"{run}/stats")
     _await(
         jobs.start_feature_stats(
-            _revision_feed(spark, folder, run), FEATURES, table, f"{run}/checkpoint", ONCE
+            stream_table(spark, folder, "product_revisions"), FEATURES, table, f"{run}/checkpoint", ONCE
         )
     )
     wide = table.read()
@@ -107,7 +94,7 @@ def stream_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_revision_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Revisions, edited products and editors per hour of edit time, late edits included."""
     run = run_dir(spark, "stream_hourly_revision_counts")
-    stream = _revision_feed(spark, folder, run)
+    stream = stream_table(spark, folder, "product_revisions")
     for query in jobs.start_hourly_counts(stream, f"{run}/counts", f"{run}/checkpoint", ONCE):
         _await(query)
     return jobs.hourly_counts(spark, f"{run}/counts")
@@ -118,6 +105,6 @@ def stream_watermarked_revision_counts(
 ) -> DataFrame:
     """Hourly revision counts emitted once per window, dropping edits behind the watermark."""
     run = run_dir(spark, "stream_watermarked_revision_counts")
-    stream = _revision_feed(spark, folder, run)
+    stream = stream_table(spark, folder, "product_revisions")
     _await(jobs.start_watermarked_counts(stream, f"{run}/out", f"{run}/checkpoint", ONCE, delay))
     return spark.read.parquet(f"{run}/out").select("window_start", "window_end", "revisions")

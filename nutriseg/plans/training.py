@@ -149,7 +149,7 @@ def product_store(spark: SparkSession, folder: str, job: str) -> VersionedTable:
 
     The folder's table is only read; the first upsert writes the first snapshot.
     """
-    return VersionedTable(spark, f"{run_dir(spark, job)}/food", base=table_path(folder, "food"))
+    return VersionedTable(spark, f"{run_dir(spark, job)}/food", base=table_path(spark, folder, "food"))
 
 
 @dataclass(frozen=True)

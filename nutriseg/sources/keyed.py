@@ -11,7 +11,6 @@ through its connector) can take the same merged DataFrame instead.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Sequence
 
@@ -20,43 +19,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.sqltext import ident
+from .tables import file_system, path_exists
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
 def _list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
-    """Names in a folder with a flag telling whether ``_SUCCESS`` is inside."""
-    if "://" not in path or path.startswith("file:"):
-        local = path[5:] if path.startswith("file:") else path
-        if not os.path.isdir(local):
-            return []
-        return [
-            (n, os.path.exists(os.path.join(local, n, "_SUCCESS"))) for n in os.listdir(local)
-        ]
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
+    """Names in a folder with a flag telling whether ``_SUCCESS`` is inside.
+
+    The folder is looked up where Spark writes it: a path without a scheme is
+    on the default file system, which on a cluster is seldom the local disk.
+    """
+    fs, root = file_system(spark, path)
     if not fs.exists(root):
         return []
-    out = []
-    for status in fs.listStatus(root):
-        p = status.getPath()
-        ok = fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
-        out.append((p.getName(), ok))
-    return out
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    return [(name, path_exists(spark, f"{path}/{name}/_SUCCESS")) for name in names]
 
 
 def _remove_dir(spark: SparkSession, path: str) -> None:
     """Delete a snapshot folder this library wrote."""
-    if "://" not in path or path.startswith("file:"):
-        import shutil
-
-        shutil.rmtree(path[5:] if path.startswith("file:") else path, ignore_errors=True)
-        return
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    fs, target = file_system(spark, path)
+    fs.delete(target, True)
 
 
 class VersionedTable:

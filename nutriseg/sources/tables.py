@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def table_path(folder: str, name: str) -> str:
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, target = file_system(spark, path)
+    return fs.exists(target)
+
+
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Path of table ``name`` in ``folder``: ``name.parquet`` if present, else ``name``."""
-    base = folder.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    base = f"{folder.rstrip('/')}/{name}"
+    return f"{base}.parquet" if path_exists(spark, f"{base}.parquet") else base
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Lazy scan of a Parquet table; filters and projections push into the scan."""
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(table_path(spark, folder, name))
 
 
 def scan_table(spark: SparkSession, ref: str, fmt: str = "parquet", **options: str) -> DataFrame:
@@ -37,16 +44,20 @@ def scan_table(spark: SparkSession, ref: str, fmt: str = "parquet", **options: s
     return reader.load(ref) if ref else reader.load()
 
 
-def stream_source_path(folder: str, name: str) -> str:
-    """A path the file stream source accepts for a table stored as one file.
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """A stream over the files of a table, the oldest file first, and over files that are added to it.
 
-    The streaming file source needs a directory or a glob; a single Parquet
-    file is addressed through a one-file glob.
+    The source takes folders and patterns only, so that a table of a single
+    file is named by a pattern that matches nothing else.
     """
-    path = table_path(folder, name)
-    if os.path.isfile(path):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    path = table_path(spark, folder, name)
+    schema = spark.read.parquet(path).schema
+    return read_feed(spark, f"{path[:-1]}[{path[-1]}]", schema, files_per_batch)
+
+
+def read_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+    """A streaming DataFrame over the Parquet files in ``path``."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 @dataclass(frozen=True)

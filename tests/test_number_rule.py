@@ -39,3 +39,10 @@ def test_number_rule_matches_python(spark, values):
             assert r.l == int(r.s.strip(WS)), r.s
         elif not INTEGER.fullmatch(r.s):
             assert r.l is None, r.s
+
+
+def test_other_line_ends_after_a_number_are_not_white_space(spark):
+    texts = ["1.5\u0085", "1.5\u2028", "7\u0085", "1.5\n", "1.5\r\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [(r.ok, r.v) for r in rows.select(is_number("s").alias("ok"), parse_float("s").alias("v")).collect()]
+    assert got == [(False, None)] * 3 + [(True, 1.5)] * 2

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from nutriseg.plans import label_jobs, revision_jobs
 from nutriseg.schema import FEATURES
 from nutriseg.sources.keyed import VersionedTable
+from nutriseg.sources.tables import read_feed
 from nutriseg.streaming import jobs
-from nutriseg.streaming.feed import deliver_as_files, read_feed
 
 ONCE = {"availableNow": True}
 
 
 def _split_feed(spark, folder, tmp, table, order, parts=4):
     df = spark.read.parquet(f"{folder}/{table}.parquet")
-    staged = deliver_as_files(df, str(tmp / f"{table}-all"), order, parts)
+    staged = str(tmp / f"{table}-all")
+    df.repartitionByRange(parts, *order).sortWithinPartitions(*order).write.parquet(staged)
     files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
     live = tmp / f"{table}-live"
     live.mkdir()
@@ -108,3 +109,26 @@ def test_feature_stats_survive_restart(spark, sf001, tmp_path):
         v = revs.where(~F.isnan(x) & (F.abs(x) != float("inf"))).agg(F.count(x).alias("n"), F.avg(x).alias("m")).collect()[0]
         assert got[f].n == v.n
         assert abs(got[f].mean - v.m) <= 1e-9 * max(1.0, abs(v.m))
+
+
+def test_watermark_drops_exactly_the_edits_behind_it(spark, tmp_path):
+    """A feed made up for the test, delivered one file after the other."""
+    live = tmp_path / "feed"
+    for k, hours in enumerate([[10, 10, 11], [14, 15, 8], [20, 14, 9]]):  # the windows of 8 and 9 have closed
+        rows = [(10 * k + i, f"2024-01-01 {h:02d}:30:00") for i, h in enumerate(hours)]
+        df = spark.createDataFrame(rows, "rev_id long, t string").select("rev_id", F.to_timestamp("t").alias("edited_at"))
+        df.coalesce(1).write.mode("append").parquet(str(live))
+        query = jobs.start_watermarked_counts(
+            read_feed(spark, str(live), df.schema), str(tmp_path / "out"), str(tmp_path / "cp"), ONCE, "2 hours"
+        )
+        query.awaitTermination()
+    counts = {r.window_start.hour: r.revisions for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert counts == {10: 2, 11: 1, 14: 2, 15: 1}
+
+
+def test_versions_are_found_on_any_path_spark_writes_to(spark, tmp_path):
+    for root in (str(tmp_path / "plain"), f"file://{tmp_path}/uri", f"file:{tmp_path}/short"):
+        table = VersionedTable(spark, root)
+        for version in (0, 1):
+            table.write(spark.range(version + 1), version)
+        assert table.versions() == [0, 1] and table.read().count() == 2
