@@ -84,3 +84,50 @@ def duplicate_label_rows(spark: SparkSession, folder: str) -> DataFrame:
     return per.where(F.col("copies") > 1).select(
         "run_id", "code", "copies", (~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflicting")
     )
+
+
+def scoring_run_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjusted Rand index of each two runs over the codes that both labelled.
+
+    It compares the groupings, whatever numbers the runs gave the clusters. Codes that
+    got the same labels from the same runs are counted together first, so pairs of runs are
+    formed per combination of labels and not per code.
+    """
+    rows = _labels(spark, folder)
+    labelled = rows.where(F.col("prediction").isNotNull())
+    histories = (
+        labelled.groupBy("code")
+        .agg(F.array_sort(F.collect_set(F.struct("run_id", "prediction"))).alias("labels"))
+        .groupBy("labels")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    later = "filter(labels, l -> l.run_id > a.run_id)"
+    cells = (
+        histories.selectExpr("n", "labels", "explode(labels) AS a")
+        .selectExpr("n", "a", f"explode({later}) AS b")
+        .groupBy(
+            F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b"),
+            F.col("a.prediction").alias("label_a"), F.col("b.prediction").alias("label_b"),
+        )
+        .agg(F.sum("n").cast("double").alias("n"))
+    )
+    # Per pair of runs there are at most as many cells as pairs of labels.
+    pair = ["run_a", "run_b"]
+    twos = "n * (n - 1) / 2"
+    sums = cells.groupBy(*pair).agg(F.sum("n").alias("n"), F.sum(F.expr(twos)).alias("both"))
+    for side in ("a", "b"):
+        groups = cells.groupBy(*pair, f"label_{side}").agg(F.sum("n").alias("n"))
+        sums = sums.join(groups.groupBy(*pair).agg(F.sum(F.expr(twos)).alias(f"in_{side}")), pair)
+    # One row per run: bounded by the number of scoring runs.
+    runs = rows.agg(F.array_sort(F.collect_set("run_id")).alias("runs"))
+    pairs = runs.selectExpr("runs", "explode(runs) AS run_a").selectExpr(
+        "run_a", "explode(filter(runs, r -> r > run_a)) AS run_b"
+    )
+    expected = f"in_a * in_b / ({twos})"
+    return pairs.join(sums, pair, "left").selectExpr(
+        "run_a",
+        "run_b",
+        "CAST(coalesce(n, 0) AS BIGINT) AS codes",
+        f"CASE WHEN n >= 2 THEN CASE WHEN (in_a + in_b) / 2 = {expected} THEN 1D "
+        f"ELSE (both - {expected}) / ((in_a + in_b) / 2 - {expected}) END END AS agreement",
+    )
