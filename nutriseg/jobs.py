@@ -38,7 +38,7 @@ _MODULES = (
 )
 
 _HELPERS = {"capped_rows", "ingested_export", "ingredient_lines", "product_store", "unique_revisions",
-            "complete_food", "cluster_table"}
+            "complete_food", "cluster_table", "stored_model"}
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -21,8 +21,8 @@ from ..functions.numbers import to_float
 from ..schema import Roles
 
 
-# Capped marts larger than this many rows are spread over several partitions.
-SPREAD_ABOVE = 100_000
+# Partitions of a capped mart, whatever its cap.
+CAPPED_PARTITIONS = 8
 
 
 def select_roles(df: DataFrame, roles: Roles) -> DataFrame:
@@ -173,11 +173,10 @@ def feature_mart(
     """
     order = list(order_by) if order_by is not None else training_order(roles.key)
     rows = limit_rows(complete_rows(df, roles), size, order)
-    if size is not None and size > SPREAD_ABOVE:
-        # A limit leaves its rows in one partition; spread a large cap by range
-        # on the same total order, so partitions and row order stay reproducible.
-        parts = max(1, size // SPREAD_ABOVE)
-        rows = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    if size is not None:
+        # A limit leaves its rows in one partition. They are dealt by key and sorted, so
+        # that partitions and row order, on which a seeded fit depends, stay the same.
+        rows = rows.repartition(CAPPED_PARTITIONS, roles.key).sortWithinPartitions(*order)
     rows = assemble_features(rows, roles.features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         scaler = fit_scaler(rows, roles.features)

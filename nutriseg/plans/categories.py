@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 
 from ..schema import FEATURES
 from ..session import run_dir
-from .inputs import complete_food
+from .inputs import finite_food
 
 MIN_ROWS = 10
 K = 3
-MAX_ITER = 10
+MAX_ITER = 20
 SEED = 21
 BUCKETS = 64
-# Categories x k x 15 doubles above this many centres are joined by shuffle instead.
-BROADCAST_CENTRES = 200_000
 
 
 def _nearest(values: str, centres: str):
@@ -66,16 +64,12 @@ def per_category_kmeans(
     d = len(FEATURES)
     out = run_dir(spark, "per_category_kmeans")  # also sets the checkpoint folder
     # An infinite value costs its own row only, not the spread of the whole category.
-    finite = " AND ".join(f"abs({f}) < CAST('Infinity' AS DOUBLE)" for f in FEATURES)
-    rows = complete_food(spark, folder).where(finite)
+    rows = finite_food(spark, folder)
     sizes = rows.groupBy("categories_en").agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.stddev_samp(F.col(f).cast("double")).alias(f"_sd{i}") for i, f in enumerate(FEATURES)],
     ).where(F.col("_n") >= min_rows)
-    n_categories = sizes.count()
-    small = n_categories * k <= BROADCAST_CENTRES
-    scale = F.broadcast(sizes) if small else sizes
-    scaled = rows.join(scale, "categories_en").select(
+    scaled = rows.join(sizes, "categories_en").select(
         "code",
         "categories_en",
         F.array(
@@ -102,17 +96,18 @@ def per_category_kmeans(
     ).checkpoint()
 
     def assign(current: DataFrame) -> DataFrame:
-        g = _gathered(current)
-        g = F.broadcast(g) if small else g
-        return scaled.join(g, "categories_en").withColumn("_best", _nearest("s", "centres"))
+        return scaled.join(_gathered(current), "categories_en").withColumn("_best", _nearest("s", "centres"))
 
     for _ in range(max_iter):
+        before = centres
         labelled = assign(centres)
         moved = labelled.groupBy("categories_en", F.col("_best.cluster").alias("cluster")).agg(
             F.array(*[F.avg(F.col("s")[i]) for i in range(d)]).alias("c")
         )
         kept = centres.join(moved.select("categories_en", "cluster"), ["categories_en", "cluster"], "left_anti")
         centres = moved.unionByName(kept).checkpoint()
+        if centres.exceptAll(before).isEmpty():
+            break
 
     centres.write.mode("errorifexists").parquet(f"{out}/centres")
     final = assign(spark.read.parquet(f"{out}/centres")).select(

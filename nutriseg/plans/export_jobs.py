@@ -25,7 +25,7 @@ from ..sources.keyed import VersionedTable, load_keyed_table
 from ..functions.sqltext import ident
 from ..sources.tables import food_export_layout, read_table, scan_table, table_path
 from .inputs import scored
-from .saved_models import _model
+from .saved_models import stored_model
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,9 +200,15 @@ def export_vs_food_diff(spark: SparkSession, folder: str, chunk: int = 40) -> Da
     )
 
 
-def score_export_with_saved_model(spark: SparkSession, folder: str, model_id: int = 1) -> DataFrame:
-    """Label an export's products with a saved model without loading them first."""
-    m = _model(spark, folder, model_id)
+def score_export_with_saved_model(
+    spark: SparkSession, folder: str, model_id: int = 1, saved_in: str | None = None
+) -> DataFrame:
+    """Label an export's products with a saved model without loading them first.
+
+    The model comes from ``saved_in``, the place a training job saved to, or from the
+    folder's model tables.
+    """
+    m = stored_model(spark, folder, model_id, saved_in)
     rows = complete_rows(ingested_export(spark, folder), FOOD_ROLES)
     sc, _ = scored(rows, m)
     return sc.select("code", "prediction", "distance")

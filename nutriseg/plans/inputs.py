@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.distance import ranked, with_nearest
 from ..functions.features import all_finite, as_double_sql, scaled
+from ..functions.sqltext import ident
 from ..operators.features import cast_features, drop_incomplete
 from ..schema import FOOD_ROLES, Roles
 from ..sources.models import SavedModel, load_models
@@ -27,6 +28,16 @@ def complete_food(
     return drop_incomplete(cast_features(df, roles.features), roles)
 
 
+def finite(df: DataFrame, roles: Roles = FOOD_ROLES) -> DataFrame:
+    """Rows of ``df`` without an infinite feature."""
+    return df.where(" AND ".join(f"abs({ident(f)}) < CAST('Infinity' AS DOUBLE)" for f in roles.features))
+
+
+def finite_food(spark: SparkSession, folder: str) -> DataFrame:
+    """Role columns of the complete product rows whose features are all finite."""
+    return finite(complete_food(spark, folder))
+
+
 def saved_models(spark: SparkSession, folder: str) -> dict[int, SavedModel]:
     return load_models(read_table(spark, folder, "scaler_stats"), read_table(spark, folder, "cluster_centres"))
 

@@ -18,7 +18,7 @@ from ..functions.features import all_finite
 from ..operators.clustering import lloyd, silhouette_rows
 from ..schema import FEATURES
 from ..session import materialize
-from ..sources.models import SavedModel, load_scaler
+from ..sources.models import SavedModel, load_scaler, read_saved_model
 from ..sources.tables import read_table
 from .inputs import complete_food, model_values, ranked_centres, saved_models, scored, with_scaled
 
@@ -32,6 +32,13 @@ def _model(spark: SparkSession, folder: str, model_id: int = MODEL) -> SavedMode
     return models[model_id]
 
 
+def stored_model(
+    spark: SparkSession, folder: str, model_id: int = MODEL, saved_in: str | None = None
+) -> SavedModel:
+    """A model saved by a training job under ``saved_in``, or one of the folder's model tables."""
+    return read_saved_model(spark, saved_in)[model_id] if saved_in else _model(spark, folder, model_id)
+
+
 def _all_models_long(
     rows: DataFrame, models: dict[int, SavedModel], keep: list[str], with_values: bool = False
 ) -> DataFrame:
@@ -63,6 +70,12 @@ def _all_models_long(
     )
 
 
+def _per_model(spark: SparkSession, models: dict[int, SavedModel], report: DataFrame) -> DataFrame:
+    """One row per saved model with its ``k`` and, where it scored rows, its report."""
+    listed = spark.createDataFrame([(m.model_id, m.k) for m in models.values()], "model_id bigint, k int")
+    return listed.join(report, "model_id", "left")
+
+
 def assign_all_models(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster and squared distance of every complete product under each saved model."""
     models = saved_models(spark, folder)
@@ -74,11 +87,15 @@ def kmeans_cost_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Within-cluster sum of squares, rows and empty clusters per saved model."""
     models = saved_models(spark, folder)
     long = _all_models_long(complete_food(spark, folder), models, [])
-    return long.groupBy("model_id", "k").agg(
+    report = long.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("distance").alias("cost"),
-        (F.col("k") - F.count_distinct("prediction")).cast("int").alias("empty_clusters"),
-    ).select("model_id", "k", "rows", "cost", "empty_clusters")
+        F.count_distinct("prediction").alias("used"),
+    )
+    return _per_model(spark, models, report).selectExpr(
+        "model_id", "k", "coalesce(rows, 0) AS rows", "coalesce(cost, 0) AS cost",
+        "CAST(k - coalesce(used, 0) AS INT) AS empty_clusters",
+    )
 
 
 def _silhouette_of_model(rows: DataFrame, m: SavedModel) -> tuple[DataFrame, DataFrame]:
@@ -103,6 +120,9 @@ def silhouette_saved_model(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("cluster").cast("int").alias("clusters"),
         F.avg("s").alias("silhouette"),
     )
+    result = _per_model(spark, models, result).selectExpr(
+        "model_id", "coalesce(rows, 0) AS rows", "coalesce(clusters, 0) AS clusters", "silhouette"
+    )
     result = materialize(spark, result, "silhouette_saved_model")
     long.unpersist()
     return result

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..schema import FEATURES
 from ..session import run_dir
-from ..sources.keyed import VersionedTable
+from ..sources.keyed import UpdateLog
 from ..sources.tables import stream_table
 from ..streaming import jobs
 from .saved_models import _model
@@ -41,9 +41,9 @@ def stream_dedup_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_revisions_to_food(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the latest edit per code (edit time, then id) in a keyed current-state table."""
     run = run_dir(spark, "stream_revisions_to_food")
-    table = VersionedTable(spark, f"{run}/current")
+    table = UpdateLog(spark, f"{run}/current", ["code"], ["edited_at", "rev_id"])
     stream = stream_table(spark, folder, "product_revisions")
-    _await(jobs.start_keyed_latest(stream, table, "code", ["edited_at", "rev_id"], f"{run}/checkpoint", ONCE))
+    _await(jobs.start_keyed_latest(stream, table, f"{run}/checkpoint", ONCE))
     cols = ["code", "rev_id", *[c for c in REVISION_COLUMNS if c not in ("code", "rev_id")]]
     return table.read().select(*cols)
 
@@ -60,33 +60,28 @@ def stream_score_revisions(spark: SparkSession, folder: str, model_id: int = 1)
 def stream_label_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert label write-backs into a keyed label table, latest run per code winning."""
     run = run_dir(spark, "stream_label_upserts")
-    table = VersionedTable(spark, f"{run}/labels")
+    table = UpdateLog(spark, f"{run}/labels", ["code"], ["run_id"])
     stream = stream_table(spark, folder, "label_updates").select(
         "code", "run_id", "prediction", "scored_at"
     )
-    _await(jobs.start_keyed_latest(stream, table, "code", ["run_id"], f"{run}/checkpoint", ONCE))
+    _await(jobs.start_keyed_latest(stream, table, f"{run}/checkpoint", ONCE))
     return table.read().select("code", "run_id", "prediction", "scored_at")
 
 
 def stream_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running token counts of the ingredient texts of distinct revisions."""
     run = run_dir(spark, "stream_word_counts")
-    table = VersionedTable(spark, f"{run}/counts")
-    _await(jobs.start_word_counts(stream_table(spark, folder, "product_revisions"), table, f"{run}/checkpoint", ONCE))
-    return table.read().select("word", "n")
+    stream = stream_table(spark, folder, "product_revisions")
+    _await(jobs.start_word_counts(stream, f"{run}/counts", f"{run}/checkpoint", ONCE))
+    return jobs.word_counts(spark, f"{run}/counts")
 
 
 def stream_feature_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Running count, mean and sample std of each feature's finite values."""
     run = run_dir(spark, "stream_feature_stats")
-    table = VersionedTable(spark, f"{run}/stats")
-    _await(
-        jobs.start_feature_stats(
-            stream_table(spark, folder, "product_revisions"), FEATURES, table, f"{run}/checkpoint", ONCE
-        )
-    )
-    wide = table.read()
-    return jobs.unpivot_feature_stats(wide, FEATURES).select(
+    stream = stream_table(spark, folder, "product_revisions")
+    _await(jobs.start_feature_stats(stream, FEATURES, f"{run}/stats", f"{run}/checkpoint", ONCE))
+    return jobs.feature_stats(spark, f"{run}/stats", FEATURES).select(
         F.col("pos").cast("int"), "feature", "n", "mean", "std"
     )
 

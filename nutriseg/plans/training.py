@@ -23,15 +23,24 @@ from ..operators.clustering import (
     silhouette_rows,
     value_columns,
 )
-from ..operators.features import Scaler, assemble_features, feature_mart, fit_scaler, preview, scale_features, training_order
+from ..operators.features import (
+    Scaler,
+    assemble_features,
+    complete_rows,
+    feature_mart,
+    fit_scaler,
+    preview,
+    scale_features,
+    training_order,
+)
 from ..schema import FEATURES, FOOD_ROLES, Roles
 from ..session import materialize, run_dir
 from ..sources.keyed import VersionedTable, upsert_predictions
-from ..operators.features import cast_features, drop_incomplete
-from ..sources.models import SavedModel, model_tables, save_model
+from ..sources.models import SavedModel, model_tables, read_saved_model, save_model
 from ..sources.tables import table_path
-from .inputs import complete_food, food, scored
-from .saved_models import _model
+from .export_jobs import ingested_export
+from .inputs import complete_food, finite, finite_food, food, scored
+from .saved_models import stored_model
 
 log = logging.getLogger(__name__)
 
@@ -65,16 +74,16 @@ def _label(df: DataFrame, fit: Fit) -> DataFrame:
 
 def kmeans_fit(
     spark: SparkSession, folder: str, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED,
-    size: int = SIZE,
+    size: int = SIZE, save_to: str | None = None,
 ) -> DataFrame:
     """Fit k-means on the capped, scaled training rows; return centres and sizes.
 
     The model (centres, feature order, scaler std) replaces any earlier one
-    saved under the run's folder.
+    under ``save_to``, by default a place of its own in the run's folder.
     """
     mart, scaler = _mart(spark, folder, size)
     fit = fit_kmeans(mart, "scaled_features", k=k, max_iter=max_iter, seed=seed)
-    _save(spark, f"{run_dir(spark, 'kmeans_fit')}/model", scaler, fit)
+    _save(spark, save_to or f"{run_dir(spark, 'kmeans_fit')}/model", scaler, fit)
     sizes = {
         int(r.prediction): int(r["count"])
         for r in _label(mart, fit).groupBy("prediction").count().collect()
@@ -110,16 +119,19 @@ def kmeans_fit_full_table(
 
 def kmeans_k_sweep(
     spark: SparkSession, folder: str, ks: range = range(2, 11), max_iter: int = MAX_ITER,
-    seed: int = SEED, size: int = SIZE,
+    seed: int = SEED, size: int | None = None,
 ) -> DataFrame:
     """Fit k-means for each k on the training rows; report cost and silhouette.
 
+    The training rows are all complete products with finite features, or the first
+    ``size`` of them in training order.
+
     One persisted mart serves every fit. The labellings of all k then sit in
     one long table, so the cost (within-cluster sum of squares of the exact
     nearest-centre labelling) and the squared-Euclidean silhouette of every k
     come from one shared set of passes.
     """
-    mart, _ = _mart(spark, folder, size)
+    mart, _ = feature_mart(finite_food(spark, folder), FOOD_ROLES, size=size, order_by=training_order("code"))
     d = len(FEATURES)
     vals = value_columns(mart, "scaled_features", d)
     fits = {k: fit_kmeans(mart, "scaled_features", k=k, max_iter=max_iter, seed=seed) for k in ks}
@@ -147,7 +159,7 @@ def kmeans_k_sweep(
 def product_store(spark: SparkSession, folder: str, job: str) -> VersionedTable:
     """A keyed product table for this run, starting from the folder's ``food`` table.
 
-    The folder's table is only read; the first upsert writes the first snapshot.
+    The folder's table is only read; labels are written beside it.
     """
     return VersionedTable(spark, f"{run_dir(spark, job)}/food", base=table_path(spark, folder, "food"))
 
@@ -192,7 +204,7 @@ def cluster_table(
     for r in preview(labelled.select(*roles.ids, "prediction"), [key]).collect():
         log.info("%s", r)
     _save(spark, save_to, scaler, fit)
-    stored = upsert_predictions(store, labelled.select(key, "prediction"), key, "prediction")
+    stored = upsert_predictions(store, labelled.select(key, "prediction"))
     labels = materialize(spark, labelled.select(*roles.ids, "prediction"), "cluster_table")
     labelled.unpersist()
     mart.unpersist()
@@ -201,19 +213,20 @@ def cluster_table(
 
 def train_food_clusters(
     spark: SparkSession, folder: str, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED,
-    size: int = SIZE,
+    size: int = SIZE, save_to: str | None = None,
 ) -> DataFrame:
     """The training run: mart, fit, label, silhouette, save, write labels back.
 
     Returns ``(code, product_name, prediction)`` for the mart rows, with the
-    label read back from the updated product table. The folder's product
-    table is first loaded into a keyed store under the run's folder; with an
-    existing store, call :func:`cluster_table` directly.
+    label read back from the updated product table. The model replaces any earlier
+    one under ``save_to`` (by default in the run's folder), from where the scoring jobs
+    take it. The folder's product table is only read: its labels are kept under the run's
+    folder. With an existing store, call :func:`cluster_table` directly.
     """
     store = product_store(spark, folder, "train_food_clusters")
-    run = store.root.rsplit("/", 1)[0]
+    save_to = save_to or f"{store.root.rsplit('/', 1)[0]}/model"
     result = cluster_table(
-        spark, complete_food(spark, folder), store, f"{run}/model",
+        spark, complete_food(spark, folder), store, save_to,
         size=size, k=k, max_iter=max_iter, seed=seed,
     )
     return result.labels.select("code", "product_name").join(
@@ -227,25 +240,50 @@ def score_into_store(
     """Label the complete rows of ``products`` with ``model`` and upsert the labels.
 
     Rows with an infinite scaled value get a null label (clearing any stored
-    one). Returns ``(code, prediction, distance)`` with the label read back
-    from the new snapshot of ``store``.
+    one). A label depends on its own row alone and ``products`` holds a code once, so
+    nothing is joined or shuffled. Returns ``(code, prediction, distance)`` as stored.
     """
-    rows = drop_incomplete(cast_features(products.select(*FOOD_ROLES.columns), FOOD_ROLES.features), FOOD_ROLES)
+    rows = complete_rows(products, FOOD_ROLES)
     sc, _ = scored(rows, model, keep_infinite=True)
     scores = materialize(spark, sc.select("code", "prediction", "distance"), job)
-    stored = upsert_predictions(store, scores.select("code", "prediction"), "code", "prediction")
-    return scores.select("code", "distance").join(stored.select("code", "prediction"), "code").select(
-        "code", "prediction", "distance"
-    )
+    store.set_labels(scores)
+    return scores
 
 
-def score_food_with_saved_model(spark: SparkSession, folder: str, model_id: int = 1) -> DataFrame:
+def score_food_with_saved_model(
+    spark: SparkSession, folder: str, model_id: int = 1, saved_in: str | None = None
+) -> DataFrame:
     """Label every complete product with a saved model and store the labels.
 
-    The folder's product table is first loaded into a keyed store under the
-    run's folder (the input folder stays read-only); with an existing store,
-    call :func:`score_into_store` directly.
+    The model comes from ``saved_in``, the place a training job saved to, or from the
+    folder's model tables. The folder's product table is only read: its labels are kept
+    under the run's folder. With an existing store, call :func:`score_into_store` directly.
     """
-    m = _model(spark, folder, model_id)
+    m = stored_model(spark, folder, model_id, saved_in)
     store = product_store(spark, folder, "score_food_with_saved_model")
     return score_into_store(spark, food(spark, folder), store, m, "score_food_with_saved_model")
+
+
+def retrain_and_score_export(
+    spark: SparkSession, folder: str, save_to: str | None = None, k: int = K, max_iter: int = MAX_ITER,
+    seed: int = SEED,
+) -> DataFrame:
+    """Train on all complete products, save the model, and label the export with what was saved.
+
+    Rows with an infinite feature are neither trained on nor scored. The model replaces
+    any earlier one under ``save_to`` (by default in the run's folder) and is read back
+    from there. Returns ``(code, prediction, distance, center)``, the centre in scaled space.
+    """
+    path = save_to or f"{run_dir(spark, 'retrain_and_score_export')}/model"
+    mart, scaler = feature_mart(finite_food(spark, folder), FOOD_ROLES, size=None)
+    fit = fit_kmeans(mart, "scaled_features", k=k, max_iter=max_iter, seed=seed)
+    labelled = _label(mart, fit)
+    sil = silhouette(labelled, value_columns(labelled, "scaled_features", len(FEATURES)), "prediction")
+    log.info("Silhouette score: %s", sil.score)
+    _save(spark, path, scaler, fit)
+    mart.unpersist()
+
+    model = read_saved_model(spark, path)[1]
+    rows, _ = scored(finite(complete_rows(ingested_export(spark, folder), FOOD_ROLES)), model)
+    centres = F.array(*[F.array(*[F.lit(x) for x in c]) for c in model.centres])
+    return rows.select("code", "prediction", "distance", centres[F.col("prediction")].alias("center"))

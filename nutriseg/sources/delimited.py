@@ -13,6 +13,7 @@ key in field 1, and every float field empty or a number (see
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column as SparkColumn
@@ -42,14 +43,14 @@ def line_pattern(layout: Sequence[Column], sep: str = SEP) -> str:
     characters; float fields must match the number rule (white space around
     the number allowed) or be empty.
     """
-    other = f"[^{sep}]*"
-    ws = r"[ \n\x0B\f\r]"
+    other = f"[^{re.escape(sep)}]*"
+    ws = r"[ \n\x0B\f\r]" if sep == "\t" else r"[ \t\n\x0B\f\r]"
     number = (
         rf"(?:{ws}*[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
         rf"|(?i:nan|inf|infinity)){ws}*)?"
     )
     parts = [number if c.type_name == "float" else other for c in layout]
-    return "^" + sep.join(parts) + r"\z"
+    return "^" + re.escape(sep).join(parts) + r"\z"
 
 
 def _sql_string(text: str) -> str:
@@ -70,7 +71,7 @@ def classify_lines(lines: DataFrame, layout: Sequence[Column], sep: str = SEP) -
     """
     width = len(layout)
     floats = _float_columns(layout)
-    split = lines.where(F.col("line_no") > 0).withColumn("fields", F.split(F.col("line"), sep, -1))
+    split = lines.where(F.col("line_no") > 0).withColumn("fields", F.split(F.col("line"), re.escape(sep), -1))
     values = ", ".join(f"try_element_at(fields, {c.position})" for c in floats)
     names = ", ".join(_sql_string(c.name) for c in floats)
     first_bad = (
@@ -154,27 +155,32 @@ def ingest_export(lines: DataFrame, layout: Sequence[Column], key: str = "code")
     return latest.select(*[c.name for c in layout])
 
 
-def header_line(layout: Sequence[Column], sep: str = SEP) -> str:
-    return sep.join(c.name for c in layout)
-
-
 FILE_POSITION = ("file", "block_start", "row_id")
 
 
-def read_export_files(spark: SparkSession, path: str, layout: Sequence[Column]) -> DataFrame:
+def read_export_files(
+    spark: SparkSession, path: str, layout: Sequence[Column], sep: str = SEP
+) -> DataFrame:
     """Read raw export files as ``(chunk_id, line_no, line)`` plus file position.
 
-    Each file is one chunk. Lines equal to the expected header get line
-    number 0, data lines 1. The text source gives no line numbers, but
+    Each file is one chunk. The header, a line in the file's first block that holds the
+    layout's column names in any order, gets line number 0, data lines 1. The text source gives no line numbers, but
     ``(file, block_start, row_id)`` orders lines exactly as in their file:
     a file split is read in order within one partition, and the
     monotonically increasing id grows along a partition.
     """
-    header = header_line(layout)
+    names = F.array(*[F.lit(c) for c in sorted(c.name for c in layout)])
+    # Comparing lengths first spares data lines the split.
+    width = sum(len(c.name) for c in layout) + len(sep) * (len(layout) - 1)
+    is_header = (
+        (F.input_file_block_start() == 0)
+        & (F.length("value") == width)
+        & (F.array_sort(F.split("value", re.escape(sep), -1)) == names)
+    )
     text = spark.read.text(path)
     return text.select(
         F.xxhash64(F.input_file_name()).alias("chunk_id"),
-        F.when(F.col("value") == header, F.lit(0)).otherwise(F.lit(1)).alias("line_no"),
+        F.when(is_header, F.lit(0)).otherwise(F.lit(1)).alias("line_no"),
         F.col("value").alias("line"),
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("block_start"),
@@ -192,7 +198,7 @@ def read_delimited(
     out (see :func:`rejected_lines` for the quarantine view). The file
     position columns ``file``, ``block_start`` and ``row_id`` come along.
     """
-    lines = read_export_files(spark, path, layout)
+    lines = read_export_files(spark, path, layout, sep)
     checked = classify_lines(lines, layout, sep).where(F.col("reason").isNull())
     rows = checked.selectExpr(*FILE_POSITION, *typed_columns(layout, checked=True))
     return rows.select(*[c.name for c in layout], *FILE_POSITION)

@@ -1,17 +1,18 @@
-"""Keyed tables on plain files: bulk load, upsert and versioned snapshots.
+"""Keyed tables on plain files: bulk loads as snapshots, updates as appended rows.
 
 Spark enforces no primary key, so the functions here keep one row per key
-themselves. Parquet files cannot be updated in place and Spark cannot safely
-overwrite a path it is reading, so every change writes a new snapshot folder
-``v=<version>`` beside the old ones; readers take the newest complete one.
-Rewriting a snapshot with the same version is idempotent, which is what a
-restarted stream needs. Table formats with ``MERGE INTO`` (or a keyed database
-through its connector) can take the same merged DataFrame instead.
+themselves. A bulk load writes a new snapshot folder ``v=<version>`` beside the
+old ones; readers take the newest complete one. Updates (labels, or the
+winners of a stream's micro-batches) are appended as narrow rows, and readers
+keep the latest row of each key, so nothing stored is ever rewritten and a batch that
+is delivered again changes nothing. Files are never deleted: how long to keep them
+is up to whoever owns the folder.
 """
 
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,25 +38,51 @@ def _list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(name, path_exists(spark, f"{path}/{name}/_SUCCESS")) for name in names]
 
 
-def _remove_dir(spark: SparkSession, path: str) -> None:
-    """Delete a snapshot folder this library wrote."""
-    fs, target = file_system(spark, path)
-    fs.delete(target, True)
+class UpdateLog:
+    """Rows appended to a folder, of which the latest of each key counts.
+
+    ``order`` names the columns whose greatest value is the latest; rows that tie
+    on all of them should be copies. With no ``key`` a single row counts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = list(key)
+        self.order = list(order)
+
+    def latest(self, df: DataFrame) -> DataFrame:
+        """The latest row of each key in ``df``."""
+        return latest_rows(df, self.key, [F.col(c) for c in self.order])
+
+    def append(self, df: DataFrame) -> None:
+        df.write.mode("append").parquet(self.path)
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        """The latest row of each key over everything appended."""
+        return self.latest(self.spark.read.parquet(self.path))
 
 
 class VersionedTable:
-    """A table stored as numbered, immutable snapshot folders under ``root``."""
+    """A table stored as numbered, immutable snapshots, with labels beside them.
+
+    ``base`` names an existing Parquet table that serves as the state before the
+    first snapshot; it is only ever read. Labels belong to the snapshot that they were
+    set on, so that a new load starts without any.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, keep: int | None = 2, base: str | None = None
+        self, spark: SparkSession, root: str, base: str | None = None, key: str = "code",
+        label: str = "prediction",
     ):
-        """``base`` names an existing Parquet table that serves as the state
-        before the first snapshot; it is only ever read."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.keep = keep
         self.base = base
-        self._written: list[int] = []
+        self.key = key
+        self.label = label
 
     def versions(self) -> list[int]:
         out = []
@@ -65,40 +92,35 @@ class VersionedTable:
                 out.append(int(m.group(1)))
         return sorted(out)
 
-    def latest_version(self, before: int | None = None) -> int | None:
-        vs = [v for v in self.versions() if before is None or v < before]
-        return vs[-1] if vs else None
+    def latest_version(self) -> int | None:
+        return max(self.versions(), default=None)
 
     def path(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
 
+    def labels(self, version: int | None) -> UpdateLog:
+        """Labels set on a snapshot (``None``: on the base table)."""
+        name = "base" if version is None else f"{version:012d}"
+        return UpdateLog(self.spark, f"{self.root}/labels-{name}", [self.key], ["set_at"])
+
     def read(self, version: int | None = None) -> DataFrame | None:
+        """A snapshot (the newest by default) with its latest labels in place."""
         v = self.latest_version() if version is None else version
-        if v is None:
-            return self.spark.read.parquet(self.base) if self.base is not None else None
-        return self.spark.read.parquet(self.path(v))
+        if v is None and self.base is None:
+            return None
+        rows = self.spark.read.parquet(self.base if v is None else self.path(v))
+        labels = self.labels(v)
+        return merge_by_key(rows, labels.read().drop("set_at"), self.key) if labels.exists() else rows
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
-        """Write snapshot ``version`` (replacing a partial one) and read it back.
-
-        Snapshots this object wrote earlier in the run, beyond the newest
-        ``keep``, are then removed; the one before the newest stays so a
-        replayed stream batch can rebuild from it. Snapshots from other runs
-        are never touched.
-        """
-        df.write.mode("overwrite").parquet(self.path(version))
-        if version not in self._written:
-            self._written.append(version)
-        self._prune()
+        """Write snapshot ``version`` and read it back."""
+        df.write.mode("errorifexists").parquet(self.path(version))
         return self.spark.read.parquet(self.path(version))
 
-    def _prune(self) -> None:
-        if self.keep is None or len(self._written) <= self.keep:
-            return
-        ordered = sorted(self._written)
-        for v in ordered[: -self.keep]:
-            _remove_dir(self.spark, self.path(v))
-            self._written.remove(v)
+    def set_labels(self, labels: DataFrame) -> None:
+        """Append ``(key, label)`` rows, one per key, to the newest snapshot's labels."""
+        log = self.labels(self.latest_version())
+        log.append(labels.select(self.key, self.label, F.lit(time.time_ns()).alias("set_at")))
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -112,21 +134,23 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def one_per_key(df: DataFrame, key: str, order_by: Sequence[Column]) -> DataFrame:
-    """Keep the row with the greatest ``order_by`` per non-null key.
+def latest_rows(df: DataFrame, key: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
+    """Keep the row with the greatest ``order_by`` per key.
 
     A grouped ``max`` over a struct led by the order columns: partial
     aggregation runs before the shuffle, so a hot key does not land whole in
     one task.
     """
-    cols = df.columns
-    ordered = df.where(F.col(key).isNotNull()).select(
-        "*", *[o.alias(f"_o{i}") for i, o in enumerate(order_by)]
-    )
+    ordered = df.select("*", *[o.alias(f"_o{i}") for i, o in enumerate(order_by)])
     keys = ", ".join(f"'_o{i}', _o{i}" for i in range(len(order_by)))
-    row = ", ".join(ident(c) for c in cols)
+    row = ", ".join(ident(c) for c in df.columns)
     best = F.expr(f"max(named_struct({keys}, '_row', struct({row})))").alias("_best")
-    return ordered.groupBy(key).agg(best).selectExpr("_best._row.*")
+    return ordered.groupBy(*key).agg(best).selectExpr("_best._row.*")
+
+
+def one_per_key(df: DataFrame, key: str, order_by: Sequence[Column]) -> DataFrame:
+    """Keep the row with the greatest ``order_by`` per non-null key."""
+    return latest_rows(df.where(F.col(key).isNotNull()), [key], order_by)
 
 
 def load_keyed_table(
@@ -149,14 +173,7 @@ def load_keyed_table(
     return table.write(rows, 0 if current is None else current + 1)
 
 
-# Update sets with at most this many keys are broadcast: the target table is
-# then joined map-side, and only its key column is shuffled to find inserts.
-BROADCAST_UPDATES = 2_000_000
-
-
-def merge_by_key(
-    target: DataFrame, updates: DataFrame, key: str, n_updates: int | None = None
-) -> DataFrame:
+def merge_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Upsert ``updates`` into ``target`` by ``key``.
 
     Columns present in ``updates`` take the update's value where the key
@@ -164,80 +181,58 @@ def merge_by_key(
     columns and unmatched target rows are unchanged. Keys only in
     ``updates`` are inserted with nulls elsewhere.
 
-    With a small update set (``n_updates`` at most ``BROADCAST_UPDATES``) the
-    updates are broadcast and the wide target rows never shuffle; otherwise
-    both sides are shuffled on the key once (a sort-merge full outer join).
+    The target is the streamed side of a left join, and only its key column is read
+    again to find the inserts. Spark broadcasts the updates where they are small,
+    and then no target row is shuffled.
     """
     upd_cols = [c for c in updates.columns if c != key]
     u = updates.select(
         F.col(key), *[F.col(c).alias(f"_u_{c}") for c in upd_cols], F.lit(True).alias("_matched")
     )
-
-    def pick(joined: DataFrame) -> DataFrame:
-        out = []
-        for f in target.schema.fields:
-            if f.name == key:
-                out.append(F.col(key))
-            elif f.name in upd_cols:
-                out.append(
-                    F.when(F.col("_matched"), F.col(f"_u_{f.name}").cast(f.dataType))
-                    .otherwise(F.col(f.name))
-                    .alias(f.name)
-                )
-            else:
-                out.append(F.col(f.name))
-        return joined.select(*out)
-
-    if n_updates is not None and n_updates <= BROADCAST_UPDATES:
-        kept = pick(target.join(F.broadcast(u), key, "left"))
-        new = u.join(target.select(key), key, "left_anti")
-        inserted = new.select(
-            *[
-                F.col(key)
-                if f.name == key
-                else (F.col(f"_u_{f.name}") if f.name in upd_cols else F.lit(None))
-                .cast(f.dataType)
-                .alias(f.name)
-                for f in target.schema.fields
-            ]
-        )
-        return kept.unionByName(inserted)
-    return pick(target.join(u, key, "full"))
-
-
-def update_stats(updates: DataFrame, key: str) -> tuple[int, int]:
-    """Number of distinct keys and the largest count of one key, in one job."""
-    row = updates.groupBy(key).count().agg(
-        F.count(F.lit(1)).alias("keys"), F.max("count").alias("most")
-    ).collect()[0]
-    return int(row["keys"]), int(row["most"] or 0)
-
-
-def assert_unique_keys(updates: DataFrame, key: str) -> int:
-    """Raise if a key occurs twice in ``updates``; return the number of keys."""
-    keys, most = update_stats(updates, key)
-    if most > 1:
+    kept, inserted = [], []
+    for f in target.schema.fields:
+        new = F.col(f"_u_{f.name}") if f.name in upd_cols else F.lit(None)
+        if f.name == key:
+            kept.append(F.col(key))
+            inserted.append(F.col(key))
+            continue
+        old = F.col(ident(f.name))
+        if f.name in upd_cols:
+            old = F.when(F.col("_matched"), new.cast(f.dataType)).otherwise(old)
+        kept.append(old.alias(f.name))
+        inserted.append(new.cast(f.dataType).alias(f.name))
+    unknown = u.join(target.select(key), key, "left_anti")
+    return target.join(u, key, "left").select(*kept).unionByName(unknown.select(*inserted))
+
+
+def assert_unique_keys(updates: DataFrame, key: str) -> None:
+    """Raise if a key occurs twice in ``updates``."""
+    most = updates.groupBy(key).count().agg(F.max("count")).collect()[0][0]
+    if (most or 0) > 1:
         raise ValueError(f"an update key occurs {most} times")
-    return keys
 
 
-def upsert_predictions(
-    table: VersionedTable, updates: DataFrame, key: str = "code", label: str = "prediction"
-) -> DataFrame:
-    """Set ``label`` by key in a keyed table and store a new snapshot.
+def upsert_predictions(table: VersionedTable, updates: DataFrame) -> DataFrame:
+    """Set labels by key in a keyed table; return the table as now stored.
 
     Other columns and unmatched rows stay as they were; unknown keys are
     inserted. Duplicate update keys are rejected. Applying the same updates
-    twice changes nothing further. Returns the stored table.
+    twice changes nothing further. Only the labels are written.
     """
-    updates = updates.select(key, label)
-    n = assert_unique_keys(updates, key)
-    current = table.latest_version()
-    target = table.read(current)
-    if target is None:
+    assert_unique_keys(updates, table.key)
+    if table.base is None and table.latest_version() is None:
         raise ValueError(f"no keyed table at {table.root}")
-    merged = merge_by_key(target, updates, key, n_updates=n)
-    return table.write(merged, 0 if current is None else current + 1)
+    table.set_labels(updates)
+    return table.read()
+
+
+def send_predictions(df: DataFrame, fmt: str, key: str = "code", label: str = "prediction", **options: str) -> None:
+    """Write labels back through a connector whose appends replace rows by key.
+
+    Keyed databases such as Cassandra work so: pass the connector's format and its
+    ``keyspace`` and ``table`` options.
+    """
+    project_predictions(df, key, label).write.format(fmt).options(**options).mode("append").save()
 
 
 def project_predictions(df: DataFrame, key: str = "code", label: str = "prediction") -> DataFrame:

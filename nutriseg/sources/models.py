@@ -106,16 +106,6 @@ def load_scaler(scaler_stats: DataFrame, model_id: int) -> SavedModel:
     )
 
 
-def load_model(scaler_stats: DataFrame, cluster_centres: DataFrame, model_id: int) -> SavedModel:
-    sub = load_models(
-        scaler_stats.where(F.col("model_id") == model_id),
-        cluster_centres.where(F.col("model_id") == model_id),
-    )
-    if model_id not in sub:
-        raise KeyError(f"no saved model {model_id}")
-    return sub[model_id]
-
-
 def model_tables(
     spark: SparkSession,
     model_id: int,
@@ -160,7 +150,7 @@ def save_model(
     from .keyed import VersionedTable
 
     spark = scaler.sparkSession
-    versions = VersionedTable(spark, path, keep=None)
+    versions = VersionedTable(spark, path)
     latest = max(_model_versions(spark, path), default=-1)
     target = versions.path(latest + 1)
     centres.coalesce(1).write.mode("errorifexists").parquet(f"{target}/cluster_centres")
@@ -186,7 +176,7 @@ def read_saved_model(spark: SparkSession, path: str) -> dict[int, SavedModel]:
     """Models of the newest complete version saved under ``path``."""
     from .keyed import VersionedTable
 
-    versions = VersionedTable(spark, path, keep=None)
+    versions = VersionedTable(spark, path)
     for v in sorted(_model_versions(spark, path), reverse=True):
         base = versions.path(v)
         try:

@@ -2,20 +2,23 @@
 
 Each ``start_*`` function takes a streaming DataFrame and output locations and
 returns the started query; callers pick the trigger. The final result does
-not depend on how the input is split into micro-batches or on restarts.
+not depend on how the input is split into micro-batches or on restarts. Jobs
+that keep a current state append each micro-batch's rows to an
+:class:`~nutriseg.sources.keyed.UpdateLog`, so a batch costs what it holds, whatever
+is stored already.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.distance import nearest
 from ..functions.features import all_finite, as_double_sql, scaled
 from ..functions.text import split_spaces
-from ..sources.keyed import VersionedTable
+from ..sources.keyed import UpdateLog
 from ..sources.models import SavedModel
 
 
@@ -41,60 +44,41 @@ def start_dedup_revisions(stream: DataFrame, out: str, checkpoint: str, trigger:
     )
 
 
-def _keep_greatest(old: DataFrame | None, batch: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """Merge a batch into a keyed table, keeping each key's greatest ``order`` row."""
-    cols = batch.columns
-    rows = batch if old is None else old.select(*cols).unionByName(batch)
-    best = F.max(
-        F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.struct(*cols).alias("_r"))
-    )
-    return rows.groupBy(key).agg(best.alias("_b")).select(*[F.col(f"_b._r.{c}").alias(c) for c in cols])
+def start_keyed_latest(stream: DataFrame, log: UpdateLog, checkpoint: str, trigger: dict):
+    """Keep the latest row per key of a stream.
 
+    The row with the greatest order columns of ``log`` wins, whichever batch it arrives
+    in; exact repeats change nothing.
+    """
 
-# A micro-batch with at most this many distinct keys is broadcast to split the
-# stored table into touched and untouched keys without shuffling the table.
-BROADCAST_KEYS = 1_000_000
+    def write(batch: DataFrame, _: int) -> None:
+        log.append(log.latest(batch))
+
+    return (
+        stream.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
 
 
-def _split_by_keys(old: DataFrame, keys: DataFrame, key: Sequence[str], n_keys: int):
-    """Rows of ``old`` whose key is / is not among ``keys``."""
-    side = F.broadcast(keys) if n_keys <= BROADCAST_KEYS else keys
-    return old.join(side, list(key), "left_semi"), old.join(side, list(key), "left_anti")
+def running_values(spark: SparkSession, path: str, key: Sequence[str]) -> UpdateLog:
+    """The log that :func:`start_running_values` fills: the newest batch's row of each key."""
+    return UpdateLog(spark, path, key, ["batch"])
 
 
-def keyed_latest_writer(table: VersionedTable, key: str, order: Sequence[str]):
-    """A ``foreachBatch`` function upserting a batch into ``table`` by ``key``.
+def start_running_values(totals: DataFrame, path: str, mode: str, checkpoint: str, trigger: dict):
+    """Append the running values of a streaming aggregate, each with its batch number.
 
-    The row with the greatest ``order`` wins, whichever batch it arrives in;
-    exact repeats change nothing. Snapshot ``batch_id`` is built from the
-    newest snapshot before it, so a replayed batch rewrites the same result.
-    Only the keys present in the batch are compared; the rest of the table is
-    copied through an anti join with the batch's keys.
+    Each emitted row carries its key's full value, so it replaces the earlier ones.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        order_cols = [F.col(c) for c in order]
-        best = _keep_greatest(None, batch, key, order_cols).persist()
-        n_keys = best.count()
-        before = table.latest_version(before=batch_id)
-        if before is None:
-            merged = best
-        else:
-            old = table.read(before)
-            touched, untouched = _split_by_keys(old, best.select(key), [key], n_keys)
-            merged = untouched.unionByName(_keep_greatest(touched, best, key, order_cols))
-        table.write(merged, batch_id)
-        best.unpersist()
-
-    return write
-
-
-def start_keyed_latest(
-    stream: DataFrame, table: VersionedTable, key: str, order: Sequence[str], checkpoint: str, trigger: dict
-):
-    """Keep the latest row per key of a stream in a keyed snapshot table."""
+        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+
     return (
-        stream.writeStream.foreachBatch(keyed_latest_writer(table, key, order))
+        totals.writeStream.outputMode(mode)
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
@@ -134,38 +118,7 @@ def start_score_revisions(stream: DataFrame, model: SavedModel, out: str, checkp
     )
 
 
-def replace_keys_writer(table: VersionedTable, key: Sequence[str]):
-    """A ``foreachBatch`` function replacing the batch's keys in ``table``.
-
-    For update-mode aggregates: each emitted row carries the key's full
-    running value, so it replaces the stored row.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        before = table.latest_version(before=batch_id)
-        if before is None:
-            merged = batch
-        else:
-            batch = batch.persist()
-            n_keys = batch.count()
-            _, untouched = _split_by_keys(table.read(before), batch.select(*key), key, n_keys)
-            merged = untouched.unionByName(batch)
-        table.write(merged, batch_id)
-        batch.unpersist()
-
-    return write
-
-
-def snapshot_writer(table: VersionedTable):
-    """A ``foreachBatch`` function storing a complete-mode result as snapshot ``batch_id``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
-
-    return write
-
-
-def start_word_counts(stream: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict):
+def start_word_counts(stream: DataFrame, path: str, checkpoint: str, trigger: dict):
     """Running token counts of ingredient texts of distinct revisions."""
     tokens = (
         dedup_revisions(stream)
@@ -173,13 +126,12 @@ def start_word_counts(stream: DataFrame, table: VersionedTable, checkpoint: str,
         .select(F.explode(split_spaces("ingredients_text")).alias("word"))
     )
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(replace_keys_writer(table, ["word"]))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    return start_running_values(counts, path, "update", checkpoint, trigger)
+
+
+def word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The counts kept by :func:`start_word_counts`."""
+    return running_values(spark, path, ["word"]).read().select("word", "n")
 
 
 def feature_stats_aggregate(stream: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -208,44 +160,13 @@ def unpivot_feature_stats(wide: DataFrame, features: Sequence[str]) -> DataFrame
     return wide.select(F.inline(cells))
 
 
-def start_feature_stats(
-    stream: DataFrame, features: Sequence[str], table: VersionedTable, checkpoint: str, trigger: dict
-):
-    wide = feature_stats_aggregate(stream, features)
-    return (
-        wide.writeStream.outputMode("complete")
-        .foreachBatch(snapshot_writer(table))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def add_counts_writer(table: VersionedTable, key: str, name: str):
-    """A ``foreachBatch`` function adding a batch's row counts per ``key`` to ``table``.
-
-    The batch holds items seen for the first time (the upstream
-    de-duplication keeps the seen items in the state store), so counts only
-    grow by addition. Untouched keys are copied through an anti join; a
-    replayed batch rebuilds the same snapshot from the one before it.
-    """
+def start_feature_stats(stream: DataFrame, features: Sequence[str], path: str, checkpoint: str, trigger: dict):
+    return start_running_values(feature_stats_aggregate(stream, features), path, "complete", checkpoint, trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        inc = batch.groupBy(key).agg(F.count(F.lit(1)).alias(name)).persist()
-        n_keys = inc.count()
-        before = table.latest_version(before=batch_id)
-        if before is None:
-            merged = inc
-        else:
-            touched, untouched = _split_by_keys(table.read(before), inc.select(key), [key], n_keys)
-            added = touched.join(inc.withColumnRenamed(name, "_inc"), key, "full").select(
-                key, (F.coalesce(F.col(name), F.lit(0)) + F.coalesce(F.col("_inc"), F.lit(0))).alias(name)
-            )
-            merged = untouched.unionByName(added)
-        table.write(merged, batch_id)
-        inc.unpersist()
 
-    return write
+def feature_stats(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:
+    """The statistics kept by :func:`start_feature_stats`, one row per feature."""
+    return unpivot_feature_stats(running_values(spark, path, []).read(), features)
 
 
 HOURLY_PARTS = {
@@ -260,38 +181,28 @@ def start_hourly_counts(stream: DataFrame, root: str, checkpoint_root: str, trig
 
     Distinct counts do not add up across batches, so each is kept by its own
     de-duplication (revision id; hour and code; hour and non-null editor)
-    whose seen items live in the checkpointed state store; each micro-batch
-    then only adds its new items to per-hour counters. Every revision counts,
-    however late. Returns the three started queries; read the result with
-    :func:`hourly_counts`.
+    whose seen items live in the checkpointed state store, followed by a running
+    count. Every revision counts, however late. Returns the three started queries;
+    read the result with :func:`hourly_counts`.
     """
     rows = stream.withColumn("window_start", F.window("edited_at", "1 hour").start)
     queries = []
     for name, (keys, required) in HOURLY_PARTS.items():
         src = rows if required is None else rows.where(F.col(required).isNotNull())
-        items = src.dropDuplicates(keys).select("window_start")
-        table = VersionedTable(stream.sparkSession, f"{root}/{name}")
+        counts = src.dropDuplicates(keys).groupBy("window_start").agg(F.count(F.lit(1)).alias(name))
         queries.append(
-            items.writeStream.foreachBatch(add_counts_writer(table, "window_start", name))
-            .option("checkpointLocation", f"{checkpoint_root}/{name}")
-            .trigger(**trigger)
-            .start()
+            start_running_values(counts, f"{root}/{name}", "update", f"{checkpoint_root}/{name}", trigger)
         )
     return queries
 
 
-def hourly_counts(spark, root: str) -> DataFrame:
+def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """The per-hour counts kept by :func:`start_hourly_counts`."""
-    parts = {name: VersionedTable(spark, f"{root}/{name}").read() for name in HOURLY_PARTS}
-    out = parts["revisions"]
-    for name in ("codes", "editors"):
-        if parts[name] is None:
-            out = out.withColumn(name, F.lit(0).cast("bigint"))
-        else:
-            out = out.join(parts[name], "window_start", "left").withColumn(
-                name, F.coalesce(F.col(name), F.lit(0)).cast("bigint")
-            )
-    return out.select("window_start", "revisions", "codes", "editors")
+    revisions, codes, editors = (
+        running_values(spark, f"{root}/{name}", ["window_start"]).read().drop("batch") for name in HOURLY_PARTS
+    )
+    out = revisions.join(codes, "window_start", "left").join(editors, "window_start", "left")
+    return out.select("window_start", "revisions", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("codes", "editors")])
 
 
 def watermarked_hourly_counts(stream: DataFrame, delay: str = "2 hours") -> DataFrame:

@@ -98,3 +98,17 @@ def test_score_into_store_updates_only_scored_codes(spark, sf001, tmp_path):
     assert set(stored) == set(before)
     for code, label in stored.items():
         assert label == (out[code] if code in out else before[code])
+
+
+def test_model_reports_list_models_without_rows(spark, sf0001, tmp_path):
+    from nutriseg.plans import saved_models
+
+    for name in ("scaler_stats", "cluster_centres"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    spark.read.parquet(f"{sf0001}/food.parquet").limit(0).write.parquet(str(tmp_path / "food.parquet"))
+    folder = str(tmp_path)
+    ids = {r.model_id for r in spark.read.parquet(f"{folder}/cluster_centres.parquet").collect()}
+    cost = saved_models.kmeans_cost_saved_model(spark, folder).collect()
+    assert {r.model_id for r in cost} == ids and all((r.rows, r.cost, r.empty_clusters) == (0, 0, r.k) for r in cost)
+    scores = saved_models.silhouette_saved_model(spark, folder).collect()
+    assert {r.model_id for r in scores} == ids and all((r.rows, r.clusters, r.silhouette) == (0, 0, None) for r in scores)

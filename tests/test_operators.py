@@ -174,6 +174,17 @@ def test_read_delimited_file(spark, tmp_path):
     assert [(r.code, r.name, r.v) for r in got] == [("001", '"open quote', 1.5)]
 
 
+@pytest.mark.parametrize("sep", ["\t", ",", "|", ";;"])
+def test_header_is_found_with_any_separator_and_order(spark, tmp_path, sep):
+    # Made-up export whose columns are all text, so that a header would pass for data.
+    layout = [Column(i + 1, n, "string") for i, n in enumerate(("code", "name", "v"))]
+    path = tmp_path / "export.txt"
+    for names in (["code", "name", "v"], ["code", "v", "name"]):
+        path.write_text("\n".join(sep.join(f) for f in [names, ["001", "a b", ""], ["v", "name", "codes"]]))
+        got = delimited.read_delimited(spark, str(path), layout, sep).collect()
+        assert sorted((r.code, r.name, r.v) for r in got) == [("001", "a b", None), ("v", "name", "codes")]
+
+
 def test_load_export_files_keeps_the_latest_line(spark, tmp_path):
     # Made-up export: code 001 appears three times; the last line in file order wins.
     lines = ["code\tname\tv"] + [f"{i % 7:03d}\tn{i}\t{i}" for i in range(2000)] + ["001\tlast\t9"]
@@ -191,9 +202,15 @@ def test_load_export_files_keeps_the_latest_line(spark, tmp_path):
     assert len(got) == 7
 
 
-@pytest.mark.parametrize("broadcast_limit", [2_000_000, 0])
-def test_keyed_load_and_upsert(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(keyed, "BROADCAST_UPDATES", broadcast_limit)
+@pytest.fixture(params=["10MB", "-1"])
+def join_limit(request, spark):
+    """Small sides broadcast, and no side broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_keyed_load_and_upsert(spark, tmp_path, join_limit):
     table = keyed.VersionedTable(spark, str(tmp_path / "t"))
     rows = spark.createDataFrame([("001", "old", 1), ("001", "new", 2), ("002", "b", 3), (None, "x", 4)],
                                  "code string, name string, seq int")
@@ -211,6 +228,8 @@ def test_keyed_load_and_upsert(spark, tmp_path, monkeypatch, broadcast_limit):
     dup = spark.createDataFrame([("001", 0), ("001", 1)], "code string, prediction int")
     with pytest.raises(ValueError):
         keyed.upsert_predictions(table, dup)
+    again = keyed.load_keyed_table(rows, table, "code", [F.col("seq")], schema=schema)
+    assert {r.prediction for r in again.collect()} == {r.prediction for r in table.read().collect()} == {None}
 
 
 def test_table_layout_positions(spark):
@@ -230,22 +249,15 @@ def test_empty_cluster_keeps_its_centre(spark):
     assert step.centres == ((0.5,), (100.0,)) and step.sizes == (2, 0)
 
 
-def test_snapshots_written_in_a_run_are_pruned(spark, tmp_path):
-    import os
-
-    table = keyed.VersionedTable(spark, str(tmp_path / "t"), keep=2)
-    df = spark.createDataFrame([("a", 1)], "code string, v int")
-    for v in range(5):
-        table.write(df, v)
-    assert table.versions() == [3, 4]
-    other = keyed.VersionedTable(spark, str(tmp_path / "t"), keep=1)
-    other.write(df, 5)
-    assert table.versions() == [3, 4, 5]
-    assert sorted(os.listdir(tmp_path / "t")) == ["v=000000000003", "v=000000000004", "v=000000000005"]
+def test_a_snapshot_stays_readable_after_later_loads(spark, tmp_path):
+    table = keyed.VersionedTable(spark, str(tmp_path / "t"))
+    first = table.write(spark.createDataFrame([("a", 1)], "code string, v int"), 0)
+    for v in range(1, 4):
+        table.write(spark.createDataFrame([("a", v + 1)], "code string, v int"), v)
+    assert first.collect()[0].v == 1 and table.read().collect()[0].v == 4
 
 
-def test_large_cap_is_spread_reproducibly(spark, monkeypatch):
-    monkeypatch.setattr(features, "SPREAD_ABOVE", 2)
+def test_capped_rows_are_spread_reproducibly(spark):
     rows = [(f"{i:03d}", "n", str(i % 5), str(i % 3), "c") for i in range(40)]
     df = spark.createDataFrame(rows, "code string, name string, `x-a` string, y string, category string")
     a, _ = features.feature_mart(df, ROLES, size=10)

@@ -53,7 +53,16 @@ def test_small_label_upsert_does_not_shuffle_the_table(spark, sf001):
 
     target = spark.read.parquet(f"{sf001}/food.parquet")
     updates = spark.createDataFrame([("0001", 1), ("x-new", 2)], "code string, prediction int")
-    p = plan(merge_by_key(target, updates, "code", n_updates=2))
+    p = plan(merge_by_key(target, updates, "code"))
     assert "BroadcastHashJoin" in p
     wide_shuffles = [line for line in p.splitlines() if line.startswith("Arguments: hashpartitioning") and "url" in line]
     assert not wide_shuffles
+
+
+def test_scoring_into_a_store_writes_labels_only(spark, sf001):
+    from nutriseg.plans import training
+
+    p = plan(training.score_food_with_saved_model(spark, sf001))
+    assert "Exchange" not in p and "Join" not in p
+    read = [line for line in p.splitlines() if line.startswith("ReadSchema")]
+    assert read == ["ReadSchema: struct<code:string,prediction:int,distance:double>"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nutriseg.plans import label_jobs, revision_jobs
 from nutriseg.schema import FEATURES
-from nutriseg.sources.keyed import VersionedTable
+from nutriseg.sources.keyed import UpdateLog, VersionedTable
 from nutriseg.sources.tables import read_feed
 from nutriseg.streaming import jobs
 
@@ -38,11 +38,11 @@ def _run_in_two_starts(spark, schema, staged, files, live, start):
 
 def test_revisions_to_food_survives_restart(spark, sf001, tmp_path):
     schema, staged, files, live = _split_feed(spark, sf001, tmp_path, "product_revisions", ["arrived_at", "rev_id"])
-    table = VersionedTable(spark, str(tmp_path / "current"))
+    table = UpdateLog(spark, str(tmp_path / "current"), ["code"], ["edited_at", "rev_id"])
     cp = str(tmp_path / "cp")
     _run_in_two_starts(
         spark, schema, staged, files, live,
-        lambda s: jobs.start_keyed_latest(s, table, "code", ["edited_at", "rev_id"], cp, ONCE),
+        lambda s: jobs.start_keyed_latest(s, table, cp, ONCE),
     )
     got = {r.code: r.rev_id for r in table.read().collect()}
     revs = spark.read.parquet(f"{sf001}/product_revisions.parquet")
@@ -63,11 +63,11 @@ def test_label_upserts_any_order(spark, sf001, tmp_path):
     # Deliver newest runs first so older labels arrive later and must lose.
     schema, staged, files, live = _split_feed(spark, sf001, tmp_path, "label_updates", ["scored_at"])
     files = list(reversed(files))
-    table = VersionedTable(spark, str(tmp_path / "labels"))
+    table = UpdateLog(spark, str(tmp_path / "labels"), ["code"], ["run_id"])
     cp = str(tmp_path / "cp")
     _run_in_two_starts(
         spark, schema, staged, files, live,
-        lambda s: jobs.start_keyed_latest(s.select("code", "run_id", "prediction", "scored_at"), table, "code", ["run_id"], cp, ONCE),
+        lambda s: jobs.start_keyed_latest(s.select("code", "run_id", "prediction", "scored_at"), table, cp, ONCE),
     )
     got = {r.code: (r.run_id, r.prediction) for r in table.read().collect()}
     want = {r.code: (r.run_id, r.prediction) for r in label_jobs.latest_label_per_code(spark, sf001).collect()}
@@ -76,7 +76,7 @@ def test_label_upserts_any_order(spark, sf001, tmp_path):
 
 def test_hourly_counts_and_word_counts_survive_restart(spark, sf001, tmp_path):
     schema, staged, files, live = _split_feed(spark, sf001, tmp_path, "product_revisions", ["arrived_at", "rev_id"])
-    words = VersionedTable(spark, str(tmp_path / "words"))
+    words = str(tmp_path / "words")
 
     def start_both(s):
         for q in jobs.start_hourly_counts(s, str(tmp_path / "counts"), str(tmp_path / "cp1"), ONCE):
@@ -92,17 +92,17 @@ def test_hourly_counts_and_word_counts_survive_restart(spark, sf001, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     tokens = revs.where(F.col("ingredients_text").isNotNull()).select(F.explode(F.split("ingredients_text", " ", -1)).alias("word"))
     want_words = {r.word: r["count"] for r in tokens.groupBy("word").count().collect()}
-    assert {r.word: r.n for r in words.read().collect()} == want_words
+    assert {r.word: r.n for r in jobs.word_counts(spark, words).collect()} == want_words
 
 
 def test_feature_stats_survive_restart(spark, sf001, tmp_path):
     schema, staged, files, live = _split_feed(spark, sf001, tmp_path, "product_revisions", ["arrived_at", "rev_id"])
-    table = VersionedTable(spark, str(tmp_path / "stats"))
+    stats = str(tmp_path / "stats")
     _run_in_two_starts(
         spark, schema, staged, files, live,
-        lambda s: jobs.start_feature_stats(s, FEATURES, table, str(tmp_path / "cp"), ONCE),
+        lambda s: jobs.start_feature_stats(s, FEATURES, stats, str(tmp_path / "cp"), ONCE),
     )
-    got = {r.feature: r for r in jobs.unpivot_feature_stats(table.read(), FEATURES).collect()}
+    got = {r.feature: r for r in jobs.feature_stats(spark, stats, FEATURES).collect()}
     revs = revision_jobs.unique_revisions(spark.read.parquet(f"{sf001}/product_revisions.parquet"))
     for f in FEATURES:
         x = F.col(f).cast("double")
@@ -132,3 +132,11 @@ def test_versions_are_found_on_any_path_spark_writes_to(spark, tmp_path):
         for version in (0, 1):
             table.write(spark.range(version + 1), version)
         assert table.versions() == [0, 1] and table.read().count() == 2
+
+
+def test_a_batch_written_again_changes_nothing(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, None)], "code string, at int, v string")
+    log = UpdateLog(spark, str(tmp_path / "log"), ["code"], ["at"])
+    for batch in (rows, rows, rows.where("at = 1")):  # the last one arrives late
+        log.append(log.latest(batch))
+    assert sorted(map(tuple, log.read().collect())) == [("a", 2, "y"), ("b", 1, None)]
