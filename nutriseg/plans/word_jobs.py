@@ -11,7 +11,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.frequent import frequent_items
 from ..operators.words import (
     count_extremes,
     filter_prefix,
@@ -65,11 +64,16 @@ def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.01) -
 
 
 def approx_top_words(
-    spark: SparkSession, folder: str, top: int = 100, error: float = 0.0005
+    spark: SparkSession, folder: str, top: int = 100, tracked: int = 10_000
 ) -> DataFrame:
-    """About the ``top`` most frequent tokens with counts within ``error * T``."""
-    capacity = int(1 / error)
-    return frequent_items(tokenize(ingredient_lines(spark, folder)), capacity, top)
+    """About the ``top`` most frequent tokens with estimated counts.
+
+    Each partition keeps a sketch of at most ``tracked`` tokens. Counts are right within
+    about ``3.5 / tracked`` of the number of all tokens.
+    """
+    tokens = tokenize(ingredient_lines(spark, folder))
+    sketch = tokens.agg(F.expr(f"approx_top_k(word, {int(top)}, {int(tracked)})").alias("words"))
+    return sketch.selectExpr("inline(words) AS (word, n)")
 
 
 def word_count_report(spark: SparkSession, folder: str, prefix: str = "a") -> DataFrame:
