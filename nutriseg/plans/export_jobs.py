@@ -7,6 +7,8 @@ scored with a saved model straight from the file.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,9 +123,9 @@ def export_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ingested_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows a load of the export leaves, one per code (not stored)."""
-    return ingest_export(_lines(spark, folder), _layout(spark, folder))
+def ingested_export(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows a load of the export leaves, one per code (not stored), with all or the given columns."""
+    return ingest_export(_lines(spark, folder), _layout(spark, folder), columns=columns)
 
 
 def ingest_food_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,6 +211,6 @@ def score_export_with_saved_model(
     folder's model tables.
     """
     m = stored_model(spark, folder, model_id, saved_in)
-    rows = complete_rows(ingested_export(spark, folder), FOOD_ROLES)
+    rows = complete_rows(ingested_export(spark, folder, FOOD_ROLES.columns), FOOD_ROLES)
     sc, _ = scored(rows, m)
     return sc.select("code", "prediction", "distance")

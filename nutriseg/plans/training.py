@@ -284,6 +284,7 @@ def retrain_and_score_export(
     mart.unpersist()
 
     model = read_saved_model(spark, path)[1]
-    rows, _ = scored(finite(complete_rows(ingested_export(spark, folder), FOOD_ROLES)), model)
+    export = complete_rows(ingested_export(spark, folder, FOOD_ROLES.columns), FOOD_ROLES)
+    rows, _ = scored(finite(export), model)
     centres = F.array(*[F.array(*[F.lit(x) for x in c]) for c in model.centres])
     return rows.select("code", "prediction", "distance", centres[F.col("prediction")].alias("center"))

@@ -111,11 +111,17 @@ def typed_columns(layout: Sequence[Column], checked: bool = False) -> list[str]:
     return [_typed_sql(c, checked) for c in layout]
 
 
-def accepted_rows(lines: DataFrame, layout: Sequence[Column], sep: str = SEP) -> DataFrame:
-    """Typed rows of the lines that pass the load rule, with their position."""
+def accepted_rows(
+    lines: DataFrame, layout: Sequence[Column], sep: str = SEP, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Typed rows of the lines that pass the load rule, with their position.
+
+    Whole lines are checked even where only some ``columns`` are typed.
+    """
     checked = classify_lines(lines, layout, sep)
+    wanted = [c for c in layout if columns is None or c.name in columns]
     return checked.where(F.col("reason").isNull()).selectExpr(
-        "chunk_id", "line_no", *typed_columns(layout, checked=True)
+        "chunk_id", "line_no", *typed_columns(wanted, checked=True)
     )
 
 
@@ -143,16 +149,20 @@ def revision_order(
     return [t.isNotNull(), F.coalesce(t, F.lit(0)), *pos]
 
 
-def ingest_export(lines: DataFrame, layout: Sequence[Column], key: str = "code") -> DataFrame:
+def ingest_export(
+    lines: DataFrame, layout: Sequence[Column], key: str = "code", columns: Sequence[str] | None = None
+) -> DataFrame:
     """The rows an export load leaves: accepted lines, one per key.
 
     For each key the line with the greatest integer ``last_modified_t`` wins,
     then the latest in export order (chunk, line). Columns are the layout's,
-    typed; the position columns are dropped.
+    typed, or the given ``columns`` alone, so that no others are typed and shuffled;
+    the position columns are dropped.
     """
-    rows = accepted_rows(lines, layout)
+    needed = None if columns is None else {*columns, key, "last_modified_t"}
+    rows = accepted_rows(lines, layout, columns=needed)
     latest = one_per_key(rows, key, revision_order())
-    return latest.select(*[c.name for c in layout])
+    return latest.select(*(columns or [c.name for c in layout]))
 
 
 FILE_POSITION = ("file", "block_start", "row_id")
