@@ -24,8 +24,15 @@ from nutriseg.llm.key_filter import key_filter, may_hold
 from nutriseg.session import materialize
 from nutriseg.sources.tables import read_table
 
-#: Positions looked at (1) and ignored (0).
-MASKS = ("11011011", "1110010011", "1010011011", "110100111")
+#: Positions looked at (1) and ignored (0). The first six leave out any one of 7 words and the
+#: others, with the first, any two of 10. An overlap of 7 words or more with 80 % the same words
+#: always has 7 with one replaced at most, or 10 with two, so one of the masks meets it.
+MASKS = (
+    "111111", "1011111", "1101111", "1110111", "1111011", "1111101",
+    "11110011", "11001111", "1111000011", "1100001111", "1100110011",
+)
+#: Masks for items of so many words only, which leave out any one of them.
+SHORT_MASKS = {5: ("1111", "10111", "11011", "11101"), 6: ("11111", "101111", "110111", "111011", "111101")}
 #: An overlap is a leak from this many words on, or the whole item if that is shorter,
 LEAST_WORDS = 13
 #: if at least this many in a hundred of them are the same.
@@ -33,8 +40,6 @@ LEAST_SHARE = 80
 #: Items shorter than this are not looked for.
 LEAST_ITEM = 5
 
-_SPANS = sorted({len(m) for m in MASKS})
-
 
 def _seeds(hashes: np.ndarray, first: np.ndarray, mask: str, salt: int) -> tuple[np.ndarray, np.ndarray]:
     """Position and hash of each run of words under a mask."""
@@ -58,20 +63,23 @@ def _term_hashes(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
     return ta.Prefix(texts, lower=True).spans(words.starts, words.ends), words.first
 
 
-def _all_masks(short: list[int]) -> list[str]:
-    """The masks, and one that looks at everything for each length of items too short for them."""
-    return [*MASKS, *("1" * n for n in short)]
+def _all_masks(short: list[int]) -> list[tuple[str, int | None]]:
+    """The masks, and those for each length of short items with that length."""
+    return [*((m, None) for m in MASKS), *((m, n) for n in short for m in SHORT_MASKS[n])]
 
 
-def _seed_rows(batches: Iterator[pa.RecordBatch], masks: list[str], wanted=None) -> Iterator[pa.RecordBatch]:
-    """Hash, owner (first column) and position of all seeds, or of those that may be wanted."""
+def _seed_rows(batches: Iterator[pa.RecordBatch], masks: list[tuple[str, int | None]], wanted=None) -> Iterator[pa.RecordBatch]:
+    """Hash, owner (first column) and position of all seeds of items, or of those of documents that may be wanted."""
     for batch in batches:
         for row, texts in ta.text_chunks(batch.column("text")):
             hashes, first = _term_hashes(texts)
             sizes = np.diff(first)
             text = np.repeat(np.arange(len(texts)), sizes)
-            for salt, mask in enumerate(masks):
+            for salt, (mask, length) in enumerate(masks):
                 at, seeds = _seeds(hashes, first, mask, salt)
+                if wanted is None and length:
+                    own = sizes[text[at]] == length
+                    at, seeds = at[own], seeds[own]
                 if wanted is not None:
                     hit = may_hold(wanted.value, seeds)
                     at, seeds = at[hit], seeds[hit]
@@ -99,17 +107,15 @@ def longest_overlap(same: np.ndarray, share: int = LEAST_SHARE) -> tuple[int, in
 
     It begins and ends at a match.
     """
+    if not same.any():
+        return 0, 0, 0
     gain = np.concatenate([[0], np.cumsum(np.where(same, 100 - share, -share))])
-    low = np.minimum.accumulate(gain)
-    # The first place from which the gain up to each end is not negative.
+    low = np.minimum.accumulate(np.where(np.append(same, False), gain, 100 * len(gain)))
+    # The first match from which the gain up to each end is not negative.
     start = np.searchsorted(-low, -gain, "left")
-    length = np.arange(len(gain)) - start
+    length = np.where(np.append(False, same), np.arange(len(gain)) - start, 0)
     stop = int(length.argmax())
     start = int(start[stop])
-    while stop > start and not same[stop - 1]:
-        stop -= 1
-    while start < stop and not same[start]:
-        start += 1
     return start, stop - start, int(same[start:stop].sum())
 
 
@@ -119,8 +125,13 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             item, doc = np.frombuffer(row["item_words"], np.uint64), np.frombuffer(row["doc_words"], np.uint64)
             skip = max(0, -row["shift"])
-            start, length, matches = longest_overlap(item[skip : skip + len(doc)] == doc)
-            if length >= min(LEAST_WORDS, len(item)):
+            same = item[skip : skip + len(doc)] == doc
+            start, length, matches = longest_overlap(same)
+            least = min(LEAST_WORDS, len(item))
+            if length < least and len(same) == len(item) and 100 * same.sum() >= LEAST_SHARE * len(item):
+                # The whole item is there, with its first or last word replaced.
+                start, length, matches = 0, len(item), int(same.sum())
+            if length >= least:
                 out.append((row["doc_id"], row["item_id"], max(0, row["shift"]) + start, skip + start, length, matches))
         names = ["doc_id", "item_id", "doc_word", "item_word", "n_words", "n_same"]
         if out:
@@ -147,7 +158,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = materialize(
         spark, benchmark.mapInArrow(_term_rows, "owner long, words binary").where(f"length(words) >= {8 * LEAST_ITEM}"), "item-words"
     )
-    lengths = items.select((F.length("words") / 8).cast("int").alias("n")).where(F.col("n") < _SPANS[-1]).distinct()
+    lengths = items.select((F.length("words") / 8).cast("int").alias("n")).where(F.col("n").isin(*SHORT_MASKS)).distinct()
     masks = _all_masks(sorted(r.n for r in lengths.collect()))
     seed_schema = "seed long, owner long, at long"
     item_seeds = materialize(

@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -95,6 +96,22 @@ def test_leaks_are_found_with_words_replaced(spark):
     assert (whole.doc_word, whole.item_word, whole.n_words, whole.n_same) == (50, 0, 40, 40)
 
 
+@pytest.mark.parametrize("size", range(5, 16))
+def test_short_items_are_found_with_any_fifth_of_their_words_replaced(spark, size):
+    rng = random.Random(size)
+    item = _prose(rng, size)
+    docs, leaks = [], set()
+    for replaced in [(), *combinations(range(size), 1), *combinations(range(size), 2)]:
+        passage = ["other" if k in replaced else w for k, w in enumerate(item)]
+        if 5 * len(replaced) <= size:
+            leaks.add(len(docs))
+        docs.append((len(docs), " ".join(_prose(rng, 9) + passage + _prose(rng, 9))))
+    found = decontamination.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    )
+    assert {r.doc_id for r in found.collect()} == leaks
+
+
 def test_longest_overlap_matches_all_runs():
     rng = np.random.default_rng(2)
     for _ in range(200):
@@ -102,7 +119,7 @@ def test_longest_overlap_matches_all_runs():
         runs = [b - a for a in range(len(same)) for b in range(a + 1, len(same) + 1) if same[a:b].mean() >= 0.8 and same[a] and same[b - 1]]
         start, length, matches = decontamination.longest_overlap(same)
         assert matches == same[start : start + length].sum()
-        assert length <= max(runs, default=0) and (not length or matches >= 0.8 * length)
+        assert length == max(runs, default=0) and (not length or matches >= 0.8 * length)
 
 
 @pytest.fixture(scope="module")
