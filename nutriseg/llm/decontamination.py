@@ -6,7 +6,10 @@ under a few fixed masks and joined on the hash, so a replaced word only hides
 the runs in which it stands at a position looked at. Around each hit the item is laid
 beside the document and compared word by word.
 
-Words are runs of letters and digits; case A-Z and ASCII punctuation do not count.
+Words are runs of letters and digits; case A-Z, punctuation and symbols do not count.
+Scripts written without spaces are compared character by character. A character of
+Chinese or Japanese counts as a word, and a letter of Thai, Khmer and the like as a
+quarter of one, or a single long name would pass for a passage.
 """
 
 from __future__ import annotations
@@ -59,8 +62,15 @@ _ORDER = ta.mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
 def _term_hashes(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
-    words = ta.find_words(texts, terms=True)
-    return ta.Prefix(texts, lower=True).spans(words.starts, words.ends), words.first
+    """Hash of each word and the texts' bounds. The lowest bit tells single letters of longer words."""
+    words, letters = ta.find_terms(texts)
+    hashes = ta.Prefix(texts, lower=True).spans(words.starts, words.ends)
+    return hashes & ~np.uint64(1) | letters.astype(np.uint64), words.first
+
+
+def _quarters(hashes: np.ndarray) -> np.ndarray:
+    """Length of each word in quarters of a word."""
+    return np.where(hashes & np.uint64(1), 1, 4)
 
 
 def _all_masks(short: list[int]) -> list[tuple[str, int | None]]:
@@ -90,7 +100,7 @@ def _seed_rows(batches: Iterator[pa.RecordBatch], masks: list[tuple[str, int | N
 
 
 def _term_rows(batches: Iterator[pa.RecordBatch], wanted=None) -> Iterator[pa.RecordBatch]:
-    """The word hashes of each text, packed; of those texts only that may be wanted."""
+    """The word hashes of each text, packed; of documents only those that may be wanted, of items those long enough."""
     for batch in batches:
         if wanted is not None:
             ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
@@ -99,7 +109,10 @@ def _term_rows(batches: Iterator[pa.RecordBatch], wanted=None) -> Iterator[pa.Re
             hashes, first = _term_hashes(texts)
             offsets = pa.py_buffer((first * 8).astype(np.int32))
             packed = pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets, pa.py_buffer(np.ascontiguousarray(hashes))])
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(texts)), packed], ["owner", "words"])
+            rows = pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(texts)), packed], ["owner", "words"])
+            if wanted is None:
+                rows = rows.filter(pa.array(ta.per_text(_quarters(hashes), first) >= 4 * LEAST_ITEM))
+            yield rows
 
 
 def longest_overlap(same: np.ndarray, share: int = LEAST_SHARE) -> tuple[int, int, int]:
@@ -127,11 +140,13 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             skip = max(0, -row["shift"])
             same = item[skip : skip + len(doc)] == doc
             start, length, matches = longest_overlap(same)
-            least = min(LEAST_WORDS, len(item))
-            if length < least and len(same) == len(item) and 100 * same.sum() >= LEAST_SHARE * len(item):
+            size = _quarters(item)
+            least = min(4 * LEAST_WORDS, size.sum())
+            long_enough = size[skip + start : skip + start + length].sum() >= least
+            if not long_enough and len(same) == len(item) and 100 * same.sum() >= LEAST_SHARE * len(item):
                 # The whole item is there, with its first or last word replaced.
-                start, length, matches = 0, len(item), int(same.sum())
-            if length >= least:
+                start, length, matches, long_enough = 0, len(item), int(same.sum()), True
+            if long_enough:
                 out.append((row["doc_id"], row["item_id"], max(0, row["shift"]) + start, skip + start, length, matches))
         names = ["doc_id", "item_id", "doc_word", "item_word", "n_words", "n_same"]
         if out:
@@ -155,9 +170,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs, benchmark = docs.select("doc_id", "text"), benchmark.select("item_id", "text").where("item_id is not null")
-    items = materialize(
-        spark, benchmark.mapInArrow(_term_rows, "owner long, words binary").where(f"length(words) >= {8 * LEAST_ITEM}"), "item-words"
-    )
+    items = materialize(spark, benchmark.mapInArrow(_term_rows, "owner long, words binary"), "item-words")
     lengths = items.select((F.length("words") / 8).cast("int").alias("n")).where(F.col("n").isin(*SHORT_MASKS)).distinct()
     masks = _all_masks(sorted(r.n for r in lengths.collect()))
     seed_schema = "seed long, owner long, at long"

@@ -11,6 +11,7 @@ larger: ``text_chunks`` cuts a batch between texts, never inside one.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -27,6 +28,17 @@ _NOT_IN_TERM = np.ones(256, bool)
 _NOT_IN_TERM[0x80:] = False
 _NOT_IN_TERM[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = False
 
+# Scripts written without spaces: characters that stand for a word or a syllable,
+_SYLLABLES = (
+    (0x3005, 0x3007), (0x3021, 0x3029), (0x3031, 0x312F), (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF),
+    (0xA000, 0xA48F), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x16FE0, 0x18DFF), (0x1AFF0, 0x1B2FF), (0x20000, 0x3FFFD),
+)
+# and letters of Thai, Lao, Tibetan, Burmese, Khmer, Tai, Balinese and Javanese.
+_LETTERS = (
+    (0x0E00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0xA980, 0xA9FF), (0xAA60, 0xAADF),
+)
+_BETWEEN, _WITHIN, _SYLLABLE, _LETTER = range(4)
+
 # Odd, and 3 mod 8, so that its powers do not repeat within any text.
 _BASE = 0x9E3779B97F4A7C1B
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -115,11 +127,54 @@ def is_space(texts: Texts) -> np.ndarray:
     return _SPACE[texts.data]
 
 
-def find_words(texts: Texts, *, terms: bool = False) -> Words:
-    """Spans of all words, in text order; with ``terms`` ASCII punctuation ends a word, too."""
-    inside = ~(_NOT_IN_TERM if terms else _SPACE)[texts.data]
+@lru_cache(maxsize=1)
+def _character_kinds() -> np.ndarray:
+    """What each character is to a term. Joiners and characters not yet assigned count as letters."""
+    table = np.full(0x110000, _BETWEEN, np.uint8)
+    categories = map(unicodedata.category, map(chr, range(len(table))))
+    table[[k for k, c in enumerate(categories) if c[0] in "LMN" or c in ("Cn", "Co")]] = _WITHIN
+    table[[0xAD, 0x200C, 0x200D]] = _WITHIN
+    for ranges, kind in ((_SYLLABLES, _SYLLABLE), (_LETTERS, _LETTER)):
+        for low, high in ranges:
+            span = table[low : high + 1]
+            span[span == _WITHIN] = kind
+    return table
+
+
+def find_terms(texts: Texts) -> tuple[Words, np.ndarray]:
+    """Spans of all runs of letters and digits, and which of them are one letter of a longer word.
+
+    In scripts written without spaces each character is a term of its own. Where
+    such a script writes single sounds, as Thai does, a term is one letter of a word.
+    """
+    n = len(texts.data)
+    kinds = np.append(~_NOT_IN_TERM[texts.data], [False] * 3).astype(np.uint8)
+    leads = np.flatnonzero(texts.data >= 0xC0)
+    if not len(leads):
+        words = _spans(texts, kinds[:n] > 0, texts.bounds)
+        return words, np.zeros(len(words.starts), bool)
+    data = np.append(texts.data, [0x80] * 3).astype(np.uint32)
+    width = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    codes = data[leads] & (0x7F >> width).astype(np.uint32)
+    for k in range(1, 4):
+        codes = np.where(width > k, codes << 6 | data[leads + k] & 0x3F, codes)
+    kind = _character_kinds()[np.minimum(codes, 0x10FFFF)]
+    for k in range(4):
+        kinds[leads[width > k] + k] = kind[width > k]
+    alone = kind >= _SYLLABLE
+    words = _spans(texts, kinds[:n] > 0, np.concatenate([texts.bounds, leads[alone], leads[alone] + width[alone]]))
+    return words, kinds[words.starts] == _LETTER
+
+
+def find_words(texts: Texts) -> Words:
+    """Spans of all words, in text order."""
+    return _spans(texts, ~_SPACE[texts.data], texts.bounds)
+
+
+def _spans(texts: Texts, inside: np.ndarray, edges: np.ndarray) -> Words:
+    """Runs of bytes that are ``inside``, cut at the ``edges``."""
     n = len(inside)
-    edges = texts.bounds[(texts.bounds > 0) & (texts.bounds < n)]
+    edges = edges[(edges > 0) & (edges < n)]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     begins[edges] = inside[edges]

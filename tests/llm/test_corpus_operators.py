@@ -112,6 +112,16 @@ def test_short_items_are_found_with_any_fifth_of_their_words_replaced(spark, siz
     assert {r.doc_id for r in found.collect()} == leaks
 
 
+def test_items_in_scripts_without_spaces_are_found(spark):
+    items = ["中国的首都是哪一座城市？", "日本で一番高い山は何ですか。", "เมืองหลวงของประเทศไทยคือกรุงเทพมหานคร", "«Où» est – la… gare du Nord ?"]
+    docs = [f"abc，{items[0]}答案", items[1].replace("高", "低"), f"ก {items[2]} ข", "où est la gare du nord", "กรุงเทพมหานคร", "中国的城市", None]
+    found = decontamination.find_leaks(
+        spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k in range(4)}
+
+
 def test_longest_overlap_matches_all_runs():
     rng = np.random.default_rng(2)
     for _ in range(200):
