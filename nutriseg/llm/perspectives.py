@@ -18,6 +18,35 @@ from nutriseg.sources.tables import read_table
 SAMPLE_TURNS = 64
 
 
+def _whole_dialogues(rows: DataFrame, narrator: str, sample_turns: int) -> DataFrame:
+    """All speakers and the opening instructions of dialogues of several samples, for each of their stretches."""
+    numbered = F.col("turn") >= 0
+    dialogues = (
+        rows.groupBy("dialogue")
+        .agg(
+            F.array_sort(F.collect_set(F.when(F.col("role") != narrator, F.col("role")))).alias("speakers"),
+            F.min(F.when(numbered & ~F.col("role").eqNullSafe(narrator), F.col("turn"))).alias("spoken"),
+            F.min(F.when(numbered, F.col("stretch"))).alias("first"),
+            F.min("stretch").alias("low"), F.max("stretch").alias("high"), F.count("*").alias("n"),
+        )
+        .where((F.col("low") < F.col("high")) | (F.col("n") > sample_turns))
+    )
+    opening = (
+        rows.where(numbered & (F.col("role") == narrator))
+        .groupBy("dialogue", "stretch", "turn", "role")
+        .agg(F.min("text").alias("text"))
+        .join(dialogues.select("dialogue", "spoken", "first"), "dialogue")
+        .where((F.col("stretch") == F.col("first")) & (F.col("turn") <= F.coalesce("spoken", "turn")))
+        .groupBy("dialogue")
+        .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("opening"))
+    )
+    return (
+        rows.select("dialogue", "stretch").distinct()
+        .join(dialogues.select("dialogue", "speakers"), "dialogue")
+        .join(opening, "dialogue", "left")
+    )
+
+
 def render_perspectives(turns: DataFrame, narrator: str = "system", sample_turns: int = SAMPLE_TURNS) -> DataFrame:
     """Render every dialogue from the side of each of its speakers.
 
@@ -33,33 +62,43 @@ def render_perspectives(turns: DataFrame, narrator: str = "system", sample_turns
     a marker itself, a space is put into it.
 
     A long dialogue is cut into stretches of turn numbers, 0 to 63, 64 to 127 and
-    so on, each a sample of its own. Returns one row for each sample and
-    speaker in it: ``conv_id``, ``stretch``, ``piece`` (above 0 only where turns
+    so on, each a sample of its own. Every speaker of the dialogue has a side in
+    each of them, and the narrator's opening instructions, those in the first
+    stretch that no one speaks before, come first in each (of several with one
+    number, the first by text). Returns one row for each sample and speaker: ``conv_id``, ``stretch``, ``piece`` (above 0 only where turns
     share numbers, so that a stretch has more turns than fit), ``speaker``,
     ``n_turns``, ``text`` and ``trained``, the character spans ``start`` to
     ``stop`` of the assistant's words with their end marker.
 
     Turns are ordered by number, then speaker and text; turns without a number
     come first. A repeated row counts once and a null text is empty. A sample
-    never holds more than ``sample_turns`` turns, however many rows a dialogue has.
+    never holds more than ``sample_turns`` turns besides the opening instructions,
+    however many rows a dialogue has.
     """
     rows = turns.select(
         "conv_id",
+        # Never null, so that rows without an id can be joined, too.
+        F.coalesce(F.concat(F.lit("="), F.col("conv_id").cast("string")), F.lit("")).alias("dialogue"),
         F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"),
         "role",
         F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<| im_")).alias("text"),
     ).withColumn("stretch", F.floor(F.col("turn") / sample_turns))
-    in_order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")
+    in_order = Window.partitionBy("dialogue", "stretch").orderBy("turn", "role", "text")
     said = F.struct("turn", "role", "text")
     samples = (
         rows.withColumn("again", F.lag(said).over(in_order).eqNullSafe(said))
         .where(~F.col("again"))
         .withColumn("piece", F.floor((F.row_number().over(in_order) - 1) / sample_turns))
-        .groupBy("conv_id", "stretch", "piece")
+        .groupBy("dialogue", "conv_id", "stretch", "piece")
         .agg(F.array_sort(F.collect_list(said)).alias("turns"))
     )
     speakers = F.array_distinct(F.filter(F.transform("turns", lambda t: t["role"]), lambda r: r.isNotNull() & (r != narrator)))
-    sides = samples.withColumn("speaker", F.explode(speakers))
+    # Joined by dialogue and stretch, as the samples lie, so that no text is moved again.
+    sides = (
+        samples.join(_whole_dialogues(rows, narrator, sample_turns), ["dialogue", "stretch"], "left")
+        .withColumn("speaker", F.explode(F.coalesce("speakers", speakers)))
+        .withColumn("turns", F.coalesce(F.concat(F.array_except("opening", "turns"), "turns"), "turns"))
+    )
 
     def head(t):
         return (

@@ -213,8 +213,10 @@ def test_each_speaker_is_the_assistant_once(spark):
         (1, 3, None, None), (1, None, "ann", "first"), (2, 0, "system", "alone"), (3, 70, "ann", "late"), (3, 1, "ann", "early"),
     ]
     got = perspectives.render_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
-    assert sorted((r.conv_id, r.stretch, r.speaker) for r in got) == [(1, -1, "ann"), (1, 0, "ann"), (1, 0, "bob"), (3, 0, "ann"), (3, 1, "ann")]
-    bob = next(r for r in got if r.speaker == "bob")
+    assert sorted((r.conv_id, r.stretch, r.speaker) for r in got) == [
+        (1, -1, "ann"), (1, -1, "bob"), (1, 0, "ann"), (1, 0, "bob"), (3, 0, "ann"), (3, 1, "ann"),
+    ]
+    bob = next(r for r in got if r.speaker == "bob" and r.stretch == 0)
     assert bob.text == (
         "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nHi<|im_end|>\n"
         "<|im_start|>assistant\nYes <| im_end|>?<|im_end|>\n<|im_start|>user\n<|im_end|>\n"
@@ -222,6 +224,17 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert [bob.text[s.start : s.stop] for s in bob.trained] == ["Yes <| im_end|>?<|im_end|>"]
 
 
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_every_stretch_has_all_speakers_and_the_opening_instructions(spark, conv_id):
+    turns = [(0, "system", "Be kind."), (1, "system", "Be brief."), (2, "cat", "once"), *((k, "ann" if k % 2 else "bob", f"{k}") for k in range(3, 150))]
+    df = spark.createDataFrame([(conv_id, *t) for t in turns], "conv_id long, turn int, role string, text string")
+    got = {(r.stretch, r.speaker): r for r in perspectives.render_perspectives(df).collect()}
+    assert set(got) == {(k, s) for k in range(3) for s in ("ann", "bob", "cat")}
+    opening = "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>"
+    assert all(r.text.startswith(opening) and r.text.count("system") == 2 for r in got.values())
+    assert [got[k, "cat"].n_turns for k in range(3)] == [64, 66, 24] and not got[2, "cat"].trained
+
+
 def test_samples_stay_small_when_turns_share_a_number(spark):
     turns = spark.range(1000).select(F.lit(1).alias("conv_id"), F.lit(0).alias("turn"), F.lit("ann").alias("role"), F.col("id").cast("string").alias("text"))
     got = perspectives.render_perspectives(turns).collect()
