@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,13 +31,15 @@ _INLINE = frozenset(
     " strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr input link meta param source track".split())
-_FURNITURE = frozenset("nav header footer aside form head button dialog menu".split())
-# Words in a class, id or role that mark furniture.
+_FURNITURE = frozenset("nav header footer aside head button dialog menu".split())
+# Words in a class, id or role that mark furniture, as a form does, unless most of the page's text stands there.
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie"
     " cookies disqus footer header login menu nav navbar navigation newsletter notice pagination popup promo promoted"
     " related reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Readers' comments can be longer than the article, so these count up to a larger share of the text.
+_COMMENT_NAMES = frozenset("comment comments disqus reply respond".split())
 # An open element of the key ends when one of the values starts.
 _ENDED_BY = {
     "p": frozenset(
@@ -53,7 +55,7 @@ _ENDED_BY = {
 }
 
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])[^>]*/>|<({_UNSEEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[a-z/!?][^>]*+>""",
     re.IGNORECASE | re.DOTALL,
 )
@@ -61,7 +63,31 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 _MARKS = re.compile(r"""[.,;:!?…。，！？]""")
 
 
-def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
+def _without_furniture(blocks: list[tuple[tuple[str, ...], str, tuple]]) -> list[tuple[tuple[str, ...], str]]:
+    """Leave out blocks in elements whose names mark furniture.
+
+    A wrapper such as ``with-sidebar`` holds most of the page's text, and so do all
+    elements together that a page builder calls ``widget``. There the word means nothing.
+    """
+
+    def most(words: frozenset[str]) -> float:
+        return (0.5 if _COMMENT_NAMES.isdisjoint(words) else 0.75) * sum(len(text) for _, text, _ in blocks)
+
+    held: Counter = Counter()
+    for _, text, marks in blocks:
+        for mark in marks:
+            held[mark] += len(text)
+    limits = {words: most(words) for words in {words for _, words in held}}
+    wrappers = {mark for mark, size in held.items() if size > limits[mark[1]]}
+    by_word: Counter = Counter()
+    for _, text, marks in blocks:
+        for word in {word for mark in marks if mark not in wrappers for word in mark[1]}:
+            by_word[word] += len(text)
+    common = {word for word, size in by_word.items() if size > most(frozenset([word]))}
+    return [(path, text) for path, text, marks in blocks if all(mark in wrappers or mark[1] <= common for mark in marks)]
+
+
+def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """Tag path and text of each block of a page, in page order, without furniture.
 
     A step of the path is a tag and its class, id and role, so that two columns
@@ -71,14 +97,16 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """
     path: list[str] = []
     steps: list[str] = []
-    hidden: list[bool] = [False]
+    # Place and furniture words of the open elements that have such words; None within furniture.
+    marks: list[tuple[tuple[int, frozenset[str]], ...] | None] = [()]
     pieces: list[str] = []
+    blocks = []
 
-    def block() -> Iterator[tuple[tuple[str, ...], str]]:
+    def end_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
-        if text and not hidden[-1]:
-            yield tuple(steps), text
+        if text and marks[-1] is not None:
+            blocks.append((tuple(steps), text, marks[-1]))
 
     at = 0
     for tag in _MARKUP.finditer(page):
@@ -90,20 +118,25 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if name in ("br", "hr") or name in _VOID:
             pieces.append(" ")
             continue
-        yield from block()
+        end_block()
         if tag[2]:
             if name in path:
                 depth = len(path) - 1 - path[::-1].index(name)
-                del path[depth:], steps[depth:], hidden[depth + 1 :]
+                del path[depth:], steps[depth:], marks[depth + 1 :]
             continue
         while path and name in _ENDED_BY.get(path[-1], ()):
-            del path[-1], steps[-1], hidden[-1]
+            del path[-1], steps[-1], marks[-1]
         named = {w for m in _NAMES.findall(tag[4]) for w in re.split(r"[^a-z]+", m.lower())} if tag[4] else set()
         path.append(name)
         steps.append(" ".join([name, *sorted(named)]))
-        hidden.append(hidden[-1] or name in _FURNITURE or (name not in ("html", "body") and not _FURNITURE_NAMES.isdisjoint(named)))
+        words = frozenset() if name in ("html", "body") else _FURNITURE_NAMES & named | ({name} & {"form"})
+        if marks[-1] is None or name in _FURNITURE:
+            marks.append(None)
+        else:
+            marks.append((*marks[-1], (at, words)) if words else marks[-1])
     pieces.append(page[at:])
-    yield from block()
+    end_block()
+    return _without_furniture(blocks)
 
 
 def _nearness(a: tuple[str, ...], b: tuple[str, ...]) -> float:
@@ -118,7 +151,7 @@ def _nearness(a: tuple[str, ...], b: tuple[str, ...]) -> float:
 
 def main_text(page: str | None) -> str:
     """Main text of a page, its blocks joined by one space; empty if the page is null or has none."""
-    blocks = list(text_blocks(page or ""))
+    blocks = text_blocks(page or "")
     totals: dict[tuple[str, ...], list[int]] = {}
     for path, text in blocks:
         total = totals.setdefault(path, [0, 0, 0])

@@ -255,6 +255,18 @@ def test_main_text_leaves_furniture_out():
     )
 
 
+@pytest.mark.parametrize("wrapper", ['div class="layout with-sidebar"', 'div id="site" class="has-header"', 'form id="page"', 'div class="comments-open"'])
+def test_main_text_is_found_within_wrappers_named_like_furniture(wrapper):
+    page = PAGE.replace('div class="wrap"', wrapper).replace("</div>\n</div><form>", f"</div>\n</{wrapper.split()[0]}><form>")
+    assert main_text(page) == main_text(PAGE)
+
+
+def test_main_text_in_many_widgets_and_after_closed_drawings():
+    texts = [f"Part {k} of the article, which goes on, and on, and ends." for k in range(4)]
+    page = "".join(f'<svg class="i"/><div class="elementor-widget-container e{"abcd"[k]}"><p>{t}</p></div>' for k, t in enumerate(texts))
+    assert main_text(f'{page}<math/><div class="sidebar"><p>Some, other, text.</p></div>') == " ".join(texts)
+
+
 def test_main_text_of_odd_pages(spark):
     pages = [None, "", "plain text", "<p>a<p>b", "<div", "a < b", "<p class='x>broken", "</p></div>x", "<nav>only a menu</nav>", "<p>" * 3000 + "deep"]
     df = spark.createDataFrame([(k, p, "x") for k, p in enumerate(pages)], "page_id long, html string, text string")
