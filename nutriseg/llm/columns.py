@@ -12,6 +12,14 @@ from pyspark.sql import types as T
 from nutriseg.llm.text_arrays import Texts, text_chunks
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or if ``df`` has such a column, the name with as many underscores before it as it takes."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_text_columns(
     df: DataFrame, compute: Callable[[Texts], Sequence[np.ndarray]], new: str, keep: Sequence[str] | None = None
 ) -> DataFrame:

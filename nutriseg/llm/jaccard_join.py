@@ -38,6 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriseg.llm import text_arrays as ta
+from nutriseg.llm.columns import unused_name
 from nutriseg.llm.components import connected_components
 from nutriseg.llm.key_filter import key_filter, may_hold
 from nutriseg.session import materialize
@@ -452,6 +453,18 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """Keep one document, that with the least id, of each component of near copies."""
-    copies = link_documents(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep one row, that with the least id, of each component of near copies.
+
+    Rows are numbered first, so ids may be repeated or null. A row without an id is
+    kept only if its whole component has none. Texts without words all stay.
+    """
+    row = unused_name(docs, "row")
+    docs = materialize(spark, docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    links = link_documents(docs.select(F.col(row).alias("doc_id"), "text")).where("n_links > 0")
+    linked = materialize(
+        spark, links.select(F.col("doc_id").alias(row), "component_id").join(docs.select(row, "doc_id"), row), "near-copies"
+    )
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("at")))
+    kept = linked.groupBy("component_id").agg(least.alias("least")).select(F.col("least.at").alias(row))
+    copies = linked.select(row).join(kept, row, "left_anti")
+    return docs.join(copies, row, "left_anti").drop(row)

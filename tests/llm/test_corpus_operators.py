@@ -235,6 +235,14 @@ def test_every_stretch_has_all_speakers_and_the_opening_instructions(spark, conv
     assert [got[k, "cat"].n_turns for k in range(3)] == [64, 66, 24] and not got[2, "cat"].trained
 
 
+def test_one_row_of_each_component_is_kept(spark):
+    text, other = "a b c d e f g h", "i j k l m n o p"
+    rows = [(1, text), (1, text), (None, text), (1, other), (None, "q r s t u v"), (None, "q r s t u v"), (2, "alone in here"), (0, other), (3, None)]
+    got = jaccard_join.drop_similar(spark, spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, row string"))
+    assert got.columns == ["doc_id", "text", "row"]
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter([(1, text), (None, "q r s t u v"), (2, "alone in here"), (0, other), (3, None)])
+
+
 def test_samples_stay_small_when_turns_share_a_number(spark):
     turns = spark.range(1000).select(F.lit(1).alias("conv_id"), F.lit(0).alias("turn"), F.lit("ann").alias("role"), F.col("id").cast("string").alias("text"))
     got = perspectives.render_perspectives(turns).collect()
