@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriseg.llm import text_arrays as ta
-from nutriseg.llm.columns import with_text_columns
+from nutriseg.llm.columns import unused_name, with_text_columns
 from nutriseg.llm.labels import fold, labelled_sample
 from nutriseg.session import materialize, run_dir
 from nutriseg.sources.tables import read_table
@@ -152,8 +152,8 @@ def fit(labelled: DataFrame, trees: int = 20, depth: int = 4) -> Forest | float:
     return flatten(spark, path, model.treeWeights)
 
 
-def score(docs: DataFrame, forest: Forest | float, keep: list[str] | None = None) -> DataFrame:
-    """Add ``score``, the probability (0 to 1) that a document is good.
+def score(docs: DataFrame, forest: Forest | float, keep: list[str] | None = None, column: str = "score") -> DataFrame:
+    """Add ``column``, the probability (0 to 1) that a document is good.
 
     The statistics cover whole texts. A null or empty text has no words and is
     scored by that.
@@ -164,7 +164,7 @@ def score(docs: DataFrame, forest: Forest | float, keep: list[str] | None = None
             return [np.full(len(texts), forest)]
         return [predict(forest, document_statistics(texts))]
 
-    return with_text_columns(docs, compute, "score double", keep)
+    return with_text_columns(docs, compute, f"{column} double", keep)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,4 +179,5 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the trees, learnt from the same rows' labels, call good."""
     forest = fit(labelled_sample(docs, read_table(spark, folder, "labels"), "quality", TRAINING_ROWS))
-    return score(docs, forest).where(F.col("score") >= GOOD_FROM).drop("score")
+    column = unused_name(docs, "score")
+    return score(docs, forest, column=column).where(F.col(column) >= GOOD_FROM).drop(column)

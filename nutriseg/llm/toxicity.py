@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriseg.llm import text_arrays as ta
-from nutriseg.llm.columns import with_text_columns
+from nutriseg.llm.columns import unused_name, with_text_columns
 from nutriseg.llm.labels import fold, labelled_sample
 from nutriseg.sources.tables import read_table
 
@@ -109,14 +109,14 @@ def _score(texts: ta.Texts, model: NgramModel) -> list[np.ndarray]:
     return [1 / (1 + np.exp(-np.clip(z, -30, 30)))]
 
 
-def score(docs: DataFrame, model: NgramModel, keep: list[str] | None = None) -> DataFrame:
-    """Add ``score``, the probability (0 to 1) that a document is toxic.
+def score(docs: DataFrame, model: NgramModel, keep: list[str] | None = None, column: str = "score") -> DataFrame:
+    """Add ``column``, the probability (0 to 1) that a document is toxic.
 
     Whole texts are scored. A null or empty text, or one shorter than an
     n-gram, gets the score of a text without features.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    return with_text_columns(docs, lambda texts: _score(texts, sent.value), "score double", keep)
+    return with_text_columns(docs, lambda texts: _score(texts, sent.value), f"{column} double", keep)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,4 +131,5 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the classifier, learnt from the same rows' labels, does not call toxic."""
     model = fit(labelled_sample(docs, read_table(spark, folder, "labels"), "toxic", TRAINING_ROWS))
-    return score(docs, model).where("score < 0.5").drop("score")
+    column = unused_name(docs, "score")
+    return score(docs, model, column=column).where(F.col(column) < 0.5).drop(column)

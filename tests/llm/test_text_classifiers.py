@@ -136,3 +136,13 @@ def test_a_bad_host_takes_its_good_documents_along_but_a_small_one_does_not(spar
 
 def test_host_rules_on_an_empty_table(spark):
     assert host_rules.judge(spark.createDataFrame([], "doc_id long, host string, text string"), "host").count() == 0
+
+
+@pytest.mark.parametrize("drop", [quality.drop_poor, toxicity.drop_toxic])
+def test_filters_return_the_columns_they_got(spark, tmp_path, drop):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(1, "some text", 7.5, "x")], "doc_id long, text string, Score double, _score string")
+    got = drop(spark, docs, str(tmp_path))
+    assert got.columns == docs.columns
+    # Without labels both probabilities are a half: good, and toxic.
+    assert [tuple(r) for r in got.collect()] == ([(1, "some text", 7.5, "x")] if drop is quality.drop_poor else [])
