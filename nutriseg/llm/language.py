@@ -3,7 +3,8 @@
 Every letter has a random vector of +1 and -1. A run of three letters is bound
 into one vector by multiplying the first letter's vector rotated by two places,
 the second's rotated by one and the third's. A text's profile is the sum
-(bundle) of the vectors of all its runs; a language's prototype is the sum of
+(bundle) of the vectors of all its runs and, so that a text of a word or two has something in
+common with its language, of its single letters; a language's prototype is the sum of
 the profiles of its texts, each scaled to length 1. A text gets the language
 whose prototype makes the smallest angle with its profile.
 """
@@ -27,6 +28,8 @@ from nutriseg.sources.tables import read_table
 DIMENSIONS = 1024
 #: Letters are told apart by 6-bit symbols; 0 stands for any run of other characters.
 _SYMBOLS = 64
+#: Weight of a letter by itself beside a run of three.
+SINGLE_LETTER = 0.25
 UNKNOWN = "und"
 
 
@@ -39,9 +42,9 @@ class Prototypes(NamedTuple):
 
 @lru_cache(maxsize=1)
 def _symbol_table() -> np.ndarray:
-    """Symbol of each character of the basic plane: a-z have their own, other letters share the rest."""
-    table = np.zeros(1 << 16, np.uint8)
-    for code in range(1 << 16):
+    """Symbol of each character: a-z have their own, other letters share the rest."""
+    table = np.zeros(0x110000, np.uint8)
+    for code in range(len(table)):
         letter = chr(code)
         if letter.isalpha():
             low = ord(letter.lower()[0])
@@ -56,13 +59,10 @@ def _letter_vectors() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _symbols(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols of all characters and the texts' bounds among them.
-
-    Letters beyond the basic plane count by the low 16 bits of their code.
-    """
+    """Symbols of all characters and the texts' bounds among them."""
     codes = np.frombuffer(texts.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     bounds = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])[texts.bounds]
-    return _symbol_table()[codes & 0xFFFF], bounds
+    return _symbol_table()[codes], bounds
 
 
 def profiles(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +89,7 @@ def profiles(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
     column[kinds] = np.arange(len(kinds))
     first, second, third = _letter_vectors()
     bound = first[kinds // _SYMBOLS**2] * second[kinds // _SYMBOLS % _SYMBOLS] * third[kinds % _SYMBOLS]
-    bound = bound.astype(np.float32)
+    bound = bound + np.float32(SINGLE_LETTER) * third[kinds // _SYMBOLS % _SYMBOLS]  # each letter is in the middle once
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
     for low in range(0, len(texts), 256):
         rows = slice(*np.searchsorted(text, [low, low + 256]))
@@ -120,7 +120,7 @@ def learn(labelled: DataFrame) -> Prototypes:
     """Learn prototypes from all rows of ``text`` and ``lang``; rows with a null ``lang`` are left out.
 
     Every task sends one vector a language into a grouped sum; the driver gets
-    one vector a language.
+    one vector a language. An empty table gives no languages.
     """
     sums = (
         labelled.where("lang is not null")
@@ -130,8 +130,10 @@ def learn(labelled: DataFrame) -> Prototypes:
         .agg(F.sum("value").alias("value"))
         .toPandas()
     )
+    if sums.empty:
+        return Prototypes([], np.zeros((0, DIMENSIONS)))
     table = sums.pivot(index="lang", columns="at", values="value").sort_index()
-    vectors = table.to_numpy(np.float64).reshape(len(table), -1)
+    vectors = table.to_numpy(np.float64)
     return Prototypes(list(table.index), vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
 
 

@@ -3,28 +3,36 @@
 The features say which n-grams of characters a text has. Each is scaled by its
 naive Bayes log-count ratio, the logarithm of how much more often toxic texts
 have it than clean ones, and logistic regression learns weights for the scaled
-features. N-grams whose ratio is near nothing are noise in long texts and are
-left out.
+features. N-grams that are rare or whose ratio is near nothing are noise in long texts
+and are left out. Those of six characters hold short words with the spaces around them,
+those of eight the stems of long ones.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriseg.llm import text_arrays as ta
 from nutriseg.llm.columns import unused_name, with_text_columns
 from nutriseg.llm.labels import fold, labelled_sample
+from nutriseg.session import materialize
 from nutriseg.sources.tables import read_table
 
 #: Labelled rows that the classifier learns from, at most.
 TRAINING_ROWS = 8000
-WIDTH = 4
-_SLOT_BITS = 20
+WIDTHS = (6, 8)
+#: N-grams in fewer labelled texts than this are left out,
+LEAST_TEXTS = 5
+#: and so are those whose ratio is nearer to nothing.
+LEAST_RATIO = 1.5
+_SLOT_BITS = 22
+_SLOTS = 1 << _SLOT_BITS
 
 
 class NgramModel(NamedTuple):
@@ -35,76 +43,102 @@ class NgramModel(NamedTuple):
 
 
 def character_ngrams(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Slot of every character n-gram in page order, and the texts' bounds. A-Z count as a-z."""
+    """Slot of every character n-gram, and the text it stands in. A-Z count as a-z."""
     leads = np.flatnonzero((texts.data & 0xC0) != 0x80)
     ends = np.append(leads, len(texts.data))
-    first = np.searchsorted(leads, texts.bounds)
-    n = max(0, len(leads) - WIDTH + 1)
-    whole = np.ones(n, bool)
-    for k in range(1, WIDTH):
-        last = first[1:] - k
-        whole[last[(last >= 0) & (last < n)]] = False
-    at = np.flatnonzero(whole)
-    hashes = ta.Prefix(texts, lower=True).spans(leads[at], ends[at + WIDTH])
-    return (hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64), np.searchsorted(at, first)
-
-
-def _distinct(slots: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct slots, with the text they belong to."""
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    both = np.unique((text << _SLOT_BITS) | slots)
-    return both & ((1 << _SLOT_BITS) - 1), both >> _SLOT_BITS
+    text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(leads, texts.bounds)))
+    prefix = ta.Prefix(texts, lower=True)
+    slots, owners = [], []
+    for width in WIDTHS:
+        at = np.flatnonzero(text[: len(text) - width + 1] == text[width - 1 :]) if len(text) >= width else leads[:0]
+        slots.append((prefix.spans(leads[at], ends[at + width]) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64))
+        owners.append(text[at])
+    return np.concatenate(slots), np.concatenate(owners)
 
 
-def _packed_slots(texts: ta.Texts) -> list[np.ndarray]:
-    slots, text = _distinct(*character_ngrams(texts))
-    packed = np.empty(len(texts), object)
-    packed[:] = [s.astype(np.int32).tobytes() for s in np.split(slots, np.searchsorted(text, np.arange(1, len(texts))))]
-    return [packed]
+def _distinct(slots: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct slots, with the text they belong to."""
+    both = np.unique((text << _SLOT_BITS) | slots)
+    return both & (_SLOTS - 1), both >> _SLOT_BITS
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts, and toxic texts, that have each n-gram, summed over a task."""
+    seen, toxic = np.zeros(_SLOTS, np.int32), np.zeros(_SLOTS, np.int32)
+    for batch in batches:
+        label = batch.column("label").to_numpy()
+        for row, texts in ta.text_chunks(batch.column("text")):
+            slots, text = _distinct(*character_ngrams(texts))
+            seen += np.bincount(slots, minlength=_SLOTS).astype(np.int32)
+            toxic += np.bincount(slots[label[row + text] == 1], minlength=_SLOTS).astype(np.int32)
+    for slots in np.array_split(np.flatnonzero(seen), 64):
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(seen[slots]), pa.array(toxic[slots])], ["slot", "seen", "toxic"])
+
+
+def _learn_weights(value: np.ndarray, feature: np.ndarray, text: np.ndarray, toxic: np.ndarray, rounds: int) -> np.ndarray:
+    """Weight of each feature, and the intercept last, by logistic regression in which both labels count alike."""
+    learnt = np.zeros(feature.max(initial=-1) + 2)
+    share = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (1 - toxic).sum())
+    mean, square = np.zeros_like(learnt), np.zeros_like(learnt)
+    for k in range(1, rounds + 1):  # Adam on the logistic loss
+        z = np.bincount(text, value * learnt[feature], minlength=len(toxic)) + learnt[-1]
+        miss = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic) * share
+        slope = np.append(np.bincount(feature, value * miss[text], minlength=len(learnt) - 1), miss.sum())
+        slope[:-1] += 5e-4 * learnt[:-1]
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        learnt -= 0.05 * (mean / (1 - 0.9**k)) / (np.sqrt(square / (1 - 0.99**k)) + 1e-8)
+    return learnt
 
 
-def fit(labelled: DataFrame, rounds: int = 150, least_ratio: float = 2.0, least_texts: int = 5) -> NgramModel:
+def fit(labelled: DataFrame, rounds: int = 100) -> NgramModel:
     """Learn from ``text`` and ``label`` (1: toxic) of a bounded number of rows.
 
-    The texts' n-grams are found on the executors and gathered as slot
-    numbers. With no rows, or with one kind of label only, the model has no
-    weights and gives every text the share of toxic rows.
+    The n-grams are counted on the executors. Only those that tell the labels apart are then
+    gathered, as slot numbers of each text. With no rows, or with one kind of label only, the
+    model has no weights and gives every text the share of toxic rows.
     """
-    table = with_text_columns(labelled, _packed_slots, "slots binary", keep=["label"]).toArrow()
-    toxic = table["label"].to_numpy().astype(np.int64)
+    spark = labelled.sparkSession
+    labelled = materialize(spark, labelled.select("text", "label"), "labelled-texts")
+    n, n_toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    ratios = np.zeros(_SLOTS, np.float32)
+    if n_toxic in (0, n):
+        share = (n_toxic + 0.5) / (n + 1)
+        return NgramModel(ratios, float(np.log(share / (1 - share))))
+    ratio = f"ln((toxic + 1) / {n_toxic + 2}D) - ln((seen - toxic + 1) / {n - n_toxic + 2}D)"
+    told = (
+        labelled.mapInArrow(_count_slots, "slot long, seen int, toxic int")
+        .groupBy("slot")
+        .agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
+        .where(f"seen >= {LEAST_TEXTS}")
+        .select("slot", F.expr(ratio).alias("ratio"))
+        .where(f"abs(ratio) >= {LEAST_RATIO}")
+        .toArrow()
+    )
+    ratios[told["slot"].to_numpy()] = told["ratio"].to_numpy()
+    sent = spark.sparkContext.broadcast(ratios)
+
+    def told_slots(texts: ta.Texts) -> list[np.ndarray]:
+        slots, text = character_ngrams(texts)
+        used = sent.value[slots] != 0
+        slots, text = _distinct(slots[used], text[used])
+        packed = np.empty(len(texts), object)
+        packed[:] = [s.astype(np.int32).tobytes() for s in np.split(slots, np.searchsorted(text, np.arange(1, len(texts))))]
+        return [packed]
+
+    table = with_text_columns(labelled, told_slots, "slots binary", keep=["label"]).toArrow()
     rows = [np.frombuffer(s, np.int32) for s in table["slots"].to_pylist()]
-    weights = np.zeros(1 << _SLOT_BITS, np.float32)
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    bias = float(np.log(share / (1 - share)))
-    if toxic.all() or not toxic.any():
-        return NgramModel(weights, bias)
-    slots = np.concatenate(rows)
-    text = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    with_toxic, seen = (np.bincount(s, minlength=len(weights)) for s in (slots[toxic[text] == 1], slots))
-    clean = seen - with_toxic
-    ratio = np.log((with_toxic + 1) / (with_toxic + 1).sum()) - np.log((clean + 1) / (clean + 1).sum())
-    used = ((seen >= least_texts) & (np.abs(ratio) >= least_ratio))[slots]
-    text = text[used]
-    kept, feature = np.unique(slots[used], return_inverse=True)
-    value = ratio[kept][feature]
-    learnt = np.zeros(len(kept) + 1)
-    learnt[-1] = bias
-    mean, square = np.zeros_like(learnt), np.zeros_like(learnt)
-    for k in range(1, rounds + 1):  # Adam on the logistic loss
-        z = np.bincount(text, value * learnt[feature], minlength=len(rows)) + learnt[-1]
-        miss = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic
-        slope = np.append(np.bincount(feature, value * miss[text], minlength=len(kept)), miss.sum()) / len(rows)
-        slope[:-1] += 1e-4 * learnt[:-1]
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        learnt -= 0.05 * (mean / (1 - 0.9**k)) / (np.sqrt(square / (1 - 0.99**k)) + 1e-8)
-    weights[kept] = ratio[kept] * learnt[:-1]
+    kept, feature = np.unique(np.concatenate(rows), return_inverse=True)
+    text = np.repeat(np.arange(n), [len(r) for r in rows])
+    learnt = _learn_weights(ratios[kept][feature], feature, text, table["label"].to_numpy().astype(np.int64), rounds)
+    weights = np.zeros_like(ratios)
+    weights[kept] = ratios[kept] * learnt[:-1]
     return NgramModel(weights, float(learnt[-1]))
 
 
 def _score(texts: ta.Texts, model: NgramModel) -> list[np.ndarray]:
-    slots, bounds = character_ngrams(texts)
-    weighted = np.flatnonzero(model.weights[slots])
-    slots, text = _distinct(slots[weighted], np.searchsorted(weighted, bounds))
+    slots, text = character_ngrams(texts)
+    weighted = model.weights[slots] != 0
+    slots, text = _distinct(slots[weighted], text[weighted])
     z = np.bincount(text, model.weights[slots], minlength=len(texts)) + model.bias
     return [1 / (1 + np.exp(-np.clip(z, -30, 30)))]
 

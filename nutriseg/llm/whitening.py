@@ -201,7 +201,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     parts = "array(" + ", ".join(f"{share!r}D" for share in model.explained.tolist()) + ")"
     return (
         whiten(rows, "x", model)
-        .select("vec_id", F.expr(squared).alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+        .select("vec_id", F.expr(squared).alias("deviation"), "whitened")  # once an embedding, not once a component
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
         .select(
             "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
             F.expr(parts)[F.col("at")].alias("explained"), F.lit(model.identity_error).alias("identity_error"),

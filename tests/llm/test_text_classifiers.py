@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from nutriseg.llm import host_rules, language, quality, toxicity
+from nutriseg.llm import text_arrays as ta
 from nutriseg.llm.text_arrays import find_lines, find_words, text_chunks
 
 ODD = [None, "", " \n\t", "a", "é", "x" * 50_000, "no words !!! ...", "same same same same same same same same same same same same"]
@@ -104,6 +105,40 @@ def test_language_without_training_rows(spark):
     assert language.predict(spark.createDataFrame([(1, "abc")], "doc_id long, text string"), empty).first().lang_pred == "und"
 
 
+def test_letters_are_told_from_emoji_in_all_planes(spark):
+    rows = [(_words(k, 40), "ab") for k in range(9)]
+    prototypes = language.learn(spark.createDataFrame(rows, "text string, lang string"))
+    new = ["\U0001f914\U0001f920", "\U00020000\U00020001", "\U0001f914 abc", "१२३", "ªº"]
+    got = language.predict(spark.createDataFrame(list(enumerate(new)), "doc_id long, text string"), prototypes)
+    assert [r.lang_pred for r in got.orderBy("doc_id").collect()] == ["und", "ab", "ab", "und", "ab"]
+
+
+def test_profiles_bundle_the_vectors_of_all_runs():
+    first, second, third = (v.astype(float) for v in language._letter_vectors())
+    texts = ["Ab, cab", "zz", "éa 12 b", "", "a" * 500 + " b"]
+    [(_, run)] = ta.text_chunks(pa.array(texts))
+    got, has_letter = language.profiles(run)
+    for text, profile, some in zip(texts, got, has_letter):
+        symbols = [int(language._symbol_table()[ord(c)]) for c in f" {re.sub('[^a-zé]+', ' ', text.lower())} "]
+        want = sum(
+            (first[a] * second[b] * third[c] + language.SINGLE_LETTER * third[b] for a, b, c in zip(symbols, symbols[1:], symbols[2:]) if b),
+            np.zeros(language.DIMENSIONS),
+        )
+        assert some == want.any() and np.allclose(profile, want / max(np.linalg.norm(want), 1e-9), atol=1e-5)
+
+
+def test_character_ngrams_are_all_runs_within_a_text():
+    texts = [t or "" for t in ODD[:5]] + ["Scum scum", "ééé ßß日本語 x", "abcdefgh", "12345"]
+    for limit in (1, 1 << 20):
+        for row, run in ta.text_chunks(pa.array(texts), limit):
+            slots, text = toxicity.character_ngrams(run)
+            plain = [re.sub("[A-Z]", lambda m: m[0].lower(), t) for t in texts[row : row + len(run)]]
+            want = [(k, t[i : i + w]) for w in toxicity.WIDTHS for k, t in enumerate(plain) for i in range(len(t) - w + 1)]
+            assert [k for k, _ in want] == text.tolist()
+            slot_of = dict(zip([g for _, g in want], slots.tolist()))
+            assert [slot_of[g] for _, g in want] == slots.tolist() and len(set(slot_of.values())) == len(slot_of)
+
+
 def _plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4))
