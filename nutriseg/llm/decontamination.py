@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriseg.llm import text_arrays as ta
+from nutriseg.llm.columns import unused_name
 from nutriseg.llm.key_filter import key_filter, may_hold
 from nutriseg.session import materialize
 from nutriseg.sources.tables import read_table
@@ -215,6 +216,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that hold no passage of the benchmark."""
-    leaks = find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Keep the documents that hold no passage of the benchmark.
+
+    Rows are numbered first, so ids may be repeated or null.
+    """
+    row = unused_name(docs, "row")
+    docs = materialize(spark, docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    leaks = find_leaks(docs.select(F.col(row).alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return docs.join(leaks.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(*docs.columns).drop(row)

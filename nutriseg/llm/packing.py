@@ -14,7 +14,8 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -75,9 +76,13 @@ class WordTokens:
     def encode(self, texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and the texts' bounds."""
         words = ta.find_words(texts)
-        distinct, example, word = np.unique(
-            ta.Prefix(texts, lower=True).spans(words.starts, words.ends), return_index=True, return_inverse=True
-        )
+        hashes = ta.Prefix(texts, lower=True).spans(words.starts, words.ends)
+        # Case counts in special tokens, which stand between <| and |>.
+        special = np.flatnonzero((texts.data[:-1] == ord("<")) & (texts.data[1:] == ord("|")))
+        if len(special) and len(hashes):
+            own = np.unique(np.searchsorted(words.starts, special, "right") - 1)
+            hashes[own] = ~ta.Prefix(texts).spans(words.starts[own], words.ends[own])
+        distinct, example, word = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.hashes) + len(distinct) > _KNOWN_WORDS:
             self.clear()
         fresh = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
@@ -207,11 +212,15 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def sequences(docs: DataFrame, packed: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The packed sequences themselves: ``sequence_id`` and ``ids``, at most ``length`` of them."""
-    ids = token_pieces(docs, tokenizer, length, with_ids=True).select("doc_id", "piece", "ids")
+    """The packed sequences themselves: ``sequence_id`` and ``ids``, at most ``length`` of them.
+
+    Pieces find their ids by document, number, length and checksum, so ids of documents may be null or repeated.
+    """
+    same = ["doc_id", "piece", "length", "ids_crc32"]
+    ids = token_pieces(docs, tokenizer, length, with_ids=True).dropDuplicates(same)
     return (
-        packed.select("doc_id", "piece", "sequence_id", "offset")
-        .join(ids, ["doc_id", "piece"])
+        packed.select(*same, "sequence_id", "offset").alias("packed")
+        .join(ids.alias("own"), reduce(and_, (F.col(f"packed.{c}").eqNullSafe(F.col(f"own.{c}")) for c in same)))
         .groupBy("sequence_id")
         .agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
         .select("sequence_id", F.flatten(F.transform("parts", lambda p: p["ids"])).alias("ids"))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -144,7 +145,7 @@ def test_packing_is_a_gapless_round_trip(spark, tokenizer):
     from tokenizers import Tokenizer
 
     rng = random.Random(8)
-    texts = [None, "", "It's 12ab &&& Don't   ÉTÉ ß × µ", "a\x1cb \x0b x", "<|endoftext|>x", "日本語 ﬁ"]
+    texts = [None, "", "It's 12ab &&& Don't   ÉTÉ ß × µ", "a\x1cb \x0b x", "<|endoftext|>x", "日本語 ﬁ", "<|EndOfText|>", "<|endoftext|>", "X<|endofTEXT|>"]
     texts += [" ".join(_prose(rng, rng.randint(1, 60))) for _ in range(80)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = packing.token_pieces(docs, tokenizer, 64).cache()
@@ -168,6 +169,13 @@ def test_packing_is_a_gapless_round_trip(spark, tokenizer):
     assert written == {k: [t for p in parts for t in p[2]] for k, parts in sequences.items()}
 
 
+def test_sequences_of_documents_with_repeated_and_missing_ids(spark, tokenizer):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (1, "c d e"), (None, "f"), (None, None)], "doc_id long, text string")
+    packed = packing.pack(packing.token_pieces(docs, tokenizer, 8).cache(), 8)
+    ids = [t for r in packing.sequences(docs, packed, tokenizer, 8).collect() for t in r.ids]
+    assert len(ids) == packed.agg(F.sum("length")).first()[0] and ids.count(packing.END) == 5
+
+
 def test_best_fit_takes_the_tightest_sequence():
     rng = random.Random(3)
     for size in (7, 64, 100):
@@ -281,3 +289,29 @@ def test_main_text_of_odd_pages(spark):
     got = {r.page_id: r for r in extract_main_text(df).collect()}
     assert [got[k].text for k in (0, 1, 2, 3, 5, 7, 8, 9)] == ["", "", "plain text", "a b", "a < b", "x", "", "deep"]
     assert all(r.n_chars == len(r.text) for r in got.values())
+
+
+LONG = "This part goes on, and on, for much longer than the others; it has commas, and it ends. " * 5
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<body><h1>Title</h1><p>{LONG}</p><ul><li>one</li><li>two</li></ul></body>", f"Title {LONG}one two"),
+        (f"<main><section class=intro><p>Soon.</p></section><section class=all><p>{LONG}</p></section></main><div>x</div>", f"Soon. {LONG}"),
+        (f"<div><p>{LONG}</p><div class='ad-hoc'><p>Made for it.</p></div></div>", f"{LONG}Made for it."),
+        (f"<div id=a><p>{LONG}</p></div><div class='site-footer'>All rights.</div><div class='ad'>Buy.</div>", LONG),
+        ("<div class=ad>Longer than all that the article has to say.</div><article><h1>So.</h1><p>Yes.</article>", "So. Yes."),
+        (f"<table><tr><td><a>Home</a><td><p>{LONG}</p><p>End</p></table>", f"{LONG}End"),
+        (f"<article><h2>A</h2><p>{LONG}</p></article><article><h2>B</h2><p>{LONG}</p></article>", f"A {LONG}B {LONG}"),
+    ],
+)
+def test_articles_come_whole(page, text):
+    assert main_text(page) == text.strip()
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<div class='a b'>", "<ul><li>", "</b></i></div><div>"])
+def test_deeply_nested_pages_take_no_longer_than_flat_ones(tag):
+    begin = time.process_time()
+    assert main_text("".join(f"{tag}text {k}, " for k in range(10_000))).startswith("text 0,")
+    assert time.process_time() - begin < 2
