@@ -69,8 +69,9 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         label = batch.column("label").to_numpy()
         for row, texts in ta.text_chunks(batch.column("text")):
             slots, text = _distinct(*character_ngrams(texts))
-            seen += np.bincount(slots, minlength=_SLOTS).astype(np.int32)
-            toxic += np.bincount(slots[label[row + text] == 1], minlength=_SLOTS).astype(np.int32)
+            for total, own in ((seen, slots), (toxic, slots[label[row + text] == 1])):
+                found, times = np.unique(own, return_counts=True)
+                total[found] += times.astype(np.int32)
     for slots in np.array_split(np.flatnonzero(seen), 64):
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(seen[slots]), pa.array(toxic[slots])], ["slot", "seen", "toxic"])
 
