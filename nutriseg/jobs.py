@@ -15,10 +15,12 @@ from .plans import (
     categories,
     export_jobs,
     food_reports,
+    gaps,
     label_jobs,
     mart,
     revision_jobs,
     saved_models,
+    similar,
     stream_jobs,
     training,
     word_jobs,
@@ -35,6 +37,8 @@ _MODULES = (
     word_jobs,
     stream_jobs,
     categories,
+    similar,
+    gaps,
 )
 
 _HELPERS = {"capped_rows", "ingested_export", "ingredient_lines", "product_store", "unique_revisions",

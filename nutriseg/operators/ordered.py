@@ -85,3 +85,30 @@ def previous_row(
         (~first | F.col("_carry").isNotNull()).alias("has_prev"),
     )
     return out.drop("_seg")
+
+
+def join_in_force(
+    rows: DataFrame, changes: DataFrame, key: str, at: str, since: str, order: Sequence[str] = ()
+) -> DataFrame:
+    """Add to each row the latest change of its key that is not after the row's time ``at``.
+
+    ``since`` is the time of a change; of equal times the greatest ``order`` columns win. The other
+    columns of ``changes`` are appended, null where no change is in force. Every row of ``rows`` stays, once.
+
+    The changes of a key are gathered into one array, repeats dropped, so they must be few for
+    each key, such as one for each scoring run. A hot key may have any number of rows:
+    each meets a single row of the other side, and Spark splits such a partition.
+    """
+    first = [since, *order]
+    rest = [c for c in changes.columns if c != key and c not in first]
+    history = (
+        changes.where(F.col(key).isNotNull() & F.col(since).isNotNull())
+        .groupBy(F.col(key).alias("_key"))
+        .agg(F.collect_set(F.struct(*first, *rest)).alias("_history"))
+    )
+    in_force = F.array_max(F.filter("_history", lambda change: change[since] <= F.col(at)))
+    return (
+        rows.join(history, F.col(key) == F.col("_key"), "left")
+        .withColumn("_change", in_force)
+        .select(*rows.columns, *(F.col(f"_change.{c}").alias(c) for c in changes.columns if c != key))
+    )

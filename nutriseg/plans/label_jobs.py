@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ordered import join_in_force
 from ..sources.tables import read_table
 
 
@@ -131,3 +132,10 @@ def scoring_run_agreement(spark: SparkSession, folder: str) -> DataFrame:
         f"CASE WHEN n >= 2 THEN CASE WHEN (in_a + in_b) / 2 = {expected} THEN 1D "
         f"ELSE (both - {expected}) / ((in_a + in_b) / 2 - {expected}) END END AS agreement",
     )
+
+
+def label_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster label that was valid when each product revision was made, null where there was none."""
+    revisions = read_table(spark, folder, "product_revisions").select("rev_id", "code", "edited_at").dropDuplicates(["rev_id"])
+    labels = read_table(spark, folder, "label_updates").select("code", "run_id", "prediction", "scored_at")
+    return join_in_force(revisions, labels, "code", "edited_at", "scored_at", ["run_id"])

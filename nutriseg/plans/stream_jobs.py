@@ -15,6 +15,7 @@ from ..session import run_dir
 from ..sources.keyed import UpdateLog
 from ..sources.tables import stream_table
 from ..streaming import jobs
+from ..streaming.centres import CentreLog, start_centre_updates
 from .saved_models import _model
 
 ONCE = {"availableNow": True}
@@ -103,3 +104,13 @@ def stream_watermarked_revision_counts(
     stream = stream_table(spark, folder, "product_revisions")
     _await(jobs.start_watermarked_counts(stream, f"{run}/out", f"{run}/checkpoint", ONCE, delay))
     return spark.read.parquet(f"{run}/out").select("window_start", "window_end", "revisions")
+
+
+def stream_kmeans(spark: SparkSession, folder: str, model_id: int = 1) -> DataFrame:
+    """A saved model's centres, moved along with the revisions; older ones count half as much each month."""
+    log = CentreLog(spark, f"{run_dir(spark, 'stream_kmeans')}/log", _model(spark, folder, model_id))
+    stream = stream_table(spark, folder, "product_revisions")
+    _await(start_centre_updates(stream, log, f"{run_dir(spark, 'stream_kmeans')}/checkpoint", ONCE))
+    _, state = log.state()
+    rows = [(k, c, w) for k, (c, w) in enumerate(zip(state.centres, state.weights))]
+    return spark.createDataFrame(rows, "cluster int, center array<double>, weight double")

@@ -178,6 +178,9 @@ def read_export_files(
     ``(file, block_start, row_id)`` orders lines exactly as in their file:
     a file split is read in order within one partition, and the
     monotonically increasing id grows along a partition.
+
+    Lines end at a line feed, with or without a carriage return before it. Any other
+    carriage return is part of a field.
     """
     names = F.array(*[F.lit(c) for c in sorted(c.name for c in layout)])
     # Comparing lengths first spares data lines the split.
@@ -187,7 +190,9 @@ def read_export_files(
         & (F.length("value") == width)
         & (F.array_sort(F.split("value", re.escape(sep), -1)) == names)
     )
-    text = spark.read.text(path)
+    text = spark.read.text(path, lineSep="\n").withColumn(
+        "value", F.when(F.col("value").endswith("\r"), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
+    )
     return text.select(
         F.xxhash64(F.input_file_name()).alias("chunk_id"),
         F.when(is_header, F.lit(0)).otherwise(F.lit(1)).alias("line_no"),

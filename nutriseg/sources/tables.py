@@ -44,7 +44,11 @@ def scan_table(spark: SparkSession, ref: str, fmt: str = "parquet", **options: s
     return reader.load(ref) if ref else reader.load()
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+#: Bytes of files that a micro-batch reads, about.
+BATCH_BYTES = 16 << 30
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream over the files of a table, the oldest file first, and over files that are added to it.
 
     The source takes folders and patterns only, so that a table of a single
@@ -52,12 +56,16 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     """
     path = table_path(spark, folder, name)
     schema = spark.read.parquet(path).schema
-    return read_feed(spark, f"{path[:-1]}[{path[-1]}]", schema, files_per_batch)
+    return read_feed(spark, f"{path[:-1]}[{path[-1]}]", schema, batch_bytes)
 
 
-def read_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A streaming DataFrame over the Parquet files in ``path``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def read_feed(spark: SparkSession, path: str, schema: T.StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A streaming DataFrame over the Parquet files in ``path``.
+
+    A micro-batch takes whole files up to a total size, so a feed of many small files needs
+    few batches.
+    """
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 @dataclass(frozen=True)

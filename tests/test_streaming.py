@@ -1,15 +1,19 @@
 """Streaming jobs give the batch answer across micro-batches and restarts."""
 
+import math
 import os
 import shutil
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from nutriseg.plans import label_jobs, revision_jobs
 from nutriseg.schema import FEATURES
 from nutriseg.sources.keyed import UpdateLog, VersionedTable
+from nutriseg.sources.models import load_models
 from nutriseg.sources.tables import read_feed
 from nutriseg.streaming import jobs
+from nutriseg.streaming.centres import CentreLog, start_centre_updates
 
 ONCE = {"availableNow": True}
 
@@ -140,3 +144,50 @@ def test_a_batch_written_again_changes_nothing(spark, tmp_path):
     for batch in (rows, rows, rows.where("at = 1")):  # the last one arrives late
         log.append(log.latest(batch))
     assert sorted(map(tuple, log.read().collect())) == [("a", 2, "y"), ("b", 1, None)]
+
+
+def _months_of_centres(rows, stats, centres):
+    """The centres after the last month, one revision after the other."""
+    use, months = {}, set()
+    for r in rows:
+        month = 12 * r.arrived_at.year + r.arrived_at.month
+        months.add(month)
+        x = [r[s.feature] for s in stats]
+        if r.product_name is not None and r.categories_en is not None and all(v is not None and math.isfinite(v) for v in x):
+            use[r.rev_id] = month, np.array([v / s.std if s.std else 0.0 for v, s in zip(x, stats)])
+    centres, weights = np.array(centres), np.zeros(len(centres))
+    for month in range(min(months), max(months) + 1):
+        weights /= 2
+        own = np.array([x for m, x in use.values() if m == month]).reshape(-1, len(stats))
+        nearest = ((own[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        for k in set(nearest.tolist()):
+            found = own[nearest == k]
+            centres[k] = (weights[k] * centres[k] + found.sum(axis=0)) / (weights[k] + len(found))
+            weights[k] += len(found)
+    return centres, weights
+
+
+def test_centres_are_the_same_for_any_order_and_restart(spark, sf001, tmp_path):
+    stats = spark.read.parquet(f"{sf001}/scaler_stats.parquet").where("model_id = 1").orderBy("pos").collect()
+    saved = spark.read.parquet(f"{sf001}/cluster_centres.parquet").where("model_id = 1").orderBy("cluster").collect()
+    rows = spark.read.parquet(f"{sf001}/product_revisions.parquet").where("arrived_at < '2023-09-15'")
+    rows.write.parquet(str(tmp_path / "feed" / "product_revisions.parquet"))
+    centres, weights = _months_of_centres(rows.collect(), stats, [r.center for r in saved])
+    assert weights.sum() > 2
+    model = load_models(spark.read.parquet(f"{sf001}/scaler_stats.parquet"), spark.read.parquet(f"{sf001}/cluster_centres.parquet"))[1]
+    # Not in order of arrival: the second start reaches back before the first.
+    schema, staged, files, live = _split_feed(spark, str(tmp_path / "feed"), tmp_path, "product_revisions", [F.abs(F.month("arrived_at") - 5), "rev_id"], 2)
+    _run_in_two_starts(
+        spark, schema, staged, files, live,
+        lambda s: start_centre_updates(s, CentreLog(spark, str(tmp_path / "log"), model), str(tmp_path / "cp"), ONCE),
+    )
+    _, got = CentreLog(spark, str(tmp_path / "log"), model).state()
+    assert np.allclose(got.weights, weights) and np.allclose(got.centres, centres)
+
+
+def test_a_feed_of_many_small_files_needs_few_batches(spark, tmp_path):
+    spark.range(500).repartition(50).write.parquet(str(tmp_path / "feed"))
+    seen = []
+    query = read_feed(spark, str(tmp_path / "feed"), spark.range(1).schema).writeStream.foreachBatch(lambda b, _: seen.append(b.count()))
+    query.option("checkpointLocation", str(tmp_path / "cp")).trigger(**ONCE).start().awaitTermination()
+    assert sum(seen) == 500 and len(seen) < 5
