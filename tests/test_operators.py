@@ -185,6 +185,15 @@ def test_header_is_found_with_any_separator_and_order(spark, tmp_path, sep):
         assert sorted((r.code, r.name, r.v) for r in got) == [("001", "a b", None), ("v", "name", "codes")]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_carriage_returns_stay_within_fields(spark, tmp_path, end):
+    # Made-up export whose second name was entered with a carriage return.
+    lines = ["code\tname\tv", "001\ta\t1", "002\tb\rc\t2", "003\td\t"]
+    (tmp_path / "a.tsv").write_bytes((end.join(lines) + end).encode())
+    got = delimited.load_export_files(spark, str(tmp_path / "a.tsv"), LAYOUT)
+    assert sorted((r.code, r.name, r.v) for r in got.collect()) == [("001", "a", 1.0), ("002", "b\rc", 2.0), ("003", "d", None)]
+
+
 def test_load_export_files_keeps_the_latest_line(spark, tmp_path):
     # Made-up export: code 001 appears three times; the last line in file order wins.
     lines = ["code\tname\tv"] + [f"{i % 7:03d}\tn{i}\t{i}" for i in range(2000)] + ["001\tlast\t9"]
