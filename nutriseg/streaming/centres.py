@@ -8,14 +8,16 @@ has the months from there on computed again, from the stored products.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.features import as_double_sql, scaled
-from ..operators.clustering import lloyd_step
+from ..operators.neighbours import squared_distances
 from ..sources.keyed import UpdateLog
 from ..sources.models import SavedModel
 
@@ -57,12 +59,26 @@ class CentreLog:
     def _after(self, state: Centres, month: int) -> Centres:
         schema = ", ".join(["rev_id long", *(f"{c} double" for c in self.columns), "month int"])
         products = self.spark.read.schema(schema).parquet(self.products).where(F.col("month") == month)
+        now = np.array(state.centres)
+
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((len(now), now.shape[1] + 1))
+            for batch in batches:
+                rows = np.stack([column.to_numpy() for column in batch.columns], axis=1)
+                nearest = squared_distances(rows, now).argmin(axis=1)
+                np.add.at(total, nearest, np.column_stack([rows, np.ones(len(rows))]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["at", "part"])
+
         # A revision that was delivered again, or whose batch was, is there twice.
-        step = lloyd_step(products.dropDuplicates(["rev_id"]), self.columns, state.centres)
+        found = products.dropDuplicates(["rev_id"]).select(*self.columns).mapInArrow(sums, "at long, part double")
+        found = found.groupBy("at").agg(F.sum("part").alias("part")).toPandas()
+        total = np.zeros(now.size + len(now))
+        total[found["at"].to_numpy(int)] = found["part"].to_numpy(float)
+        total = total.reshape(len(now), -1)
         centres, weights = [], []
-        for centre, weight, mean, size in zip(state.centres, state.weights, step.centres, step.sizes):
+        for centre, weight, (*own, size) in zip(state.centres, state.weights, total.tolist()):
             weight /= 2
-            centres.append([(weight * c + size * m) / (weight + size) for c, m in zip(centre, mean)] if size else centre)
+            centres.append([(weight * c + s) / (weight + size) for c, s in zip(centre, own)] if size else centre)
             weights.append(weight + size)
         return Centres(centres, weights)
 
