@@ -112,3 +112,26 @@ def join_in_force(
         .withColumn("_change", in_force)
         .select(*rows.columns, *(F.col(f"_change.{c}").alias(c) for c in changes.columns if c != key))
     )
+
+
+def sessions(events: DataFrame, key: str, at: str, gap: str, distinct: str) -> DataFrame:
+    """Group each key's events into sessions, which end where no event follows within ``gap``.
+
+    An event exactly ``gap`` after the one before still belongs to its session. Returns ``key``, ``first`` and
+    ``last`` (times of the session's first and last event), ``events`` and ``items``, the number of distinct
+    non-null values of the column ``distinct``. Events without a key or a time are left out.
+
+    A hot key is split by hour, so a session may last for any time and hold any number of events.
+    """
+    rows = events.where(F.col(key).isNotNull() & F.col(at).isNotNull()).select(
+        F.col(key).alias("key"), F.col(at).alias("at"), F.date_trunc("hour", at).alias("hour"), F.col(distinct).alias("item")
+    )
+    rows = previous_row(rows, "key", F.col("hour"), ["at"], ["at"])
+    goes_on = F.col("has_prev") & (F.col("at") <= F.col("prev_at") + F.expr(f"interval {gap}"))
+    rows = rows.withColumn("opens", F.when(~goes_on, F.col("at")))
+    rows = max_before(rows, "key", "hour", ["at"], "opens", out="opened")
+    return (
+        rows.groupBy("key", F.coalesce("opens", "opened").alias("first"))
+        .agg(F.max("at").alias("last"), F.count(F.lit(1)).alias("events"), F.count_distinct("item").alias("items"))
+        .withColumnRenamed("key", key)
+    )

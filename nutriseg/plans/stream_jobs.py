@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ordered import sessions
 from ..schema import FEATURES
 from ..session import run_dir
 from ..sources.keyed import UpdateLog
@@ -114,3 +115,18 @@ def stream_kmeans(spark: SparkSession, folder: str, model_id: int = 1) -> DataFr
     _, state = log.state()
     rows = [(k, c, w) for k, (c, w) in enumerate(zip(state.centres, state.weights))]
     return spark.createDataFrame(rows, "cluster int, center array<double>, weight double")
+
+
+def editor_sessions(spark: SparkSession, folder: str, gap: str = "30 minutes") -> DataFrame:
+    """Working sessions of each editor: runs of edits with no longer gap between them.
+
+    Edits are taken from the stream once each, however late they arrive. Sessions are told apart when they
+    are read, so a late edit joins the two that it lies between.
+    """
+    run = run_dir(spark, "editor_sessions")
+    edits = stream_table(spark, folder, "product_revisions").select("rev_id", "code", "editor", "edited_at")
+    _await(jobs.start_dedup_revisions(edits.where("editor is not null"), f"{run}/edits", f"{run}/checkpoint", ONCE))
+    return sessions(spark.read.parquet(f"{run}/edits"), "editor", "edited_at", gap, "code").select(
+        "editor", F.col("first").alias("first_edit"), F.col("last").alias("last_edit"),
+        F.col("events").alias("revisions"), F.col("items").alias("codes"),
+    )

@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.itemsets import frequent_sets
 from ..operators.words import (
     count_extremes,
     filter_prefix,
@@ -94,3 +95,11 @@ def word_count_report(spark: SparkSession, folder: str, prefix: str = "a") -> Da
     counts = spark.read.schema("word string, n bigint").json(f"{out}/counts").orderBy("n", "word")
     report.release()
     return counts
+
+
+def ingredient_sets(spark: SparkSession, folder: str, least_products: int = 20, least_percent: int = 2) -> DataFrame:
+    """Ingredients, the pieces of the text between commas, that often occur together in one product."""
+    pieces = F.transform(F.split("ingredients_text", ","), lambda piece: F.btrim(piece, F.lit(" \t\r\n")))
+    products = food(spark, folder).where("ingredients_text is not null")
+    products = products.select(F.filter(pieces, lambda piece: piece != "").alias("ingredients"))
+    return frequent_sets(products, "ingredients", least_products, least_percent).withColumnRenamed("rows", "products")
