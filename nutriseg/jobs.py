@@ -20,6 +20,7 @@ from .plans import (
     mart,
     revision_jobs,
     saved_models,
+    segments,
     similar,
     stream_jobs,
     training,
@@ -39,6 +40,7 @@ _MODULES = (
     categories,
     similar,
     gaps,
+    segments,
 )
 
 _HELPERS = {"capped_rows", "ingested_export", "ingredient_lines", "product_store", "unique_revisions",
