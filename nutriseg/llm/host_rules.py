@@ -20,6 +20,8 @@ from nutriseg.sources.tables import read_table
 
 #: A host is turned away if its shrunken share of failing documents is above this.
 HOST_LIMIT = 0.5
+#: Rates of the largest hosts that are sent to all tasks, at most.
+LARGE_HOSTS = 1000
 _WINDOW = 5
 
 _SYMBOLS = np.zeros(256, bool)
@@ -96,8 +98,13 @@ def judge(docs: DataFrame, host: str, host_limit: float = HOST_LIMIT) -> DataFra
     else:
         between = max(spread - mean * (1 - mean) * chance, 1e-4)
         strength = max(mean * (1 - mean) / between - 1, 2.0)
-    rates = hosts.select("host", ((F.col("failed") + mean * strength) / (F.col("n") + strength)).alias("host_rate"))
-    return ruled.join(rates, "host", "left").select(
+    rates = hosts.select("host", "n", ((F.col("failed") + mean * strength) / (F.col("n") + strength)).alias("host_rate"))
+    # Of hosts with more than a thousandth of all rows there are fewer than a thousand. Their rows stay where they are.
+    large = F.col("n") > ruled.count() / LARGE_HOSTS
+    large_rates, small_rates = F.broadcast(rates.where(large).drop("n")), rates.where(~large).drop("n")
+    of_large = ruled.join(large_rates, "host", "left").where("host is null or host_rate is not null")
+    of_small = ruled.where("host is not null").join(large_rates, "host", "left_anti").join(small_rates, "host")
+    return of_large.unionByName(of_small).select(
         "doc_id", F.col("host").alias(host), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "rules_failed", "host_rate",
         (~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= host_limit)).alias("kept"),

@@ -20,6 +20,8 @@ from nutriseg.session import materialize
 from nutriseg.sources.tables import read_table
 
 _BITS = 4
+#: The table of all cells has 16 to this power rows, at most.
+MOST_DIMENSIONS = 5
 
 
 def curve_index(cell: tuple[int, ...], bits: int = _BITS) -> int:
@@ -50,16 +52,53 @@ def curve_index(cell: tuple[int, ...], bits: int = _BITS) -> int:
     return index
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column: text counts by its first seven bytes, null as the least."""
-    if isinstance(df.schema[name].dataType, T.StringType):
-        start = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0")
-        return F.coalesce(F.conv(start, 16, 10).cast("double"), F.lit(-1.0))
-    return F.coalesce(F.col(name).cast("double"), F.lit(float("-inf")))
+def _in_order(df: DataFrame, order: list[Column], rows: Column) -> DataFrame:
+    """Sort ``df`` and add where each row stands.
+
+    ``run`` is its sorted partition and ``at`` its place there. ``earlier`` is the sum of ``rows`` over all partitions
+    before, and ``total`` that over all.
+    """
+    ordered = df.orderBy(*order).select("*", F.spark_partition_id().alias("run"), F.monotonically_increasing_id().alias("at"))
+    ordered = materialize(df.sparkSession, ordered, "curve-order")
+    runs = ordered.groupBy("run").agg(F.sum(rows).alias("own"), F.min("at").alias("first"))
+    before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(
+        "run", "first", F.coalesce(F.sum("own").over(before), F.lit(0)).alias("earlier"),
+        F.sum("own").over(Window.partitionBy()).alias("total"),
+    )
+    return ordered.join(F.broadcast(runs), "run").withColumn("at", F.col("at") - F.col("first"))
+
+
+def _text_cuts(df: DataFrame, name: str) -> list[str]:
+    """The values, compared whole, at which a text column is cut into steps of about equally many rows."""
+    counts = df.select(F.col(name).alias("value")).where("value is not null").groupBy("value").agg(F.count("*").alias("n"))
+    upto = F.col("earlier") + F.sum("n").over(Window.partitionBy("run").orderBy("at"))
+    totals = _in_order(counts, [F.col("value")], F.col("n")).withColumn("upto", upto)
+    steps = 1 << _BITS
+    at_cut = totals.where(f"{steps} * (upto - n) div total < least({steps} * upto div total, {steps - 1})")
+    return [r.value for r in at_cut.select("value").collect()]
+
+
+def _cell(df: DataFrame, dimensions: list[str]) -> Column:
+    """Number of the grid's cell that holds a row. Nulls are in the first step of their column."""
+    texts = [c for c in dimensions if isinstance(df.schema[c].dataType, T.StringType)]
+    cuts = {c: _text_cuts(df, c) for c in texts}
+    numbers = [c for c in dimensions if c not in cuts]
+    if numbers:
+        steps = [k / (1 << _BITS) for k in range(1, 1 << _BITS)]
+        found = df.agg(*(F.percentile_approx(F.col(c).cast("double"), steps, 2000) for c in numbers)).first()
+        cuts |= {c: own or [] for c, own in zip(numbers, found)}
+    cell = F.lit(0)
+    for name in dimensions:
+        value = F.col(name) if name in texts else F.col(name).cast("double")
+        cell = cell * (1 << _BITS)
+        for cut in cuts[name]:
+            cell = cell + F.coalesce(value > F.lit(cut), F.lit(False)).cast("int")
+    return cell
 
 
 def hilbert_shards(df: DataFrame, dimensions: list[str], shards: int, order: list[str]) -> DataFrame:
-    """Deal all rows into shards 0 to ``shards - 1`` along the curve through ``dimensions``.
+    """Deal all rows into shards 0 to ``shards - 1`` along the curve through one to five ``dimensions``.
 
     Adds ``shard`` (int) and ``slot`` (long, gapless from 0 in each shard);
     columns of those names are replaced. The shards' row counts differ by one
@@ -67,46 +106,24 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], shards: int, order: lis
     they should tell rows apart, for the result to be the same each time. Rows
     with nulls count as least in that column. An empty table stays empty.
     """
-    spark = df.sparkSession
+    if not 1 <= len(dimensions) <= MOST_DIMENSIONS:
+        raise ValueError(f"give one to {MOST_DIMENSIONS} dimensions")
     df = df.drop("shard", "slot")
-    numbers = df.select(*(_as_number(df, c).alias(f"d{k}") for k, c in enumerate(dimensions)))
-    steps = [k / (1 << _BITS) for k in range(1, 1 << _BITS)]
-    cuts = numbers.agg(*(F.percentile_approx(c, steps, 2000).alias(c) for c in numbers.columns)).first()
-
-    cell = F.lit(0)
-    for k, name in enumerate(dimensions):
-        step = F.lit(0)
-        for cut in cuts[k] or []:
-            step = step + (_as_number(df, name) > cut).cast("int")
-        cell = cell * (1 << _BITS) + step
-    cells = spark.createDataFrame(
+    cells = df.sparkSession.createDataFrame(
         [
             (sum(c << (_BITS * (len(xs) - 1 - k)) for k, c in enumerate(xs)), curve_index(xs))
             for xs in product(range(1 << _BITS), repeat=len(dimensions))
         ],
-        "_cell int, _curve int",
-    )
-    ordered = (
-        df.withColumn("_cell", cell)
-        .join(F.broadcast(cells), "_cell")
-        .orderBy("_curve", *order)
-        .select(*df.columns, F.spark_partition_id().alias("_run"), F.monotonically_increasing_id().alias("_at"))
-    )
-    ordered = materialize(spark, ordered, "curve-order")
-    # One row for each sorted partition: the number of rows before it, and of all rows.
-    runs = ordered.groupBy("_run").agg(F.count("*").alias("rows"), F.min("_at").alias("_first"))
-    before = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select(
-        "_run", "_first",
-        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_before"),
-        F.sum("rows").over(Window.partitionBy()).alias("_all"),
+        "cell int, curve int",
     )
+    # The columns travel as one, so their names cannot clash with those used here.
+    placed = df.select(F.struct("*").alias("row"), _cell(df, dimensions).alias("cell")).join(F.broadcast(cells), "cell")
+    ranked = _in_order(placed.select("row", "curve"), [F.col("curve"), *(F.col("row")[c] for c in order)], F.lit(1))
     return (
-        ordered.join(runs, "_run")
-        .withColumn("_rank", F.col("_before") + F.col("_at") - F.col("_first"))
-        .withColumn("shard", F.expr(f"cast(_rank * {shards} div _all as int)"))
-        .withColumn("slot", F.expr(f"_rank - (shard * _all + {shards - 1}) div {shards}"))
-        .select(*df.columns, "shard", "slot")
+        ranked.withColumn("rank", F.col("earlier") + F.col("at"))
+        .withColumn("shard", F.expr(f"cast(rank * {shards} div total as int)"))
+        .withColumn("slot", F.expr(f"rank - (shard * total + {shards - 1}) div {shards}"))
+        .select("row.*", "shard", "slot")
     )
 
 

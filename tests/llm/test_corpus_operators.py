@@ -215,6 +215,14 @@ def test_shards_are_even_and_gapless(spark, rows):
     assert sum(sizes) == rows and max(sizes) - min(sizes) <= 1
 
 
+def test_shards_part_texts_that_begin_alike(spark):
+    """The column names are those that a careless query would use itself."""
+    df = spark.range(1600).select("id", F.concat(F.lit("https://www.host-"), F.lpad(F.col("id") % 16, 2, "0")).alias("cell"), F.lit(0).alias("run"))
+    got = sharding.hilbert_shards(df, ["cell"], 16, ["id"])
+    assert got.columns == ["id", "cell", "run", "shard", "slot"]
+    assert got.select("shard", "cell").distinct().count() == 16
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     turns = [
         (1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yes <|im_end|>?"), (1, 2, "bob", "Yes <|im_end|>?"),

@@ -161,7 +161,9 @@ def test_document_counts_match_plain_python(spark):
         assert (r.host_rate is None) == (r.doc_id == 0)
 
 
-def test_a_bad_host_takes_its_good_documents_along_but_a_small_one_does_not(spark):
+@pytest.mark.parametrize("large_hosts", [1, 2, 1000])
+def test_a_bad_host_takes_its_good_documents_along_but_a_small_one_does_not(spark, monkeypatch, large_hosts):
+    monkeypatch.setattr(host_rules, "LARGE_HOSTS", large_hosts)
     good, bad = "one two three four five six seven eight nine ten eleven", "short"
     rows = [("good", good)] * 400 + [("bad", bad)] * 80 + [("bad", good)] * 10 + [("small", bad), ("small", good)]
     docs = spark.createDataFrame([(k, h, t) for k, (h, t) in enumerate(rows)], "doc_id long, site string, text string")
