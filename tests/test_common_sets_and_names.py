@@ -4,6 +4,10 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+
+from nutriseg.operators import itemsets
 from nutriseg.operators.itemsets import frequent_sets
 from nutriseg.operators.near_strings import one_edit_apart
 from nutriseg.plans.export_jobs import ingested_export
@@ -35,6 +39,20 @@ def test_frequent_sets_are_those_of_a_full_count(spark):
     assert all(r.share == r.rows / 204 for r in got)
 
 
+def test_counts_of_blocks_add_up_when_batches_cut_rows(monkeypatch):
+    monkeypatch.setattr(itemsets, "BLOCK_ITEMS", 500)
+    monkeypatch.setattr(itemsets, "BLOCK_BITS", 640)
+    rng = random.Random(6)
+    baskets = [rng.sample(range(5), rng.randint(1, 5)) for _ in range(1500)]
+    pairs = pa.table({"row": [7 * k for k, b in enumerate(baskets) for _ in b], "item": [i for b in baskets for i in b]})
+    blocks = [b["bits"][0].as_py() for b in itemsets._bit_blocks(iter(pairs.to_batches(max_chunksize=77)), 5)]
+    bits = [np.unpackbits(np.frombuffer(b, np.uint8).reshape(5, -1), axis=1) for b in blocks]
+    # Each block has rows of its own and a bounded size, whatever the number of rows.
+    assert len(bits) > 10 and max(b.size for b in bits) <= 640
+    for a, b in combinations(range(5), 2):
+        assert sum(int((x[a] & x[b]).sum()) for x in bits) == sum(a in s and b in s for s in baskets)
+
+
 def test_too_few_rows_have_no_frequent_sets(spark):
     rows = spark.createDataFrame([(["a", "b"],)] * 3, "items array<string>")
     assert frequent_sets(rows, "items").count() == frequent_sets(rows.where("false"), "items").count() == 0
