@@ -32,7 +32,8 @@ SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 1 << 15
 #: Token that ends each document.
 END = 0
-_KNOWN_WORDS = 1 << 21
+#: Words whose ids a worker keeps. A few tokens each, so the table stays under 40 MB, also while it grows.
+_KNOWN_WORDS = 1 << 19
 
 # What the tokenizer's own rules do to a word of these characters can be said shortly.
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
@@ -52,7 +53,7 @@ class WordTokens:
 
     For tokenizers that lower-case, drop white space and never join words, so a
     text's ids are its words' ids one after the other. The table is emptied
-    when it holds two million words.
+    when it holds half a million words.
     """
 
     def __init__(self, path: str):
@@ -121,7 +122,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _word_tokens(tokenizer)
         for batch in batches:
-            for row, texts in ta.text_chunks(batch.column("text"), 4 * ta.CHUNK_BYTES):
+            for row, texts in ta.text_chunks(batch.column("text")):
                 ids, bounds = table.encode(texts)
                 rows, piece, crc, chunks = [], [], [], []
                 for k in range(len(texts)):

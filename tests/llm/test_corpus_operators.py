@@ -141,6 +141,20 @@ def tokenizer():
     return os.path.join(folder, "word_bpe_49k.json")
 
 
+def test_known_words_take_bounded_memory(tokenizer):
+    table = packing.WordTokens(tokenizer)
+
+    def ids(first):
+        text = " ".join(f"{k:05x}" for k in range(first, first + 40_000)).encode()
+        return table.encode(packing.ta.Texts(np.frombuffer(text, np.uint8), np.array([0, len(text)])))[0]
+
+    before = ids(0)
+    for first in range(40_000, 800_000, 40_000):
+        ids(first)
+        assert sum(a.nbytes for a in (table.hashes, table.starts, table.counts, table.ids)) < 24 << 20
+    assert (ids(0) == before).all()
+
+
 def test_packing_is_a_gapless_round_trip(spark, tokenizer):
     from tokenizers import Tokenizer
 
