editor_sessions: shuffle edits once, by editor

Symptom: Finding editors' sessions in 0.07 GB of revisions wrote 247 MB of shuffle data and read 264 MB.
Evidence: Every editor's edits were split by hour. Most editors make an edit or two in an hour, so the summaries of hours that join the parts were about as many as the edits, and each was shuffled several times in two joins.
Fix: Only editors with very many edits, counted first, are split by hour. The edits of all others are shuffled by editor once and their sessions are found and counted there. Edits of a split editor at the same time now always fall into the same session; before, one could be put into the session before it.
Effect: at 1 GB of input CPU 696 -> 561 s, shuffle 2.38 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.16 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 118 MB; at 6 GB of input CPU 2246 -> 1625 s, shuffle 13.51 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 5.73 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 470 -> 554 MB; with hot keys, at 1 GB of input CPU 652 -> 481 s, shuffle 2.14 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 118 MB.

@@ -114,6 +114,11 @@ def join_in_force(
     )
 
 
+#: Keys with fewer events than this are never split by hour, and at most this many keys are: those with the most events.
+SPLIT_FROM = 10_000
+SPLIT_KEYS = 10_000
+
+
 def sessions(events: DataFrame, key: str, at: str, gap: str, distinct: str) -> DataFrame:
     """Group each key's events into sessions, which end where no event follows within ``gap``.
 
@@ -121,17 +126,44 @@ def sessions(events: DataFrame, key: str, at: str, gap: str, distinct: str) -> D
     ``last`` (times of the session's first and last event), ``events`` and ``items``, the number of distinct
     non-null values of the column ``distinct``. Events without a key or a time are left out.
 
-    A hot key is split by hour, so a session may last for any time and hold any number of events.
+    Events are shuffled once, by key. Only the keys with the most events, which are counted first, are split by
+    hour, so that none fills a task; a session may last for any time and hold any number of events.
     """
     rows = events.where(F.col(key).isNotNull() & F.col(at).isNotNull()).select(
-        F.col(key).alias("key"), F.col(at).alias("at"), F.date_trunc("hour", at).alias("hour"), F.col(distinct).alias("item")
+        F.col(key).alias("key"), F.col(at).alias("at"), F.col(distinct).alias("item")
     )
-    rows = previous_row(rows, "key", F.col("hour"), ["at"], ["at"])
-    goes_on = F.col("has_prev") & (F.col("at") <= F.col("prev_at") + F.expr(f"interval {gap}"))
-    rows = rows.withColumn("opens", F.when(~goes_on, F.col("at")))
-    rows = max_before(rows, "key", "hour", ["at"], "opens", out="opened")
-    return (
-        rows.groupBy("key", F.coalesce("opens", "opened").alias("first"))
-        .agg(F.max("at").alias("last"), F.count(F.lit(1)).alias("events"), F.count_distinct("item").alias("items"))
-        .withColumnRenamed("key", key)
+    most = rows.groupBy("key").count().where(F.col("count") >= SPLIT_FROM).orderBy(F.desc("count")).limit(SPLIT_KEYS)
+    hot = F.col("key").isin([r["key"] for r in most.collect()])
+    # A session of a small key fits a set, which takes less memory than the tables of a distinct count.
+    whole = _per_session(_opened_by_key(rows.where(~hot), gap), F.size(F.collect_set("item")).cast("bigint"))
+    split = _per_session(_opened_by_hour(rows.where(hot), gap), F.count_distinct("item"))
+    return whole.unionByName(split).withColumnRenamed("key", key)
+
+
+def _opens(gap: str) -> Column:
+    """The time of an event that opens a session, null for any other event."""
+    late = F.col("at") > F.col("prev_at") + F.expr(f"interval {gap}")
+    return F.when(F.col("prev_at").isNull() | late, F.col("at"))
+
+
+def _opened_by_key(rows: DataFrame, gap: str) -> DataFrame:
+    """Add ``first``, the time at which each event's session opened."""
+    in_order = Window.partitionBy("key").orderBy("at")
+    rows = rows.withColumn("prev_at", F.lag("at").over(in_order)).withColumn("opens", _opens(gap))
+    return rows.withColumn("first", F.max("opens").over(in_order))
+
+
+def _opened_by_hour(rows: DataFrame, gap: str) -> DataFrame:
+    """The same as :func:`_opened_by_key`, with each key's events split by hour."""
+    rows = rows.withColumn("hour", F.date_trunc("hour", "at"))
+    rows = previous_row(rows, "key", F.col("hour"), ["at"], ["at"]).withColumn("opens", _opens(gap))
+    # Of events at the same time, the one that opens the session comes first.
+    rows = rows.withColumn("goes_on", F.col("opens").isNull())
+    rows = max_before(rows, "key", "hour", ["at", "goes_on"], "opens", out="opened")
+    return rows.withColumn("first", F.coalesce("opens", "opened"))
+
+
+def _per_session(rows: DataFrame, items: Column) -> DataFrame:
+    return rows.groupBy("key", "first").agg(
+        F.max("at").alias("last"), F.count(F.lit(1)).alias("events"), items.alias("items")
     )
